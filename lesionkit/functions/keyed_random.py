@@ -46,14 +46,15 @@ def uniform_int(seed: int, tag: str, n: Column | int, *keys) -> Column:
     return F.least(F.floor(uniform(seed, tag, *keys) * n_col), n_col - 1).cast("long")
 
 
-def beta_symmetric(seed: int, tag: str, alpha: float, *keys, attempts: int = 64) -> Column:
+def beta_symmetric(seed: int, tag: str, alpha: float, *keys, attempts: int = 16) -> Column:
     """A draw from Beta(alpha, alpha) by Johnk's method over keyed attempts.
 
     Attempt i takes two uniforms u, v and accepts when u^(1/a) + v^(1/a) <= 1,
     giving x = u^(1/a) / (u^(1/a) + v^(1/a)). The first accepted attempt wins.
     Beta(1, 1) is the uniform draw itself. The chance that all attempts fail is
-    negligible for alpha <= 1 (acceptance is at least pi/4 per attempt); the
-    final fallback is 0.5.
+    small for alpha <= 1 (acceptance is at least pi/4 per attempt); the
+    final fallback is 0.5. For alpha = 0.4 an attempt succeeds with chance
+    about 0.85, so 16 attempts all fail with chance below 1e-12.
     """
     if math.isclose(alpha, 1.0):
         return uniform(seed, tag, *keys)

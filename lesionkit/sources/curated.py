@@ -80,3 +80,15 @@ def upsert_latest(batch: DataFrame, target: str, key: str, version: str) -> Data
     path = f"{target}/{VERSION_PREFIX}{number:08d}"
     merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its (possibly shared) file system."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on its (possibly shared) file system."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

@@ -24,7 +24,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("lesionkit-tests", master="local[4]", shuffle_partitions=8)
+    session = build_session("lesionkit-tests", master="local[4]", shuffle_partitions=8, driver_memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="lesionkit-test-checkpoints-")
