@@ -66,3 +66,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one job's outputs, under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "lesionkit", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of the session's application.
+
+    Python stages (Arrow batch functions) import the package on executors. A
+    zip of its sources is added with ``addPyFile`` once per application,
+    which Spark copies to every current and future executor.
+    """
+    import zipfile
+    from pathlib import Path
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="lesionkit-pyfiles-")) / "lesionkit.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(root.rglob("*.py")):
+            zf.write(path, Path("lesionkit") / path.relative_to(root))
+    spark.sparkContext.addPyFile(str(target))
+    _SHIPPED.add(app)
