@@ -33,27 +33,29 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     counts_row = clean.agg(*[F.count(c).alias(c) for c in cols]).first()
     counts = {c: counts_row[c] for c in cols}
     buckets = bucket_count(max(counts.values(), default=0))
-    splits = []
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         edges = clean.approxQuantile(cols, probs, 1.0 / (4 * buckets))
+        splits = []
+        for e in edges:
+            inner = sorted({float(x) for x in e if x is not None and not math.isnan(x)})
+            splits.append([-math.inf] + (inner or [0.0]) + [math.inf])
+        bucketed = Bucketizer(
+            splitsArray=splits, inputCols=cols, outputCols=[f"_b_{c}" for c in cols], handleInvalid="keep"
+        ).transform(clean)
     else:
-        edges = [[] for _ in cols]
-    for e in edges:
-        inner = sorted({float(x) for x in e if x is not None and not math.isnan(x)})
-        splits.append([-math.inf] + (inner or [0.0]) + [math.inf])
-    bucketed = Bucketizer(
-        splitsArray=splits, inputCols=cols, outputCols=[f"_b_{c}" for c in cols], handleInvalid="keep"
-    ).transform(clean)
+        bucketed = clean.select(*cols, *[F.lit(0).alias(f"_b_{c}") for c in cols])
     long = bucketed.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"), F.col(f"_b_{c}").cast("int").alias("_b")) for c in cols])
         ).alias("_kv")
     ).select("_kv.*").filter(F.col("value").isNotNull())
-    totals = long.groupBy("column", "_b").agg(F.count(F.lit(1)).alias("_n")).collect()
     per_col: dict[str, list[tuple[int, int]]] = {}
-    for r in totals:
-        per_col.setdefault(r["column"], []).append((r["_b"], r["_n"]))
+    if buckets > 1:
+        for r in long.groupBy("column", "_b").agg(F.count(F.lit(1)).alias("_n")).collect():
+            per_col.setdefault(r["column"], []).append((r["_b"], r["_n"]))
+    else:
+        per_col = {c: [(0, n)] for c, n in counts.items() if n}
     wanted = []  # (column, bucket, 1-based rank inside the bucket)
     for c, n in counts.items():
         if not n:

@@ -16,6 +16,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lesionkit.session import checkpoint_root
+
 NEUTRAL_SCORE = 0.5
 
 
@@ -106,8 +108,18 @@ def fit_head(
     max_iter: int = 100,
     reg: float = 0.0,
 ) -> LogisticRegressionModel:
-    """Fit a weighted logistic head on an array feature column."""
-    rows = soft_rows(train, label, weight, smoothing).withColumn("_x", array_to_vector(features))
+    """Fit a weighted logistic head on an array feature column.
+
+    The solver makes one distributed pass per iteration, so its input is
+    checkpointed first: iterations then read the materialised rows instead of
+    recomputing the plan that produced them.
+    """
+    checkpoint_root(train.sparkSession)
+    rows = (
+        soft_rows(train, label, weight, smoothing)
+        .select(array_to_vector(features).alias("_x"), "_y", weight)
+        .checkpoint()
+    )
     lr = LogisticRegression(
         featuresCol="_x", labelCol="_y", weightCol=weight, maxIter=max_iter, regParam=reg, tol=1e-9, standardization=True
     )

@@ -81,33 +81,35 @@ def kth_smallest_uniform(
     """The (u, key) pairs at 0-based ``ranks`` in ascending (u, key) order.
 
     ``u_col`` is uniform on (0, 1), so fixed-width buckets hold about equal
-    rows. One aggregate totals the buckets; each requested rank then reads a
-    single bucket, ranked in its own small window.
+    rows. One aggregate totals the buckets; one more job ranks only the
+    buckets holding the requested ranks, each in its own small window.
     """
     if not ranks:
         return []
+    bucket = uniform_bucket(F.col(u_col), buckets)
     counts = {
         r["_b"]: r["_n"]
-        for r in df.groupBy(uniform_bucket(F.col(u_col), buckets).alias("_b"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .collect()
+        for r in df.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n")).collect()
     }
     starts, acc = {}, 0
     for b in sorted(counts):
         starts[b] = acc
         acc += counts[b]
-    out = []
+    wanted = {}
     for k in ranks:
         if k < 0 or k >= acc:
             raise ValueError(f"rank {k} outside 0..{acc - 1}")
         b = max(x for x in starts if starts[x] <= k)
-        local = k - starts[b]
-        row = (
-            df.filter(uniform_bucket(F.col(u_col), buckets) == b)
-            .select(u_col, key_col)
-            .withColumn("_r", F.row_number().over(Window.partitionBy(F.lit(b)).orderBy(u_col, key_col)))
-            .filter(F.col("_r") == local + 1)
-            .first()
-        )
-        out.append((row[u_col], row[key_col]))
-    return out
+        wanted[k] = (b, k - starts[b] + 1)
+    spark = df.sparkSession
+    targets = spark.createDataFrame([(b, r) for b, r in set(wanted.values())], "_b int, _r int")
+    w = Window.partitionBy("_b").orderBy(u_col, key_col)
+    rows = (
+        df.select(u_col, key_col, bucket.alias("_b"))
+        .join(F.broadcast(targets.select("_b").distinct()), "_b", "left_semi")
+        .withColumn("_r", F.row_number().over(w))
+        .join(F.broadcast(targets), ["_b", "_r"])
+        .collect()
+    )
+    found = {(r["_b"], r["_r"]): (r[u_col], r[key_col]) for r in rows}
+    return [found[wanted[k]] for k in ranks]

@@ -55,8 +55,9 @@ def split_assigner(
     skew a task. ``assign`` can label other frames with the same split.
     """
     u = uniform(seed, "split", group)
-    groups = df.select(group).filter(F.col(group).isNotNull()).distinct().withColumn("_u", u)
+    groups = df.select(group).filter(F.col(group).isNotNull()).distinct().withColumn("_u", u).persist()
     _, test_cut, val_cut = split_cutoffs(groups, group, holdout, test_share, seed)
+    groups.unpersist()
     group_type = df.schema[group].dataType
 
     def assign(frame: DataFrame, out: str = "split") -> DataFrame:

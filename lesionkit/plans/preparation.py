@@ -164,7 +164,7 @@ def prepare_training_splits(spark: SparkSession, data_dir: str, out_dir: str | N
     latest = mf.latest_rows(manifest)
     labelled = mf.clean_labels(latest)
     resolved = resolve.resolve_candidate_paths(labelled, _listing(spark, data_dir)).select("photo_id", "image_path")
-    located = labelled.join(resolved, "photo_id")
+    located = labelled.join(resolved, "photo_id").persist()
     kept = located.filter(F.col("image_path").isNotNull())
     assign = sampling.split_assigner(kept, seed=seed)
     split = assign(kept)
@@ -185,6 +185,7 @@ def prepare_training_splits(spark: SparkSession, data_dir: str, out_dir: str | N
     )
     report = resolve.unresolved_report(with_split, None, by="split")
     write_table(report, f"{out_dir}/unresolved")
+    located.unpersist()
     return spark.read.parquet(f"{out_dir}/splits").select(
         "photo_id", "record_id", F.col("label").cast("int"), "image_path", "split"
     )
