@@ -8,7 +8,7 @@ from a keyed permutation of the batch's slots; windows are partitioned by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lesionkit.functions.keyed_random import beta_symmetric, uniform
@@ -71,33 +71,37 @@ def mix_plan(
     )
 
 
-def cutmix_boxes(plan: DataFrame, size: int = 224, seed: int = 42, label: str = "label") -> DataFrame:
-    """Box, recomputed mixing weight and soft label for every CutMix row.
+def cutmix_box(lam: Column, cx: Column, cy: Column, size: int) -> dict[str, Column]:
+    """Box corners and mixing weight for one draw (lambda, centre) on an S x S image.
 
-    lambda ~ U(0, 1) per (epoch, batch); side floor(S sqrt(1 - lambda)); the
-    centre is a uniform integer pixel; corners are clamped to [0, S]. The
-    weight is 1 minus the pasted share of the image.
+    Side floor(S sqrt(1 - lambda)); corners centre -/+ floor(side / 2),
+    clamped to [0, S]; weight 1 - box area / S^2.
     """
-    cm = plan.filter(F.col("mode") == "cutmix")
-    lam = uniform(seed, "cutmix:lambda", "epoch", "batch")
     side = F.floor(F.lit(float(size)) * F.sqrt(F.lit(1.0) - lam)).cast("int")
     half = F.floor(side / 2).cast("int")
-    cx = F.least(F.floor(uniform(seed, "cutmix:cx", "epoch", "batch") * size), F.lit(size - 1)).cast("int")
-    cy = F.least(F.floor(uniform(seed, "cutmix:cy", "epoch", "batch") * size), F.lit(size - 1)).cast("int")
 
     def clamp(c):
         return F.least(F.greatest(c, F.lit(0)), F.lit(size)).cast("int")
 
-    boxed = cm.select(
-        "*",
-        lam.alias("lambda"),
-        clamp(cx - half).alias("x1"),
-        clamp(cy - half).alias("y1"),
-        clamp(cx + half).alias("x2"),
-        clamp(cy + half).alias("y2"),
-    )
-    mix = F.lit(1.0) - (F.col("x2") - F.col("x1")) * (F.col("y2") - F.col("y1")) / F.lit(float(size * size))
-    return boxed.withColumn("mix", mix).withColumn(
+    x1, y1, x2, y2 = clamp(cx - half), clamp(cy - half), clamp(cx + half), clamp(cy + half)
+    mix = F.lit(1.0) - (x2 - x1) * (y2 - y1) / F.lit(float(size * size))
+    return {"x1": x1, "y1": y1, "x2": x2, "y2": y2, "mix": mix}
+
+
+def cutmix_boxes(plan: DataFrame, size: int = 224, seed: int = 42, label: str = "label") -> DataFrame:
+    """Box, recomputed mixing weight and soft label for every CutMix row.
+
+    lambda ~ U(0, 1) per (epoch, batch) and the centre is a uniform integer
+    pixel; the box is shared by the batch. The weight is 1 minus the pasted
+    share of the image.
+    """
+    cm = plan.filter(F.col("mode") == "cutmix")
+    lam = uniform(seed, "cutmix:lambda", "epoch", "batch")
+    cx = F.least(F.floor(uniform(seed, "cutmix:cx", "epoch", "batch") * size), F.lit(size - 1)).cast("int")
+    cy = F.least(F.floor(uniform(seed, "cutmix:cy", "epoch", "batch") * size), F.lit(size - 1)).cast("int")
+    box = cutmix_box(lam, cx, cy, size)
+    boxed = cm.select("*", lam.alias("lambda"), *[c.alias(n) for n, c in box.items()])
+    return boxed.withColumn(
         "soft_label", F.col("mix") * F.col(label) + (F.lit(1.0) - F.col("mix")) * F.col(f"partner_{label}")
     )
 
