@@ -224,3 +224,37 @@ def test_saved_model_scores_like_trained_model(spark, sf01):
     assert joined.filter(F.abs(F.col("score") - F.col("again")) > 1e-6).count() == 0
     missing = rescored.join(preds, "photo_id", "left_anti")
     assert missing.filter(F.col("score") != 0.5).count() == 0
+
+
+def _png(width: int, height: int, rgb: tuple[int, int, int]) -> bytes:
+    """A tiny solid-colour PNG built by the test."""
+    import struct
+    import zlib
+
+    raw = b"".join(b"\x00" + bytes(rgb) * width for _ in range(height))
+
+    def chunk(kind: bytes, data: bytes) -> bytes:
+        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data) & 0xFFFFFFFF)
+
+    header = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+
+
+def test_store_listing_and_decoding(spark):
+    from lesionkit.sources.files import list_store, read_store_images
+
+    root = tempfile.mkdtemp(prefix="store-")
+    os.makedirs(os.path.join(root, "a"))
+    with open(os.path.join(root, "a", "x.png"), "wb") as f:
+        f.write(_png(3, 2, (10, 20, 30)))
+    with open(os.path.join(root, "bad.png"), "wb") as f:
+        f.write(b"made-up corrupt image bytes")
+    listed = {r["path"]: r["size_bytes"] for r in list_store(spark, root).collect()}
+    assert set(listed) == {os.path.join(root, "a", "x.png"), os.path.join(root, "bad.png")}
+    decoded = {r["path"]: r for r in read_store_images(spark, root).collect()}
+    good = decoded[os.path.join(root, "a", "x.png")]
+    assert (good["height"], good["width"], good["channels"]) == (2, 3, 3)
+    assert good["data"][:3] == bytes([10, 20, 30])
+    assert decoded[os.path.join(root, "bad.png")]["height"] == -1
+    flagged = images.decode(read_store_images(spark, root)).filter("status = 'unreadable'").count()
+    assert flagged == 1
