@@ -99,33 +99,51 @@ def soft_rows(df: DataFrame, label: str = "label", weight: str = "weight", smoot
     return ones.unionByName(zeros).filter(F.col(weight) > 0).drop("_t")
 
 
-def fit_head(
+def solver_rows(
     train: DataFrame,
     features: str = "features",
     label: str = "label",
     weight: str = "weight",
     smoothing: float = 0.0,
-    max_iter: int = 100,
-    reg: float = 0.0,
-) -> LogisticRegressionModel:
-    """Fit a weighted logistic head on an array feature column.
+    by: list[str] | None = None,
+) -> DataFrame:
+    """Weighted hard rows with a vector column, checkpointed for the solver.
 
     The solver makes one distributed pass per iteration, so its input is
-    checkpointed first: iterations then read the materialised rows instead of
+    checkpointed: iterations then read the materialised rows instead of
     recomputing the plan that produced them.
     """
     checkpoint_root(train.sparkSession)
-    rows = (
+    keep = list(by or [])
+    return (
         soft_rows(train, label, weight, smoothing)
-        .select(array_to_vector(features).alias("_x"), "_y", weight)
+        .select(*keep, array_to_vector(features).alias("_x"), "_y", weight)
         .checkpoint()
     )
+
+
+def fit_solver_rows(rows: DataFrame, weight: str = "weight", max_iter: int = 100, reg: float = 0.0) -> LogisticRegressionModel:
+    """Fit the logistic head on rows prepared by ``solver_rows``."""
     lr = LogisticRegression(
         featuresCol="_x", labelCol="_y", weightCol=weight, maxIter=max_iter, regParam=reg, tol=1e-9, standardization=True
     )
     return lr.fit(rows)
 
 
+def fit_head(
+    train: DataFrame,
+    features: str = "features",
+    label: str = "label",
+    weight: str = "weight",
+    smoothing: float = 0.0,
+    max_iter: int = 100,
+    reg: float = 0.0,
+) -> LogisticRegressionModel:
+    """Fit a weighted logistic head on an array feature column."""
+    rows = solver_rows(train, features, label, weight, smoothing)
+    return fit_solver_rows(rows, weight, max_iter, reg)
+
+
 def score(model: LogisticRegressionModel, df: DataFrame, features: str = "features", out: str = "score") -> DataFrame:
     """Melanoma probability of every row; rows without usable features score 0.5."""
     usable = F.coalesce(F.col(features).isNotNull() & ~F.exists(features, lambda x: F.isnan(x)), F.lit(False))

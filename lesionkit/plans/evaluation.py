@@ -86,9 +86,11 @@ def evaluate_run(spark: SparkSession, data_dir: str, run_id: str = HEADLINE_RUN,
     tables and the report, partitioned by run so only this run is replaced.
     """
     vs = _view_scores(spark, data_dir).filter(F.col("run_id") == run_id)
-    tables = evaluate_scores(scores.view_average(vs))
+    averaged = scores.view_average(vs).persist()
+    tables = evaluate_scores(averaged)
     target = out_dir or work_dir(spark, "evaluate_run")
     write_run(tables, target)
+    averaged.unpersist()
     return spark.read.parquet(f"{target}/report").filter(F.col("run_id") == run_id).select(
         *tables["report"].columns
     )

@@ -15,7 +15,7 @@ from lesionkit.functions.text import strip
 from lesionkit.operators import features as feats
 from lesionkit.operators import manifest as mf
 from lesionkit.operators import resolve, sampling
-from lesionkit.session import work_dir
+from lesionkit.session import checkpoint_root, work_dir
 from lesionkit.sources.curated import upsert_latest
 from lesionkit.sources.schemas import CATEGORY_COLUMNS, CATEGORY_COLUMNS_WITH_CONTROL
 from lesionkit.sources.sinks import write_splits, write_table
@@ -260,10 +260,16 @@ def feature_frame(latest: DataFrame) -> DataFrame:
 
 
 def build_feature_vectors(spark: SparkSession, data_dir: str, layout: str = "ordinal") -> DataFrame:
-    """Metadata feature vector per photo, fitted on the fit rows only."""
-    latest = _latest(spark, data_dir)
-    state = fit_feature_state(latest)
-    frame = feature_frame(latest)
+    """Metadata feature vector per photo, fitted on the fit rows only.
+
+    The current rows are checkpointed once: fitting (medians, moments,
+    vocabularies) and applying then read them instead of re-aggregating the
+    exports for every step.
+    """
+    checkpoint_root(spark)
+    latest = feature_frame(_latest(spark, data_dir)).checkpoint()
+    state = feats.fit_features(fit_rows(latest), NUMERIC, CATEGORY_COLUMNS)
+    frame = latest
     if layout == "ordinal":
         out = feats.ordinal_vector(frame, state, NUMERIC, CATEGORY_COLUMNS)
     elif layout == "one_hot":

@@ -5,12 +5,15 @@ features]. Training runs in epochs: epoch e fits the head on that epoch's
 weighted draws with a budget of e x ``ITERATIONS_PER_EPOCH`` solver steps,
 and is scored on validation photos; training stops once validation AUC has
 not strictly improved for ``patience`` epochs and the best epoch is kept.
-Epochs are fitted in small blocks whose validation scores are evaluated in
-one distributed job per block.
+Epochs are fitted in small blocks: the fits of a block are independent and
+run as concurrent Spark jobs, and their validation scores are evaluated in one
+distributed job per block.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,23 +154,27 @@ def train_fusion_classifier(
         per_epoch.join(train, "photo_id")
         .join(F.broadcast(class_w), "label")
         .withColumn("weight", F.col("class_weight") * F.col("_draws"))
-        .select("epoch", "photo_id", "label", "x", "weight")
-        .checkpoint()
+        .select("epoch", "label", "x", "weight")
     )
+    solver_rows = models.solver_rows(weighted, "x", "label", "weight", by=["epoch"])
 
     history, heads = [], {}
     best_value, best_epoch, since = METRIC_START["val_auc"], None, 0
     epoch = 0
     while epoch < max_epochs and since < patience:
         block = list(range(epoch + 1, min(epoch + EPOCH_BLOCK, max_epochs) + 1))
+        with ThreadPoolExecutor(max_workers=len(block)) as pool:
+            fitted = pool.map(
+                lambda e: models.fit_solver_rows(
+                    solver_rows.filter(F.col("epoch") == e), max_iter=e * ITERATIONS_PER_EPOCH
+                ),
+                block,
+            )
+            heads.update(zip(block, fitted))
         scored = None
         for e in block:
-            head = models.fit_head(
-                weighted.filter(F.col("epoch") == e), "x", max_iter=e * ITERATIONS_PER_EPOCH
-            )
-            heads[e] = head
-            s = models.score(head, val, "x").withColumn("epoch", F.lit(e))
-            scored = s if scored is None else scored.unionByName(s)
+            s_e = models.score(heads[e], val, "x").withColumn("epoch", F.lit(e))
+            scored = s_e if scored is None else scored.unionByName(s_e)
         auc = {r["epoch"]: r["auc"] for r in metrics.roc_auc(scored, ["epoch"], label="label").collect()}
         loss = {r["epoch"]: r["loss"] for r in metrics.cross_entropy(scored, by=["epoch"], label="label").collect()}
         for e in block:
@@ -232,8 +239,9 @@ def score_saved(spark: SparkSession, model_dir: str, latest: DataFrame, embeddin
     rows = vec.join(emb, "photo_id", "left").withColumn(
         "x", F.when(F.col("embedding").isNotNull(), F.concat(models.as_doubles("embedding"), F.col("features")))
     )
-    scored = models.score(head, rows, "x")
-    return scored.withColumn("threshold", F.lit(meta["threshold"])).withColumn(
+    scored = models.score(head, rows, "x").drop("label", "split")
+    carried = latest.select("photo_id", *[c for c in ("label", "split") if c in latest.columns])
+    return scored.join(carried, "photo_id").withColumn("threshold", F.lit(meta["threshold"])).withColumn(
         "pred", (F.col("score") >= F.col("threshold")).cast("int")
     )
 
