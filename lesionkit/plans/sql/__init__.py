@@ -12,7 +12,14 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_SHARED = {"VIEW_AVERAGE": "view_average", "LATEST_MANIFEST": "latest_manifest"}
+_SHARED = {
+    "VIEW_AVERAGE": "view_average",
+    "LATEST_MANIFEST": "latest_manifest",
+    "RECALL_PICK": "recall_pick",
+    "PAIR_AUC": "pair_auc",
+    "EARLY_STOPPING": "early_stopping",
+}
+_FRAGMENTS = {"recall_pick", "pair_auc"}
 
 
 def _body(name: str) -> str:
@@ -23,12 +30,13 @@ def _body(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The reference SQL of job ``name`` with shared sub-queries spliced in."""
     text = _body(name)
-    for token, source in _SHARED.items():
-        if token in text:
-            text = text.replace(token, _body(source))
+    for _ in range(3):
+        for token, source in _SHARED.items():
+            if token in text and source != name:
+                text = text.replace(token, _body(source))
     return text
 
 
 def available() -> list[str]:
     """Jobs that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _SHARED.values())
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _FRAGMENTS and p.stem != "latest_manifest")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import pandas as pd
@@ -17,7 +18,9 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        v = (v.tz_localize(None) if v.tzinfo else v).to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
