@@ -144,11 +144,9 @@ def score_histogram(df: DataFrame, bins: int = 40, by=("run_id",), label: str =
     totals = df.groupBy(*by).agg(
         F.count_if(F.col(label) == 0).alias("_n0"), F.count_if(F.col(label) == 1).alias("_n1")
     )
-    spark = df.sparkSession
-    spine = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(
-        spark.createDataFrame([(0,), (1,)], "label int")
+    grid = totals.withColumn("label", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
+        "bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))
     )
-    grid = totals.crossJoin(F.broadcast(spine))
     out = grid.join(counts, [*by, "label", "bin"], "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
     class_total = F.when(F.col("label") == 1, F.col("_n1")).otherwise(F.col("_n0"))
     width = 1.0 / bins

@@ -16,9 +16,7 @@ from lesionkit.functions.keyed_random import beta_symmetric, uniform
 
 def epochs_of(batches: DataFrame, epochs: int) -> DataFrame:
     """The same batches repeated for epochs 1..E."""
-    spark = batches.sparkSession
-    e = spark.range(1, epochs + 1).select(F.col("id").cast("int").alias("epoch"))
-    return batches.crossJoin(F.broadcast(e))
+    return batches.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
 
 
 def mix_plan(

@@ -13,7 +13,7 @@ import json
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lesionkit.session import checkpoint_root
@@ -82,8 +82,8 @@ def class_weight_column(train: DataFrame, label: str = "label", total: float = 2
     """Per-class weights 1/n_c scaled to sum to ``total`` over present classes, as (label, class_weight)."""
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     inv = counts.withColumn("_inv", F.lit(1.0) / F.col("_n"))
-    s = inv.agg(F.sum("_inv").alias("_s"))
-    return inv.crossJoin(s).select(label, (F.col("_inv") / F.col("_s") * F.lit(total)).alias("class_weight"))
+    s = F.sum("_inv").over(Window.partitionBy())
+    return inv.select(label, (F.col("_inv") / s * F.lit(total)).alias("class_weight"))
 
 
 def soft_rows(df: DataFrame, label: str = "label", weight: str = "weight", smoothing: float = 0.0) -> DataFrame:

@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 200_000
 # Upper bound on buckets, which bounds the totals table.
 MAX_BUCKETS = 65_536
+# Lower bound on buckets, so even small inputs are ranked in parallel tasks.
+MIN_BUCKETS = 16
 
 
 def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Buckets needed so one bucket holds about ``rows_per_bucket`` rows."""
-    return int(min(MAX_BUCKETS, max(1, math.ceil(rows / rows_per_bucket))))
+    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(rows / rows_per_bucket))))
 
 
 def uniform_bucket(u: Column, buckets: int) -> Column:

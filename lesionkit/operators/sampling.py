@@ -116,10 +116,10 @@ def sample_weights(df: DataFrame, label: str = "label", strength: float = 0.7, k
     of a table whose size is the number of classes.
     """
     counts = class_counts(df, label)
-    total = counts.agg(F.sum("rows").alias("n"))
-    per_class = counts.crossJoin(total).select(
+    n = F.sum("rows").over(Window.partitionBy())
+    per_class = counts.select(
         label,
-        (F.lit(strength) / F.col("rows") + F.lit(1.0 - strength) / F.col("n")).alias("weight"),
+        (F.lit(strength) / F.col("rows") + F.lit(1.0 - strength) / n).alias("weight"),
     )
     return df.join(F.broadcast(per_class), label).select(key, F.col(label).cast("int"), "weight")
 

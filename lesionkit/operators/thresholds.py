@@ -67,12 +67,9 @@ def grid_index(score: Column, grid: Grid) -> Column:
     return F.when(j < 0, F.lit(-1)).otherwise(F.least(j, F.lit(grid.size - 1))).cast("int")
 
 
-def grid_table(spark, grid: Grid) -> DataFrame:
-    """One row per grid point: (j, threshold)."""
-    return spark.range(grid.size).select(
-        F.col("id").cast("int").alias("_j"),
-        ((F.lit(grid.first) + F.col("id") * F.lit(grid.step)) / F.lit(float(grid.denominator))).alias("threshold"),
-    )
+def grid_value(j: Column, grid: Grid) -> Column:
+    """Grid point j as a double: the integer k = first + j step divided once by the denominator."""
+    return (F.lit(grid.first) + j * F.lit(grid.step)).cast("double") / F.lit(float(grid.denominator))
 
 
 def threshold_sweep(
@@ -93,7 +90,9 @@ def threshold_sweep(
         .agg(F.count_if(F.col("_y") == 1).alias("_pos"), F.count_if(F.col("_y") != 1).alias("_neg"))
     )
     totals = counts.groupBy(*by).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
-    spine = totals.crossJoin(F.broadcast(grid_table(df.sparkSession, g)))
+    spine = totals.withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(g.size - 1)))).withColumn(
+        "threshold", grid_value(F.col("_j"), g)
+    )
     w = Window.partitionBy(*by).orderBy(F.col("_j").desc()).rowsBetween(Window.unboundedPreceding, 0)
     swept = (
         spine.join(counts, [*by, "_j"], "left")
