@@ -356,3 +356,37 @@ def label_agreement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("current").isNotNull() & (F.col("current") != F.col("stored"))).cast("long").alias("disagree"),
         F.count_if(F.col("current").isNull()).cast("long").alias("unmapped"),
     )
+
+
+def calibration_report(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability per run and score bin: mean score against observed positive rate.
+
+    Bin b covers [b/bins, (b+1)/bins), a score of 1 in the last bin. Each row
+    also carries the run's expected calibration error: the photo-weighted mean
+    of |mean score - positive rate| over its bins.
+    """
+    avg = _averaged(spark, data_dir)
+    b = F.least(F.floor(F.col("score") * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    per_bin = avg.groupBy("run_id", b.alias("bin")).agg(
+        F.count(F.lit(1)).cast("long").alias("photos"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("true_label").cast("double")).alias("positive_rate"),
+    )
+    per_bin = per_bin.withColumn("gap", F.abs(F.col("mean_score") - F.col("positive_rate")))
+    run = Window.partitionBy("run_id")
+    ece = F.sum(F.col("photos") * F.col("gap")).over(run) / F.sum("photos").over(run)
+    return per_bin.select("run_id", "bin", "photos", "mean_score", "positive_rate", "gap", ece.alias("ece"))
+
+
+def view_disagreement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and photo with several views: score spread across views and whether they straddle 0.5."""
+    clean = scores.clean_view_scores(_view_scores(spark, data_dir))
+    per_photo = clean.groupBy("run_id", "photo_id").agg(
+        F.count(F.lit(1)).cast("long").alias("views"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        F.stddev_pop("score").alias("spread"),
+    )
+    return per_photo.filter(F.col("views") > 1).withColumn(
+        "flips", (F.col("min_score") < F.lit(0.5)) & (F.col("max_score") >= F.lit(0.5))
+    )

@@ -160,19 +160,20 @@ def prepare_training_splits(spark: SparkSession, data_dir: str, out_dir: str | N
     split, and the unresolved-path report per split with three samples.
     """
     out_dir = out_dir or work_dir(spark, "training_splits")
+    checkpoint_root(spark)
     manifest = _manifest(spark, data_dir)
-    latest = mf.latest_rows(manifest)
-    labelled = mf.clean_labels(latest)
+    latest = mf.with_label(mf.latest_rows(manifest)).checkpoint()
+    labelled = latest.filter(F.col("record_id").isNotNull() & F.col("label").isNotNull())
     resolved = resolve.resolve_candidate_paths(labelled, _listing(spark, data_dir)).select("photo_id", "image_path")
-    located = labelled.join(resolved, "photo_id").persist()
+    located = labelled.join(resolved, "photo_id").checkpoint()
     kept = located.filter(F.col("image_path").isNotNull())
     assign = sampling.split_assigner(kept, seed=seed)
     split = assign(kept)
     write_splits(split, f"{out_dir}/splits")
 
     stages = (
-        _stage_counts(manifest.withColumn("label", F.lit(None).cast("int")), "raw")
-        .unionByName(_stage_counts(mf.with_label(latest), "latest"))
+        _stage_counts(mf.with_label(manifest), "raw")
+        .unionByName(_stage_counts(latest, "latest"))
         .unionByName(_stage_counts(labelled, "labelled"))
         .unionByName(_stage_counts(kept, "located"))
         .unionByName(_stage_counts(split, "split", by_split=True))
@@ -185,7 +186,6 @@ def prepare_training_splits(spark: SparkSession, data_dir: str, out_dir: str | N
     )
     report = resolve.unresolved_report(with_split, None, by="split")
     write_table(report, f"{out_dir}/unresolved")
-    located.unpersist()
     return spark.read.parquet(f"{out_dir}/splits").select(
         "photo_id", "record_id", F.col("label").cast("int"), "image_path", "split"
     )
