@@ -157,3 +157,9 @@ def duplicate_file_audit(listing: DataFrame) -> DataFrame:
         .join(counts, "name_lc")
         .select("name_lc", F.col("n_paths").cast("long"), "paths", F.col("paths")[0].alias("chosen"))
     )
+
+
+def filter_existing(df: DataFrame, listing: DataFrame, path_col: str = "image_path") -> DataFrame:
+    """Keep rows whose path is set and present in the listing (a left semi join)."""
+    files = listing.select(F.col("path").alias(path_col))
+    return df.filter(F.col(path_col).isNotNull()).join(files, path_col, "left_semi").select(*df.columns)

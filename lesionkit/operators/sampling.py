@@ -89,6 +89,22 @@ def group_split(
     return split_assigner(df, group, holdout, test_share, seed)(df, out)
 
 
+def approx_group_split(
+    df: DataFrame,
+    group: str = "record_id",
+    holdout: float = 0.30,
+    test_share: float = 0.50,
+    seed: int = 42,
+    out: str = "split",
+) -> DataFrame:
+    """Group split by thresholding each group's keyed draw: no shuffle, shares only in expectation."""
+    u = uniform(seed, "split", group)
+    return df.withColumn(
+        out,
+        F.when(u < F.lit(holdout * test_share), "test").when(u < F.lit(holdout), "val").otherwise("train"),
+    )
+
+
 def class_counts(df: DataFrame, label: str = "label") -> DataFrame:
     """Rows per class."""
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
@@ -189,15 +205,33 @@ def weighted_resample(
     return picked.select(F.col("epoch").cast("int"), F.col("draw").cast("long"), key, *carry)
 
 
-def epoch_batches(df: DataFrame, batch_size: int = 16, key: str = "photo_id", carry: tuple[str, ...] = ("label",)) -> DataFrame:
-    """Number photos by key from 0 and cut them into fixed-size batches.
+def epoch_batches(
+    df: DataFrame,
+    batch_size: int = 16,
+    key: str = "photo_id",
+    carry: tuple[str, ...] = ("label",),
+    order: str = "key",
+    seed: int = 42,
+    epoch: int = 1,
+) -> DataFrame:
+    """Number photos from 0 and cut them into fixed-size batches.
 
-    The global row number comes from quantile buckets of the key: bucket
-    totals give offsets and rows are numbered inside their bucket only.
+    ``order`` is "key" (ascending key) or "shuffled" (a keyed random order
+    that changes with ``epoch``). The global row number comes from buckets
+    monotone in the order: bucket totals give offsets and rows are numbered
+    inside their bucket only.
     """
     n = df.count()
-    bucketed = quantile_bucket(df.select(key, *carry), key, bucket_count(n), out="_b")
-    ranked = rank_in_buckets(bucketed, "_b", [key], out="_r")
+    rows = df.select(key, *carry)
+    if order == "key":
+        bucketed = quantile_bucket(rows, key, bucket_count(n), out="_b")
+        ranked = rank_in_buckets(bucketed, "_b", [key], out="_r")
+    elif order == "shuffled":
+        u = uniform(seed, f"batches:{epoch}", key)
+        bucketed = rows.withColumn("_u", u).withColumn("_b", uniform_bucket(F.col("_u"), bucket_count(n)))
+        ranked = rank_in_buckets(bucketed, "_b", ["_u", key], out="_r").drop("_u")
+    else:
+        raise ValueError(f"unknown order {order}")
     return ranked.select(
         key,
         *carry,

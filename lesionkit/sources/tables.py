@@ -31,3 +31,31 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(table_path(folder, name))
+
+
+def normalise_header(name: str) -> str:
+    """A sheet header as a column name: stripped, lower-cased, spaces as '_'."""
+    return "_".join(name.strip().lower().split(" "))
+
+
+def read_manifest(spark: SparkSession, path: str, fmt: str = "csv", schema=None) -> DataFrame:
+    """Read a metadata sheet export (CSV with a header row, or Parquet) with normalised headers.
+
+    With a schema, its field names are matched to the normalised headers; all
+    values stay text so typed parsing happens in the cleaning operators.
+    """
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("inferSchema", "false")
+    df = reader.load(path)
+    df = df.toDF(*[normalise_header(c) for c in df.columns])
+    if schema is not None:
+        from pyspark.sql import functions as F
+
+        df = df.select(
+            *[
+                (F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+                for f in schema.fields
+            ]
+        )
+    return df

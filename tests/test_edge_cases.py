@@ -240,3 +240,48 @@ def test_epoch_summary_skips_bad_batches(spark):
     assert (got["batches"], got["skipped"], got["examples"]) == (2, 2, 16)
     assert got["mean_loss"] == pytest.approx((0.5 * 10 + 1.0 * 6) / 16)
     assert got["accuracy"] == pytest.approx(10 / 16)
+
+
+def test_resolve_columns_prefers_encoded_label_and_first_path(spark):
+    from lesionkit.operators.manifest import resolve_columns
+
+    df = spark.createDataFrame([(1, "no", "/a.jpg", "/b.jpg")], "label_encoded int, melanoma string, abs_path string, path string")
+    row = resolve_columns(df).first()
+    assert (row["label"], row["image_path"]) == (1, "/a.jpg")
+    text = spark.createDataFrame([(" Yes ", "/p.jpg"), ("true", "/q.jpg")], "melanoma string, path string")
+    assert [r["label"] for r in resolve_columns(text).collect()] == [1, 0]
+    with pytest.raises(ValueError):
+        resolve_columns(spark.createDataFrame([("x",)], "melanoma string"))
+
+
+def test_array_sanitizing_counts_replacements(spark):
+    from lesionkit.operators.scores import class1_probability, sanitize_array
+
+    df = spark.createDataFrame([([1.0, float("nan")],), ([float("inf"), 2.0],), ([3.0],)], "v array<double>")
+    cleaned, counts = sanitize_array(df, "v")
+    assert [r["v"] for r in cleaned.collect()] == [[1.0, 0.0], [0.0, 2.0], [3.0]]
+    assert tuple(counts.first()) == (2, 2)
+    p = spark.range(1).select(class1_probability(F.lit(0.0), F.lit(0.0)).alias("p")).first()["p"]
+    assert p == pytest.approx(0.5)
+
+
+def test_filter_existing_and_shuffled_batches(spark):
+    listing = spark.createDataFrame([("/a",), ("/b",)], "path string")
+    df = spark.createDataFrame([(1, "/a"), (2, None), (3, "/c")], "photo_id long, image_path string")
+    assert [r[0] for r in resolve.filter_existing(df, listing).collect()] == [1]
+    photos = spark.range(50).select(F.col("id").alias("photo_id"), F.lit(0).alias("label"))
+    b = sampling.epoch_batches(photos, 16, order="shuffled")
+    sizes = sorted(r["n"] for r in b.groupBy("batch").agg(F.count("*").alias("n")).collect())
+    assert sizes == [2, 16, 16, 16]
+    assert b.select("photo_id").distinct().count() == 50
+
+
+def test_read_manifest_normalises_headers(spark, tmp_path):
+    from lesionkit.sources.tables import read_manifest
+
+    path = tmp_path / "sheet.csv"
+    # A made-up two-row sheet export.
+    path.write_text("Midas Record ID, Melanoma ,Length (mm)\n7,yes,4.5\n8,no,n/a\n")
+    df = read_manifest(spark, str(path))
+    assert df.columns == ["midas_record_id", "melanoma", "length_(mm)"]
+    assert df.count() == 2
