@@ -48,12 +48,13 @@ def resolve_candidate_paths(
     key: str = "photo_id",
     root: str = STORE_ROOT,
     subdirs=CANDIDATE_SUBDIRS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """First existing candidate location per photo: (key, image_path, candidate).
+    """First existing candidate location per photo: (key, *keep, image_path, candidate).
 
     Candidates become (key, position, path) rows and are equi-joined to the
     listing on path; the smallest matching position wins. Every photo is kept,
-    with nulls when nothing exists.
+    with nulls when nothing exists; ``keep`` columns of the photos ride along.
     """
     cands = photos.select(key, F.posexplode(candidate_paths("folder", "file_name", root, subdirs))).filter(
         F.col("col").isNotNull()
@@ -65,7 +66,7 @@ def resolve_candidate_paths(
         .agg(F.min(F.struct(F.col("pos"), F.col("col"))).alias("_hit"))
         .select(key, F.col("_hit.col").alias("image_path"), (F.col("_hit.pos") + 1).alias("candidate"))
     )
-    return photos.select(key).join(hits, on=key, how="left")
+    return photos.select(key, *keep).join(hits, on=key, how="left")
 
 
 def repair_paths_by_name(photos: DataFrame, listing: DataFrame, key: str = "photo_id", root: str = STORE_ROOT) -> DataFrame:

@@ -105,10 +105,10 @@ def repair_paths_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unresolved_path_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Photos without a file per sheet folder, with three example photos."""
-    latest = _latest(spark, data_dir)
-    resolved = resolve.resolve_candidate_paths(latest, _listing(spark, data_dir))
-    folder = F.coalesce(strip("folder"), F.lit(""))
-    return resolve.unresolved_report(latest.withColumn("folder", folder), resolved, by="folder")
+    latest = _latest(spark, data_dir).withColumn("report_folder", F.coalesce(strip("folder"), F.lit("")))
+    resolved = resolve.resolve_candidate_paths(latest, _listing(spark, data_dir), keep=("report_folder",))
+    report = resolve.unresolved_report(resolved, None, by="report_folder")
+    return report.withColumnRenamed("report_folder", "folder")
 
 
 def duplicate_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
