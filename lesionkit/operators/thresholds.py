@@ -251,4 +251,7 @@ def transfer_threshold(
     for r in rows[1:]:
         chosen = chosen.unionByName(r)
     counts = test_full.select(*by, "threshold", "tp", "fp", "fn", "tn")
-    return with_rates(chosen.join(counts, [*by, "threshold"], "left")).drop("accuracy")
+    rated = with_rates(chosen.join(counts, [*by, "threshold"], "left"))
+    return rated.select(
+        *by, "mode", "threshold", "source", "tp", "fp", "fn", "tn", "precision", "recall", "f1"
+    )
