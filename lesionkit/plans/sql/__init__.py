@@ -18,6 +18,7 @@ _SHARED = {
     "RECALL_PICK": "recall_pick",
     "PAIR_AUC": "pair_auc",
     "EARLY_STOPPING": "early_stopping",
+    "RESOLVED_PATHS": "resolve_candidate_paths",
 }
 _FRAGMENTS = {"recall_pick", "pair_auc"}
 
