@@ -1,15 +1,22 @@
 """Classifiers over pooled image embeddings plus metadata features.
 
 Image networks stay outside: their pooled embeddings are an input column.
-On top of them a class-weighted logistic head is fitted with MLlib, whose
-gradient steps are distributed aggregates over the training rows. Fusion of
-image and metadata vectors is a column expression: end-to-end concatenation,
-or a metadata-conditioned affine rescale of each embedding dimension.
+On top of them a class-weighted logistic head is fitted by Newton steps: each
+step is one distributed pass in which every partition sums its gradient and
+Hessian (numpy inside ``mapInPandas``) and a JVM vector aggregate adds the
+partials, so only one small vector per step reaches the driver. MLlib's
+logistic regression fits the wide affine-fusion design. Fusion of image and
+metadata vectors is a column expression: end-to-end concatenation, or a
+metadata-conditioned affine rescale of each embedding dimension.
 """
 
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -144,33 +151,150 @@ def fit_head(
     return fit_solver_rows(rows, weight, max_iter, reg)
 
 
-def score(model: LogisticRegressionModel, df: DataFrame, features: str = "features", out: str = "score") -> DataFrame:
-    """Melanoma probability of every row; rows without usable features score 0.5."""
+@dataclass
+class LinearHead:
+    """A fitted logistic head: coefficients on the raw features and an intercept."""
+
+    coef: list[float]
+    intercept: float
+
+    def probability(self, features: str) -> Column:
+        """Melanoma probability of an array feature column, as a Spark expression."""
+        w = F.array(*[F.lit(float(c)) for c in self.coef])
+        z = F.aggregate(F.zip_with(F.col(features), w, lambda a, b: a * b), F.lit(float(self.intercept)), lambda acc, v: acc + v)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+    def to_json(self) -> str:
+        return json.dumps({"coef": list(map(float, self.coef)), "intercept": float(self.intercept)})
+
+    @classmethod
+    def from_json(cls, text: str) -> "LinearHead":
+        d = json.loads(text)
+        return cls(d["coef"], d["intercept"])
+
+
+def _newton_partials(features: str, label: str, weight: str, beta: np.ndarray, mean: np.ndarray, scale: np.ndarray):
+    """Per-partition gradient, Hessian, loss and weight sums of the weighted log-loss.
+
+    Runs inside ``mapInPandas``: each partition emits one row holding its sums
+    flattened into one vector, so partials can be added with a JVM aggregate.
+    """
+    d = len(beta)
+
+    def run(batches):
+        g = np.zeros(d)
+        h = np.zeros((d, d))
+        loss = 0.0
+        wsum = 0.0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = (np.stack(pdf[features].to_numpy()).astype(np.float64) - mean) / scale
+            x1 = np.hstack([np.ones((len(x), 1)), x])
+            y = pdf[label].to_numpy(dtype=np.float64)
+            w = pdf[weight].to_numpy(dtype=np.float64)
+            p = 0.5 * (1.0 + np.tanh(0.5 * (x1 @ beta)))
+            p = np.clip(p, 1e-12, 1 - 1e-12)
+            g += x1.T @ (w * (p - y))
+            h += (x1 * (w * p * (1 - p))[:, None]).T @ x1
+            loss -= float(np.sum(w * (y * np.log(p) + (1 - y) * np.log(1 - p))))
+            wsum += float(w.sum())
+        yield pd.DataFrame({"sums": [np.concatenate([[loss, wsum], g, h.ravel()]).tolist()]})
+
+    return run
+
+
+def _sum_partials(df: DataFrame, fn) -> np.ndarray:
+    from pyspark.ml.stat import Summarizer
+
+    partial = df.mapInPandas(fn, "sums array<double>").select(array_to_vector("sums").alias("v"))
+    row = partial.select(Summarizer.metrics("sum").summary(partial.v).alias("s")).first()
+    return row["s"]["sum"].toArray()
+
+
+def feature_scaling(rows: DataFrame, features: str, weight: str) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted mean and deviation of each feature (deviation 1 where it is 0), one aggregate."""
+    from pyspark.ml.stat import Summarizer
+
+    vec = rows.select(array_to_vector(features).alias("v"), F.col(weight).alias("w"))
+    stats = vec.select(Summarizer.metrics("mean", "variance").summary(vec.v, vec.w).alias("s")).first()["s"]
+    mean = stats["mean"].toArray()
+    sd = np.sqrt(stats["variance"].toArray())
+    return mean, np.where(sd > 0, sd, 1.0)
+
+
+def newton_step(
+    rows: DataFrame,
+    beta: np.ndarray,
+    mean: np.ndarray,
+    scale: np.ndarray,
+    features: str = "x",
+    label: str = "_y",
+    weight: str = "weight",
+    ridge: float = 1e-6,
+) -> tuple[np.ndarray, float]:
+    """One Newton update of standardised coefficients from one distributed pass; also the mean loss."""
+    d = len(beta)
+    sums = _sum_partials(rows, _newton_partials(features, label, weight, beta, mean, scale))
+    loss, wsum = sums[0], sums[1]
+    g = sums[2 : 2 + d]
+    h = sums[2 + d :].reshape(d, d)
+    reg = ridge * max(wsum, 1.0)
+    g = g + reg * np.concatenate([[0.0], beta[1:]])
+    h = h + reg * np.diag(np.concatenate([[0.0], np.ones(d - 1)]))
+    step = np.linalg.lstsq(h, g, rcond=None)[0]
+    return beta - step, loss / max(wsum, 1e-12)
+
+
+def to_head(beta: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> LinearHead:
+    """Turn standardised coefficients into a head on the raw features."""
+    coef = beta[1:] / scale
+    return LinearHead(coef.tolist(), float(beta[0] - np.sum(coef * mean)))
+
+
+def fit_newton(
+    train: DataFrame,
+    features: str = "x",
+    label: str = "label",
+    weight: str = "weight",
+    smoothing: float = 0.0,
+    max_steps: int = 25,
+    tol: float = 1e-10,
+    ridge: float = 1e-6,
+) -> LinearHead:
+    """Weighted logistic regression by Newton steps over checkpointed rows."""
+    rows = soft_rows(train, label, weight, smoothing).select(features, "_y", weight).checkpoint()
+    mean, scale = feature_scaling(rows, features, weight)
+    beta = np.zeros(len(mean) + 1)
+    for _ in range(max_steps):
+        new, _loss = newton_step(rows, beta, mean, scale, features, "_y", weight, ridge)
+        done = np.max(np.abs(new - beta)) < tol
+        beta = new
+        if done:
+            break
+    return to_head(beta, mean, scale)
+
+
+def score_head(head: LinearHead, df: DataFrame, features: str = "features", out: str = "score") -> DataFrame:
+    """Probability of every row; rows without usable features score 0.5."""
     usable = F.coalesce(F.col(features).isNotNull() & ~F.exists(features, lambda x: F.isnan(x)), F.lit(False))
-    ok = df.filter(usable).withColumn("_x", array_to_vector(features))
-    scored = model.setFeaturesCol("_x").setProbabilityCol("_p").setPredictionCol("_pred").setRawPredictionCol("_raw")
-    with_p = scored.transform(ok).withColumn(out, vector_to_array("_p")[1]).drop("_x", "_p", "_pred", "_raw")
-    bad = df.filter(~usable).withColumn(out, F.lit(NEUTRAL_SCORE))
-    return with_p.unionByName(bad)
+    return df.withColumn(out, F.when(usable, head.probability(features)).otherwise(F.lit(NEUTRAL_SCORE)))
 
 
-def save_model(model: LogisticRegressionModel, meta: dict, state: DataFrame | None, path: str) -> str:
-    """Save the head, a one-row metadata table and the fitted feature state."""
+def save_head(head: LinearHead, meta: dict, state: DataFrame | None, path: str) -> str:
+    """Save a head with its metadata (threshold, classes, columns, width) and feature state."""
     from pyspark.sql import SparkSession
 
     spark = state.sparkSession if state is not None else SparkSession.getActiveSession()
-    model.write().overwrite().save(f"{path}/head")
-    spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string").write.mode("overwrite").parquet(
-        f"{path}/meta"
-    )
+    full = dict(meta, head=head.to_json(), has_feature_state=state is not None)
+    spark.createDataFrame([(json.dumps(full, sort_keys=True),)], "meta string").write.mode("overwrite").parquet(f"{path}/meta")
     if state is not None:
         state.write.mode("overwrite").parquet(f"{path}/feature_state")
     return path
 
 
-def load_model(spark, path: str):
-    """Load (head, metadata dict, feature state table or None) saved by ``save_model``."""
-    head = LogisticRegressionModel.load(f"{path}/head")
+def load_head(spark, path: str):
+    """Load (head, metadata, feature state or None) saved by ``save_head``."""
     meta = json.loads(spark.read.parquet(f"{path}/meta").first()["meta"])
     state = spark.read.parquet(f"{path}/feature_state") if meta.get("has_feature_state") else None
-    return head, meta, state
+    return LinearHead.from_json(meta["head"]), meta, state

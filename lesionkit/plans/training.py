@@ -1,19 +1,17 @@
 """Training jobs over pooled embeddings and metadata features.
 
 The classifier is a class-weighted logistic head on [embedding, metadata
-features]. Training runs in epochs: epoch e fits the head on that epoch's
-weighted draws with a budget of e x ``ITERATIONS_PER_EPOCH`` solver steps,
-and is scored on validation photos; training stops once validation AUC has
-not strictly improved for ``patience`` epochs and the best epoch is kept.
-Epochs are fitted in small blocks: the fits of a block are independent and
-run as concurrent Spark jobs, and their validation scores are evaluated in one
-distributed job per block.
+features]. Training runs in epochs: each epoch takes one Newton step on that
+epoch's weighted draws, starting from the previous epoch's coefficients (one
+distributed pass per epoch), and is scored on validation photos; training
+stops once validation AUC has not strictly improved for ``patience`` epochs
+and the best epoch is kept. Validation scores of a block of epochs are
+evaluated in one distributed job.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +27,6 @@ from lesionkit.sources.tables import read_table
 
 NUMERIC = ["age", "length_mm", "width_mm"]
 FEATURE_COLUMNS = CATEGORY_COLUMNS + NUMERIC
-ITERATIONS_PER_EPOCH = 2
 EPOCH_BLOCK = 4
 
 
@@ -75,9 +72,9 @@ def fit_embedding_head(spark: SparkSession, data_dir: str, smoothing: float = 0.
     weighted = train.join(F.broadcast(models.class_weight_column(train)), "label").withColumnRenamed(
         "class_weight", "weight"
     )
-    head = models.fit_head(weighted, "x", smoothing=smoothing)
+    head = models.fit_newton(weighted, "x", smoothing=smoothing)
     held = rows.filter(F.col("split") != "train")
-    return models.score(head, held, "x").select("photo_id", "split", F.col("label").cast("int"), "score")
+    return models.score_head(head, held, "x").select("photo_id", "split", F.col("label").cast("int"), "score")
 
 
 def fuse_affine(spark: SparkSession, data_dir: str, bounded: bool = True, seed: int = 42) -> DataFrame:
@@ -150,30 +147,30 @@ def train_fusion_classifier(
         sampling.sample_weights(train, strength=strength), 1.0, max_epochs, seed
     )
     per_epoch = draws.groupBy("epoch", "photo_id").agg(F.count(F.lit(1)).alias("_draws"))
-    weighted = (
+    epoch_rows = (
         per_epoch.join(train, "photo_id")
         .join(F.broadcast(class_w), "label")
         .withColumn("weight", F.col("class_weight") * F.col("_draws"))
-        .select("epoch", "label", "x", "weight")
+        .select("epoch", F.col("label").cast("double").alias("_y"), "x", "weight")
+        .checkpoint()
+    )
+    mean, scale = models.feature_scaling(
+        train.join(F.broadcast(class_w), "label").withColumnRenamed("class_weight", "weight"), "x", "weight"
     )
-    solver_rows = models.solver_rows(weighted, "x", "label", "weight", by=["epoch"])
 
     history, heads = [], {}
+    beta = np.zeros(len(mean) + 1)
     best_value, best_epoch, since = METRIC_START["val_auc"], None, 0
     epoch = 0
     while epoch < max_epochs and since < patience:
         block = list(range(epoch + 1, min(epoch + EPOCH_BLOCK, max_epochs) + 1))
-        with ThreadPoolExecutor(max_workers=len(block)) as pool:
-            fitted = pool.map(
-                lambda e: models.fit_solver_rows(
-                    solver_rows.filter(F.col("epoch") == e), max_iter=e * ITERATIONS_PER_EPOCH
-                ),
-                block,
-            )
-            heads.update(zip(block, fitted))
+        losses = {}
+        for e in block:
+            beta, losses[e] = models.newton_step(epoch_rows.filter(F.col("epoch") == e), beta, mean, scale)
+            heads[e] = models.to_head(beta, mean, scale)
         scored = None
         for e in block:
-            s_e = models.score(heads[e], val, "x").withColumn("epoch", F.lit(e))
+            s_e = models.score_head(heads[e], val, "x").withColumn("epoch", F.lit(e))
             scored = s_e if scored is None else scored.unionByName(s_e)
         auc = {r["epoch"]: r["auc"] for r in metrics.roc_auc(scored, ["epoch"], label="label").collect()}
         loss = {r["epoch"]: r["loss"] for r in metrics.cross_entropy(scored, by=["epoch"], label="label").collect()}
@@ -181,8 +178,7 @@ def train_fusion_classifier(
             if since >= patience:
                 break
             value = auc.get(e)
-            summary = heads[e].summary
-            history.append((e, float(summary.objectiveHistory[-1]), loss.get(e), value))
+            history.append((e, float(losses[e]), loss.get(e), value))
             if value is not None and value > best_value:
                 best_value, best_epoch, since = value, e, 0
             else:
@@ -191,7 +187,7 @@ def train_fusion_classifier(
     best_epoch = best_epoch or 1
     head = heads[best_epoch]
 
-    val_scores = models.score(head, val, "x").withColumnRenamed("label", "true_label")
+    val_scores = models.score_head(head, val, "x").withColumnRenamed("label", "true_label")
     pick = thresholds.recall_at_precision(val_scores, floor, label="true_label")
     threshold = pick.first()["threshold"]
 
@@ -201,13 +197,12 @@ def train_fusion_classifier(
         "threshold": threshold,
         "classes": [0, 1],
         "feature_columns": ["embedding:effnet_b"] + FEATURE_COLUMNS,
-        "width": int(head.numFeatures),
+        "width": len(head.coef),
         "best_epoch": best_epoch,
-        "has_feature_state": True,
     }
-    models.save_model(head, meta, state.state_table(), f"{out_dir}/model")
+    models.save_head(head, meta, state.state_table(), f"{out_dir}/model")
 
-    preds = models.score(head, test, "x").select(
+    preds = models.score_head(head, test, "x").select(
         "photo_id",
         "label",
         "score",
@@ -232,14 +227,14 @@ def score_saved(spark: SparkSession, model_dir: str, latest: DataFrame, embeddin
 
     Photos without a usable embedding keep their row and score 0.5.
     """
-    head, meta, state_table = models.load_model(spark, model_dir)
+    head, meta, state_table = models.load_head(spark, model_dir)
     state = feats.FittedFeatures.from_state_table(state_table)
     vec = feats.ordinal_vector(preparation.feature_frame(latest), state, NUMERIC, CATEGORY_COLUMNS)
     emb = models.usable_embeddings(embeddings, "effnet_b")
     rows = vec.join(emb, "photo_id", "left").withColumn(
         "x", F.when(F.col("embedding").isNotNull(), F.concat(models.as_doubles("embedding"), F.col("features")))
     )
-    scored = models.score(head, rows, "x").drop("label", "split")
+    scored = models.score_head(head, rows, "x").drop("label", "split")
     carried = latest.select("photo_id", *[c for c in ("label", "split") if c in latest.columns])
     return scored.join(carried, "photo_id").withColumn("threshold", F.lit(meta["threshold"])).withColumn(
         "pred", (F.col("score") >= F.col("threshold")).cast("int")
