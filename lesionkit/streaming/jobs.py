@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lesionkit.functions.paths import basename, extension, is_image_name, stem
@@ -158,7 +159,7 @@ def stream_score_monitor(spark: SparkSession, data_dir: str, out_dir: str | None
     """Score monitor over view_scores read as a stream."""
     out_dir = out_dir or work_dir(spark, "score_monitor")
     _run(start_score_monitor(spark, table_path(data_dir, "view_scores"), out_dir))
-    schema = TABLES["view_scores"].add("day", "date")
+    schema = T.StructType(TABLES["view_scores"].fields + [T.StructField("day", T.DateType(), True)])
     return monitor_report(_read_batches(spark, os.path.join(out_dir, "rows"), schema))
 
 

@@ -258,3 +258,12 @@ def test_store_listing_and_decoding(spark):
     assert decoded[os.path.join(root, "bad.png")]["height"] == -1
     flagged = images.decode(read_store_images(spark, root)).filter("status = 'unreadable'").count()
     assert flagged == 1
+
+
+def test_declared_schemas_stay_unchanged_after_jobs(spark, sf001):
+    from lesionkit.sources.schemas import TABLES
+
+    before = {name: schema.simpleString() for name, schema in TABLES.items()}
+    streaming.stream_score_monitor(spark, sf001).count()
+    assert {name: schema.simpleString() for name, schema in TABLES.items()} == before
+    assert "day" not in read_table(spark, sf001, "view_scores").columns
