@@ -285,3 +285,13 @@ def test_read_manifest_normalises_headers(spark, tmp_path):
     df = read_manifest(spark, str(path))
     assert df.columns == ["midas_record_id", "melanoma", "length_(mm)"]
     assert df.count() == 2
+
+
+def test_vocabulary_codes_follow_code_points(spark):
+    # Made-up category values with accents, dashes, case, padding and a null.
+    vals = ["b", "a", "C", "é", "ø", "e—x", "ab", "a", "", " z", "Z", "zz", "été", None]
+    df = spark.createDataFrame([(v,) for v in vals], "c string")
+    got = [r["value"] for r in feats.vocabularies(df, ["c"]).orderBy("code").collect()]
+    assert got == sorted({v if v is not None else "missing" for v in vals})
+    sizes = {r["size"] for r in feats.vocabularies(df, ["c"]).collect()}
+    assert sizes == {len(got)}
