@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lesionkit.functions.text import fill_token
 from lesionkit.operators.ranking import bucket_count, rank_in_buckets
+from lesionkit.session import checkpoint_root
 
 NUMERIC = ["age", "length_mm", "width_mm"]
 
@@ -32,7 +33,7 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     clean = df.select(*[F.when(~F.isnan(c), F.col(c).cast("double")).alias(c) for c in cols])
     counts_row = clean.agg(*[F.count(c).alias(c) for c in cols]).first()
     counts = {c: counts_row[c] for c in cols}
-    buckets = bucket_count(max(counts.values(), default=0))
+    buckets = bucket_count(max(counts.values(), default=0), min_buckets=1)
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         edges = clean.approxQuantile(cols, probs, 1.0 / (4 * buckets))
@@ -215,6 +216,8 @@ def fit_features(fit: DataFrame, numeric=tuple(NUMERIC), categories=None, token:
 
     numeric = list(numeric)
     categories = list(categories or CATEGORY_COLUMNS)
+    checkpoint_root(fit.sparkSession)
+    fit = fit.select(*numeric, *categories).checkpoint()
     medians = exact_medians(fit, numeric)
     imputed = impute(fit, medians)
     means = moments(imputed, numeric)

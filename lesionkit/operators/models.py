@@ -146,11 +146,16 @@ def fit_head(
     max_iter: int = 100,
     reg: float = 0.0,
 ) -> LogisticRegressionModel:
-    """Fit a weighted logistic head on an array feature column."""
+    """Fit a weighted logistic head on an array feature column with MLlib's solver."""
     rows = solver_rows(train, features, label, weight, smoothing)
     return fit_solver_rows(rows, weight, max_iter, reg)
 
 
+def head_of(model: LogisticRegressionModel) -> "LinearHead":
+    """The coefficients of a fitted MLlib logistic model as a head."""
+    return LinearHead(model.coefficients.toArray().tolist(), float(model.intercept))
+
+
 @dataclass
 class LinearHead:
     """A fitted logistic head: coefficients on the raw features and an intercept."""

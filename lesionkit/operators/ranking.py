@@ -25,9 +25,9 @@ MAX_BUCKETS = 65_536
 MIN_BUCKETS = 16
 
 
-def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, min_buckets: int = MIN_BUCKETS) -> int:
     """Buckets needed so one bucket holds about ``rows_per_bucket`` rows."""
-    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(rows / rows_per_bucket))))
+    return int(min(MAX_BUCKETS, max(min_buckets, math.ceil(rows / rows_per_bucket))))
 
 
 def uniform_bucket(u: Column, buckets: int) -> Column:

@@ -34,7 +34,8 @@ def split_cutoffs(groups: DataFrame, group: str, holdout: float, test_share: flo
     m = math.ceil(holdout * g - 1e-12)
     t = math.ceil(test_share * m - 1e-12)
     ranks = [r for r in (t - 1, m - 1) if r >= 0]
-    picked = kth_smallest_uniform(groups, "_u", group, sorted(set(ranks))) if ranks else []
+    buckets = bucket_count(g)
+    picked = kth_smallest_uniform(groups, "_u", group, sorted(set(ranks)), buckets) if ranks else []
     by_rank = dict(zip(sorted(set(ranks)), picked))
     return g, by_rank.get(t - 1), by_rank.get(m - 1)
 

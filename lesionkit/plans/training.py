@@ -72,7 +72,7 @@ def fit_embedding_head(spark: SparkSession, data_dir: str, smoothing: float = 0.
     weighted = train.join(F.broadcast(models.class_weight_column(train)), "label").withColumnRenamed(
         "class_weight", "weight"
     )
-    head = models.fit_newton(weighted, "x", smoothing=smoothing)
+    head = models.head_of(models.fit_head(weighted, "x", smoothing=smoothing))
     held = rows.filter(F.col("split") != "train")
     return models.score_head(head, held, "x").select("photo_id", "split", F.col("label").cast("int"), "score")
 
