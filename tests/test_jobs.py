@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lesionkit.functions.keyed_random import uniform
 from lesionkit.operators import images, manifest, metrics, pixels, scores
 from lesionkit.plans import evaluation, preparation, training
 from lesionkit.sources.curated import read_current, upsert_latest
@@ -267,3 +268,47 @@ def test_declared_schemas_stay_unchanged_after_jobs(spark, sf001):
     streaming.stream_score_monitor(spark, sf001).count()
     assert {name: schema.simpleString() for name, schema in TABLES.items()} == before
     assert "day" not in read_table(spark, sf001, "view_scores").columns
+
+
+def test_mixing_draw_statistics(spark, sf01):
+    plan = training.mix_plan(spark, sf01)
+    per_batch = plan.groupBy("epoch", "batch").agg(F.first("mode").alias("mode"), F.max("label").alias("pos"))
+    eligible = per_batch.filter("epoch >= 6 and pos = 1")
+    n = eligible.count()
+    shares = {r["mode"]: r["c"] / n for r in eligible.groupBy("mode").agg(F.count("*").alias("c")).collect()}
+    for mode, p in (("cutmix", 0.5), ("mixup", 0.3)):
+        assert abs(shares.get(mode, 0.0) - p) <= 0.01 + 4 * math.sqrt(p * (1 - p) / n)
+    assert per_batch.filter("not (epoch >= 6 and pos = 1) and mode != 'clean'").count() == 0
+
+    boxes = training.cutmix_boxes(spark, sf01)
+    assert boxes.filter((F.col("mix") < 0) | (F.col("mix") > 1) | (F.col("soft_label") < 0) | (F.col("soft_label") > 1)).count() == 0
+    lam = (
+        plan.filter("mode = 'cutmix'")
+        .select("epoch", "batch")
+        .distinct()
+        .select(uniform(42, "cutmix:lambda", "epoch", "batch").alias("l"))
+    )
+    stats = lam.agg(F.avg("l").alias("m"), F.count("*").alias("n")).first()
+    assert abs(stats["m"] - 0.5) <= 4 * math.sqrt(1 / 12 / stats["n"])
+
+    blend = training.mixup_blend(spark, sf01)
+    mixed = blend.filter("mix < 1").select("epoch", "batch", "mix").distinct()
+    m = mixed.agg(F.avg("mix").alias("m"), F.stddev("mix").alias("s"), F.count("*").alias("n")).first()
+    draws = np.random.default_rng(0).beta(0.4, 0.4, 400_000)
+    expected = np.maximum(draws, 1 - draws).mean()
+    assert abs(m["m"] - expected) <= 4 * m["s"] / math.sqrt(m["n"])
+    assert blend.filter((F.col("mix") < 0.5) | (F.col("mix") > 1)).count() == 0
+
+
+def test_augment_flip_shares(spark, sf01):
+    readable = images.decode(read_table(spark, sf01, "photo_pixels")).filter("status = 'ok'")
+    draws = images.augment_draws(readable.select("path"), 8).filter("view > 0")
+    n = draws.count()
+    row = draws.agg(F.avg(F.col("hflip").cast("double")).alias("h"), F.avg(F.col("vflip").cast("double")).alias("v")).first()
+    for share, p in ((row["h"], 0.5), (row["v"], 0.3)):
+        assert abs(share - p) <= 0.01 + 4 * math.sqrt(p * (1 - p) / n)
+    bad = draws.filter(
+        (F.abs("angle") > 10) | (F.col("contrast") < 0.9) | (F.col("contrast") > 1.1)
+        | (F.col("saturation") < 0.95) | (F.col("saturation") > 1.05)
+    )
+    assert bad.count() == 0
