@@ -9,7 +9,6 @@ import tempfile
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from lesionkit.functions.keyed_random import uniform
