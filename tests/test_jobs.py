@@ -311,3 +311,16 @@ def test_augment_flip_shares(spark, sf01):
         | (F.col("saturation") < 0.95) | (F.col("saturation") > 1.05)
     )
     assert bad.count() == 0
+
+
+def test_spark_planned_threshold_equals_direct_otsu(spark, sf01):
+    px_rows = read_table(spark, sf01, "photo_pixels")
+    got = {r["path"]: r for r in images.foreground_masks(px_rows).collect()}
+    for row in px_rows.collect():
+        img = pixels.to_rgb(row["height"], row["width"], row["channels"], row["data"])
+        if img is None:
+            assert got[row["path"]]["status"] == "unreadable"
+            continue
+        t, mask = pixels.foreground_mask(img)
+        assert got[row["path"]]["threshold"] == t
+        assert got[row["path"]]["mask"] == mask.tobytes()
