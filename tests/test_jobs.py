@@ -324,3 +324,16 @@ def test_spark_planned_threshold_equals_direct_otsu(spark, sf01):
         t, mask = pixels.foreground_mask(img)
         assert got[row["path"]]["threshold"] == t
         assert got[row["path"]]["mask"] == mask.tobytes()
+
+
+def test_spark_planned_edge_bounds_equal_direct_kernel(spark, sf01):
+    px_rows = read_table(spark, sf01, "photo_pixels")
+    got = {r["path"]: r for r in images.edge_channels(px_rows).collect()}
+    for row in px_rows.collect():
+        img = pixels.to_rgb(row["height"], row["width"], row["channels"], row["data"])
+        if img is None:
+            assert got[row["path"]]["status"] == "unreadable"
+            continue
+        low, high, edges = images._edges(img, 0.33)
+        assert (got[row["path"]]["low"], got[row["path"]]["high"]) == (low, high)
+        assert got[row["path"]]["data"] == np.concatenate([img, edges[:, :, None]], axis=2).tobytes()
