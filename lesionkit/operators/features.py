@@ -113,29 +113,29 @@ def scaled(col: str, mean: float | None, std: float | None) -> Column:
     return (F.col(col) - F.lit(mean if mean is not None else 0.0)) / F.lit(s)
 
 
-def prefix_code(col: Column, chars: int = 3) -> Column:
-    """A long that orders like the string's first ``chars`` code points (21 bits each)."""
-    code = F.lit(0).cast("long")
-    for i in range(chars):
-        cp = F.ascii(F.substring(col, i + 1, 1)).cast("long")
-        code = code + cp * F.lit(1 << (21 * (chars - 1 - i)))
-    return code
-
-
 def vocabularies(fit: DataFrame, cols: list[str], token: str = "missing") -> DataFrame:
     """Distinct fit values per column with codes 0..k-1 in code-point order.
 
     Returns (column, value, code, size). Values are de-duplicated with a
-    map-side aggregate first; codes are exact global ranks computed in
-    buckets of the values' leading code points, so a column with very many
-    distinct values (free-text notes) is not ranked in one task.
+    map-side aggregate, then range-partitioned by (column, value) with
+    Spark's sampled range partitioner, so every partition holds a contiguous
+    run of values whatever their distribution. The partition id is recorded
+    and the rows checkpointed, which fixes the runs; codes are then exact
+    global ranks: partition totals give offsets and rows are numbered inside
+    their partition only.
     """
     long = fit.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), fill_token(c, token).alias("value")) for c in cols])).alias("_kv")
     ).select("_kv.column", "_kv.value")
-    distinct = long.distinct().withColumn("_b", prefix_code(F.col("value")))
-    ranked = rank_in_buckets(distinct, "_b", ["value"], by=["column"], out="code").drop("_b")
-    sizes = distinct.groupBy("column").agg(F.count(F.lit(1)).cast("int").alias("size"))
+    checkpoint_root(fit.sparkSession)
+    runs = (
+        long.distinct()
+        .repartitionByRange("column", "value")
+        .withColumn("_b", F.spark_partition_id())
+        .checkpoint()
+    )
+    ranked = rank_in_buckets(runs, "_b", ["value"], by=["column"], out="code").drop("_b")
+    sizes = runs.groupBy("column").agg(F.count(F.lit(1)).cast("int").alias("size"))
     return ranked.withColumn("code", F.col("code").cast("int")).join(sizes, "column")
 
 

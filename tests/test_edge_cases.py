@@ -295,3 +295,14 @@ def test_vocabulary_codes_follow_code_points(spark):
     assert got == sorted({v if v is not None else "missing" for v in vals})
     sizes = {r["size"] for r in feats.vocabularies(df, ["c"]).collect()}
     assert sizes == {len(got)}
+
+
+def test_vocabulary_codes_with_shared_prefix_across_partitions(spark):
+    # Made-up free-text notes that all start with the same words.
+    notes = [f"follow-up note {i * 7919 % 5003:05d} é" for i in range(5003)]
+    df = spark.createDataFrame([(n, "x" if i % 2 else "y") for i, n in enumerate(notes)], "note string, other string")
+    vocab = feats.vocabularies(df.repartition(9), ["note", "other"])
+    got = {(r["column"], r["value"]): (r["code"], r["size"]) for r in vocab.collect()}
+    ordered = sorted(set(notes))
+    assert all(got[("note", v)] == (i, len(ordered)) for i, v in enumerate(ordered))
+    assert got[("other", "x")] == (0, 2) and got[("other", "y")] == (1, 2)
