@@ -9,6 +9,7 @@ import tempfile
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from lesionkit.functions.keyed_random import uniform
@@ -337,3 +338,51 @@ def test_spark_planned_edge_bounds_equal_direct_kernel(spark, sf01):
         low, high, edges = images._edges(img, 0.33)
         assert (got[row["path"]]["low"], got[row["path"]]["high"]) == (low, high)
         assert got[row["path"]]["data"] == np.concatenate([img, edges[:, :, None]], axis=2).tobytes()
+
+
+def _write_rows(spark, rows, schema, folder, name):
+    """Write rows as one Parquet file with the table's declared column types."""
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    arrow_schema = to_arrow_schema(schema)
+    table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=arrow_schema)
+    pq.write_table(table, os.path.join(folder, name))
+
+
+def test_catalog_stream_keeps_latest_row_across_restarts(spark):
+    import datetime as dt
+
+    from lesionkit.sources.schemas import FILE_LISTING
+
+    src = tempfile.mkdtemp(prefix="listing-src-")
+    out = tempfile.mkdtemp(prefix="listing-out-")
+    t0, t1, t2 = (dt.datetime(2024, 1, d) for d in (1, 2, 3))
+    # Made-up listing rows for a small photo store.
+    _write_rows(spark, [("/s/a.JPG", 10, t1), ("/s/notes.txt", 5, t1)], FILE_LISTING, src, "part-0.parquet")
+    streaming.start_catalog_updates(spark, src, out).awaitTermination()
+    _write_rows(spark, [("/s/a.JPG", 20, t2), ("/s/b.png", 7, t1)], FILE_LISTING, src, "part-1.parquet")
+    streaming.start_catalog_updates(spark, src, out).awaitTermination()
+    _write_rows(spark, [("/s/a.JPG", 5, t0)], FILE_LISTING, src, "part-2.parquet")
+    streaming.start_catalog_updates(spark, src, out).awaitTermination()
+    got = {r["path"]: (r["size_bytes"], r["ext"], r["stem_lc"]) for r in streaming.catalog_table(spark, out).collect()}
+    assert got == {"/s/a.JPG": (20, "jpg", "a"), "/s/b.png": (7, "png", "b")}
+
+
+def test_score_monitor_counts_repeated_rows_once_across_files(spark):
+    import datetime as dt
+
+    from lesionkit.sources.schemas import VIEW_SCORES
+
+    src = tempfile.mkdtemp(prefix="scores-src-")
+    out = tempfile.mkdtemp(prefix="scores-out-")
+    day = dt.datetime(2024, 5, 1, 12)
+    # Made-up scores of one run; the second file repeats a row of the first.
+    _write_rows(spark, [("r", 1, 0, 1, 0.7, day), ("r", 2, 0, 0, float("nan"), day)], VIEW_SCORES, src, "part-0.parquet")
+    streaming.start_score_monitor(spark, src, out).awaitTermination()
+    _write_rows(spark, [("r", 1, 0, 1, 0.7, day), ("r", 1, 1, 1, 0.3, day)], VIEW_SCORES, src, "part-1.parquet")
+    streaming.start_score_monitor(spark, src, out).awaitTermination()
+    rows = spark.read.parquet(os.path.join(out, "rows", "batch=*"))
+    got = streaming.monitor_report(rows).first()
+    assert (got["rows"], got["photos"], got["bad"]) == (3, 2, 1)
+    assert got["mean_score"] == pytest.approx(0.5) and got["high_share"] == pytest.approx(0.5)
