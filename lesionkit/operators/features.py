@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lesionkit.functions.text import fill_token
-from lesionkit.operators.ranking import bucket_count, rank_in_buckets
+from lesionkit.operators.ranking import bucket_count, range_runs, rank_in_buckets
 from lesionkit.session import checkpoint_root
 
 NUMERIC = ["age", "length_mm", "width_mm"]
@@ -127,13 +127,7 @@ def vocabularies(fit: DataFrame, cols: list[str], token: str = "missing") -> Dat
     long = fit.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), fill_token(c, token).alias("value")) for c in cols])).alias("_kv")
     ).select("_kv.column", "_kv.value")
-    checkpoint_root(fit.sparkSession)
-    runs = (
-        long.distinct()
-        .repartitionByRange("column", "value")
-        .withColumn("_b", F.spark_partition_id())
-        .checkpoint()
-    )
+    runs = range_runs(long.distinct(), ["column", "value"], "_b")
     ranked = rank_in_buckets(runs, "_b", ["value"], by=["column"], out="code").drop("_b")
     sizes = runs.groupBy("column").agg(F.count(F.lit(1)).cast("int").alias("size"))
     return ranked.withColumn("code", F.col("code").cast("int")).join(sizes, "column")

@@ -1,22 +1,24 @@
 """Exact global ranks and order statistics without a single-task window.
 
 An unpartitioned window (``Window.orderBy(...)`` with no partition) moves every
-row into one task. These helpers instead cut the sort key into buckets whose
-order agrees with the key order, total each bucket, turn the totals into
-offsets, and rank rows inside their bucket only. Every step is a partitioned
-aggregate or window, so the work spreads over the cluster. The totals table
-has one row per (group, bucket); its size is set by the bucket count, not by
-the data.
+row into one task. These helpers instead cut the sort key into runs whose
+order agrees with the key order, total each run, turn the totals into
+offsets, and rank rows inside their run only. Runs are either fixed-width
+buckets of a uniform keyed draw, or contiguous ranges found by Spark's
+sampled range partitioner (checkpointed so they stay fixed). Every step is a
+partitioned aggregate or window, so the work spreads over the cluster; the
+totals table has one row per (group, run).
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lesionkit.session import checkpoint_root
+
 # Target number of rows ranked by one task.
 ROWS_PER_BUCKET = 200_000
 # Upper bound on buckets, which bounds the totals table.
@@ -35,23 +37,16 @@ def uniform_bucket(u: Column, buckets: int) -> Column:
     return F.least(F.floor(u * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
 
 
-def quantile_bucket(df: DataFrame, col: str, buckets: int, out: str = "_bucket") -> DataFrame:
-    """Add a bucket column monotone in ``col`` with about equal rows per bucket.
+def range_runs(df: DataFrame, cols: list[str], out: str = "_run") -> DataFrame:
+    """Tag rows with a run number monotone in ``cols``, with balanced runs.
 
-    Bucket edges are approximate quantiles of the column, computed in one
-    distributed pass; assignment is a binary search in the JVM.
+    Spark's sampled range partitioner cuts the rows into contiguous ranges of
+    ``cols``; each row records its partition id as its run. The result is
+    checkpointed so the runs are fixed for every later use (a range
+    partitioner samples again on each execution).
     """
-    if buckets <= 1:
-        return df.withColumn(out, F.lit(0))
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = df.approxQuantile(col, probs, 1.0 / (4 * buckets))
-    splits = sorted({float(e) for e in edges if e is not None and not math.isnan(e)})
-    splits = [-math.inf] + splits + [math.inf]
-    tmp = f"{out}_x"
-    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep").transform(
-        df.withColumn(tmp, F.col(col).cast("double"))
-    )
-    return bucketed.drop(tmp).withColumn(out, F.col(out).cast("int"))
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(*cols).withColumn(out, F.spark_partition_id()).checkpoint()
 
 
 def rank_in_buckets(

@@ -16,7 +16,7 @@ from lesionkit.functions.keyed_random import uniform
 from lesionkit.operators.ranking import (
     bucket_count,
     kth_smallest_uniform,
-    quantile_bucket,
+    range_runs,
     rank_in_buckets,
     uniform_bucket,
 )
@@ -218,19 +218,17 @@ def epoch_batches(
     """Number photos from 0 and cut them into fixed-size batches.
 
     ``order`` is "key" (ascending key) or "shuffled" (a keyed random order
-    that changes with ``epoch``). The global row number comes from buckets
-    monotone in the order: bucket totals give offsets and rows are numbered
-    inside their bucket only.
+    that changes with ``epoch``). The global row number comes from range
+    runs of the order: run totals give offsets and rows are numbered inside
+    their run only.
     """
-    n = df.count()
     rows = df.select(key, *carry)
     if order == "key":
-        bucketed = quantile_bucket(rows, key, bucket_count(n), out="_b")
-        ranked = rank_in_buckets(bucketed, "_b", [key], out="_r")
+        ranked = rank_in_buckets(range_runs(rows, [key], "_b"), "_b", [key], out="_r")
     elif order == "shuffled":
         u = uniform(seed, f"batches:{epoch}", key)
-        bucketed = rows.withColumn("_u", u).withColumn("_b", uniform_bucket(F.col("_u"), bucket_count(n)))
-        ranked = rank_in_buckets(bucketed, "_b", ["_u", key], out="_r").drop("_u")
+        runs = range_runs(rows.withColumn("_u", u), ["_u", key], "_b")
+        ranked = rank_in_buckets(runs, "_b", ["_u", key], out="_r").drop("_u")
     else:
         raise ValueError(f"unknown order {order}")
     return ranked.select(
