@@ -44,20 +44,18 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir``. A local session without the setting
-    gets a fresh temporary folder, recorded in the session so later calls
-    agree; a cluster session without it is an error, since a machine-local
-    folder would not survive the loss of that machine.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    A local session without either gets a fresh temporary folder, set as the
+    context's checkpoint folder so later calls agree; a cluster session
+    without it is an error, since a machine-local folder would not survive
+    the loss of that machine.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder for this job")
         root = tempfile.mkdtemp(prefix="lesionkit-checkpoints-")
-        spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
