@@ -281,9 +281,9 @@ def test_read_manifest_normalises_headers(spark, tmp_path):
 
     path = tmp_path / "sheet.csv"
     # A made-up two-row sheet export.
-    path.write_text("Midas Record ID, Melanoma ,Length (mm)\n7,yes,4.5\n8,no,n/a\n")
+    path.write_text("Lesion Record ID, Melanoma ,Length (mm)\n7,yes,4.5\n8,no,n/a\n")
     df = read_manifest(spark, str(path))
-    assert df.columns == ["midas_record_id", "melanoma", "length_(mm)"]
+    assert df.columns == ["lesion_record_id", "melanoma", "length_(mm)"]
     assert df.count() == 2
 
 
