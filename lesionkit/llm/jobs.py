@@ -87,9 +87,10 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     docs = secret_scan.find_secrets(read(spark, folder, "documents").select("doc_id", "text"))
     base = F.filter("secrets", lambda s: s["number"] < len(secret_scan.BASE_RULES))
     docs = docs.withColumn("base", base)
+    kinds = F.transform("base", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("base", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long").alias(f"n_{rule.kind}")
-        for rule in secret_scan.BASE_RULES
+        (F.size("base") - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}")
+        for r in secret_scan.BASE_RULES
     ]
     return docs.select(
         "doc_id",

@@ -113,10 +113,12 @@ def fillings(space: int, counts: Counter, tried: int) -> Iterator[Filling]:
     yield from (f for f, left in islice(extend((), space, len(sizes)), tried) if not dominated(f, left))
 
 
-def plan_sequences(lengths: dict[int, int], capacity: int, max_nodes: int = 300, tried: int = 200) -> Plan:
+def plan_sequences(
+    lengths: dict[int, int], capacity: int, max_nodes: int = 60, branches: int = 4, tried: int = 100
+) -> Plan:
     """Fillings that pack ``lengths`` (length -> pieces) into few sequences.
 
-    ``max_nodes`` and ``tried`` bound the search effort, never what is packed.
+    ``max_nodes``, ``branches`` and ``tried`` bound the search effort, never what is packed.
     """
     counts = Counter({s: n for s, n in lengths.items() if n})
     incumbent = best_fit(counts, capacity)
@@ -129,7 +131,9 @@ def plan_sequences(lengths: dict[int, int], capacity: int, max_nodes: int = 300,
         if not rest:
             continue
         largest, children = max(rest), []
-        for more in [*fillings(capacity - largest, rest - Counter({largest: 1}), tried)] or [()]:
+        around = fillings(capacity - largest, rest - Counter({largest: 1}), tried)
+        fullest = sorted(around, key=lambda f: -sum(s * n for s, n in f))
+        for more in fullest[:branches] or [()]:
             filling = Counter({largest: 1}) + Counter(dict(more))
             times = min(rest[s] // n for s, n in filling.items())
             wasted = waste + times * (capacity - sum(s * n for s, n in filling.items()))

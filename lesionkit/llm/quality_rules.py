@@ -114,6 +114,17 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_") and c not in docs.columns])
 
 
+def where_computed(df: DataFrame, condition: str) -> DataFrame:
+    """Rows of ``df`` that meet a condition on columns that are costly to compute.
+
+    Spark moves a plain filter below the projections and there writes out each
+    column's expression wherever another one mentions it. It leaves a filter
+    that also tests a row number in place.
+    """
+    numbered = df.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.where(f"({condition}) AND _row >= 0").drop("_row")
+
+
 @dataclass(frozen=True)
 class Condition:
     """One threshold on one statistic."""
@@ -210,7 +221,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, k
 def fit_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, text: str = "text") -> list[Rule]:
     """Learn rules for documents of quality 0 from at most ``sample_rows`` labels."""
     sample = labelled_sample(docs.select("doc_id", text), labels, "quality", sample_rows)
-    rows = text_statistics(sample, text).where("n_words > 0").select("_label", *FEATURES).collect()
+    rows = where_computed(text_statistics(sample, text), "n_words > 0").select("_label", *FEATURES).collect()
     if not rows:
         return []
     values = np.array(rows, dtype=float)
