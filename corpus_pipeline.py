@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lesionkit.llm import jaccard_join, jobs, mixing, packing, preference_ranking, secret_scan
+from lesionkit.llm.quality_rules import where_computed
 from lesionkit.llm.vocabulary import default_path
 from lesionkit.session import work_dir
 
@@ -19,7 +20,7 @@ from lesionkit.session import work_dir
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the learned quality score accepts."""
     model = preference_ranking.fit_quality(docs, jobs.read(spark, folder, "labels"))
-    return preference_ranking.score_quality(docs, model).where("predicted = 1").select(*docs.columns)
+    return where_computed(preference_ranking.score_quality(docs, model), "predicted = 1").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
