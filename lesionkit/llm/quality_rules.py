@@ -16,8 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SYMBOLS = "#*$%&|<>"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-WHITE_SPACE = " \t\n\x0b\f\r"
 # Words in one repeated passage.
 WINDOW = 8
 # What rules may test, each a share or mean so that thresholds fit texts of any length.
@@ -39,8 +37,8 @@ def words(text: Column) -> Column:
 
 
 def count_chars(text: Column, chars: str) -> Column:
-    """How many characters of ``text`` are among ``chars``."""
-    return (F.length(text) - F.length(F.translate(text, chars, ""))).cast("long")
+    """How many characters of ``text`` are in the regular expression's class ``chars``."""
+    return F.length(F.regexp_replace(text, f"[^{chars}]+", "")).cast("long")
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -56,12 +54,11 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     df = df.withColumns(
         {
             "n_words": F.size("_words").cast("long"),
-            "word_chars": F.length(F.translate(whole, WHITE_SPACE, "")).cast("long"),
+            "word_chars": F.length(F.array_join("_words", "")).cast("long"),
             "n_symbols": count_chars(whole, SYMBOLS),
-            "_capitals": count_chars(whole, CAPITALS),
+            "_capitals": count_chars(whole, "A-Z"),
             "_marks": count_chars(whole, "!?"),
-            "_lines": F.filter(F.split(whole, "\n"), lambda x: F.translate(x, WHITE_SPACE, "") != ""),
-            "_distinct": F.size(F.array_distinct("_words")),
+            "_lines": F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")),
             "_hashes": F.transform("_words", lambda w: F.xxhash64(w)),
         }
     )
@@ -94,6 +91,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     df = df.withColumns(
         {
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+            "_distinct": F.size(F.array_distinct("_hashes")),
             "_echoes": F.size(F.filter("_hashes", lambda h, i: (i > 0) & (h == F.get("_hashes", i - 1)))),
             "n_repeat_words": F.coalesce(F.aggregate(covered, F.lit(0), lambda a, x: a + x), F.lit(0)).cast("long"),
         }
@@ -182,7 +180,7 @@ def learn_rules(
     features: tuple[str, ...] = FEATURES,
     max_rules: int = 12,
     max_conditions: int = 4,
-    precision: float = 0.9,
+    precision: float = 0.97,
     seed: int = 7,
 ) -> list[Rule]:
     """An ordered list of rules covering the ``bad`` rows of ``table``.
@@ -209,13 +207,14 @@ def learn_rules(
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, key: str = "doc_id") -> DataFrame:
-    """About ``rows`` labelled documents at most, the same ones on every run, with column ``_label``.
+    """Documents of ``rows`` labels at most, the same ones on every run, with column ``_label``.
 
-    Which labels are taken depends on a hash of the key only.
+    Which labels are taken depends on a hash of the key only. Keys and labels of
+    so few rows are small enough to send to every executor.
     """
     chosen = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
     chosen = chosen.select(key, F.col(label).cast("int").alias("_label")).distinct()
-    return docs.join(chosen.orderBy(F.xxhash64(key), key).limit(rows), key)
+    return docs.join(F.broadcast(chosen.orderBy(F.xxhash64(key), key).limit(rows)), key)
 
 
 def fit_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, text: str = "text") -> list[Rule]:
