@@ -8,15 +8,14 @@ with a model and reloaded for scoring, so scoring never refits on other data.
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lesionkit.functions.text import fill_token
-from lesionkit.operators.ranking import bucket_count, range_runs, rank_in_buckets
+from lesionkit.operators.ranking import range_runs, rank_in_buckets
 from lesionkit.session import checkpoint_root
 
 NUMERIC = ["age", "length_mm", "width_mm"]
@@ -25,64 +24,30 @@ NUMERIC = ["age", "length_mm", "width_mm"]
 def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     """Exact medians (mean of the two middle values for an even count).
 
-    Values are cut into buckets at approximate quantiles (one pass for all
-    columns, bucket found by binary search in the JVM); bucket totals locate
-    the middle ranks, and only the one or two buckets holding them are sorted.
-    No aggregate buffer holds a whole column.
+    Equal values are counted before they are ordered, so a value that many rows
+    share weighs as much as any other. Runs of neighbouring values are totalled
+    to find those that hold the middle ranks; only these are searched.
     """
-    clean = df.select(*[F.when(~F.isnan(c), F.col(c).cast("double")).alias(c) for c in cols])
-    counts_row = clean.agg(*[F.count(c).alias(c) for c in cols]).first()
-    counts = {c: counts_row[c] for c in cols}
-    buckets = bucket_count(max(counts.values(), default=0), min_buckets=1)
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        edges = clean.approxQuantile(cols, probs, 1.0 / (4 * buckets))
-        splits = []
-        for e in edges:
-            inner = sorted({float(x) for x in e if x is not None and not math.isnan(x)})
-            splits.append([-math.inf] + (inner or [0.0]) + [math.inf])
-        bucketed = Bucketizer(
-            splitsArray=splits, inputCols=cols, outputCols=[f"_b_{c}" for c in cols], handleInvalid="keep"
-        ).transform(clean)
-    else:
-        bucketed = clean.select(*cols, *[F.lit(0).alias(f"_b_{c}") for c in cols])
-    long = bucketed.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"), F.col(f"_b_{c}").cast("int").alias("_b")) for c in cols])
-        ).alias("_kv")
-    ).select("_kv.*").filter(F.col("value").isNotNull())
-    per_col: dict[str, list[tuple[int, int]]] = {}
-    if buckets > 1:
-        for r in long.groupBy("column", "_b").agg(F.count(F.lit(1)).alias("_n")).collect():
-            per_col.setdefault(r["column"], []).append((r["_b"], r["_n"]))
-    else:
-        per_col = {c: [(0, n)] for c, n in counts.items() if n}
-    wanted = []  # (column, bucket, 1-based rank inside the bucket)
-    for c, n in counts.items():
-        if not n:
-            continue
-        ranks = sorted({(n - 1) // 2, n // 2})
-        acc = 0
-        for b, m in sorted(per_col[c]):
-            for k in ranks:
-                if acc <= k < acc + m:
-                    wanted.append((c, b, k - acc + 1))
-            acc += m
-    out: dict[str, float | None] = {c: None for c in cols}
-    if not wanted:
-        return out
-    spark = df.sparkSession
-    targets = spark.createDataFrame(wanted, "column string, _b int, _r int")
-    w = Window.partitionBy("column", "_b").orderBy("value")
-    chosen = (
-        long.join(F.broadcast(targets.select("column", "_b").distinct()), ["column", "_b"], "left_semi")
-        .withColumn("_r", F.row_number().over(w))
-        .join(F.broadcast(targets), ["column", "_b", "_r"])
-        .groupBy("column")
-        .agg(F.avg("value").alias("median"))
-        .collect()
-    )
-    out.update({r["column"]: r["median"] for r in chosen})
+    pairs = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols]
+    long = df.select(F.inline(F.array(*pairs))).filter(F.col("value").isNotNull() & ~F.isnan("value"))
+    counts = range_runs(long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")), ["column", "value"])
+    totals = counts.groupBy("column", "_run").agg(F.sum("n").alias("n")).orderBy("column", "_run").collect()
+    sizes = Counter()
+    for r in totals:
+        sizes[r["column"]] += r["n"]
+    before, wanted = Counter(), []  # (column, run, 0-based rank inside the run)
+    for r in totals:
+        c, low = r["column"], before[r["column"]]
+        middle = {(sizes[c] - 1) // 2, sizes[c] // 2}
+        wanted += [(c, r["_run"], k - low) for k in middle if low <= k < low + r["n"]]
+        before[c] += r["n"]
+    out: dict[str, float | None] = dict.fromkeys(cols)
+    if wanted:
+        targets = df.sparkSession.createDataFrame(wanted, "column string, _run int, _k long")
+        w = Window.partitionBy("column", "_run", "_k").orderBy("value")
+        reached = counts.join(targets, ["column", "_run"]).withColumn("_to", F.sum("n").over(w))
+        middle = reached.filter((F.col("_k") < F.col("_to")) & (F.col("_k") >= F.col("_to") - F.col("n")))
+        out |= {r["column"]: r["median"] for r in middle.groupBy("column").agg(F.avg("value").alias("median")).collect()}
     return out
 
 

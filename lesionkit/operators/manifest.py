@@ -28,14 +28,12 @@ def latest_rows(manifest: DataFrame, key: str = "photo_id", version: str = "expo
     """One row per key: the row with the greatest version.
 
     A single keyed aggregate with map-side partial aggregation; repeated and
-    stale rows collapse before the shuffle.
+    stale rows collapse before the shuffle. Each column is picked on its own, so
+    that the scan reads only those used later; rows equal in key and version
+    are copies, so their values can't mix.
     """
     others = [c for c in manifest.columns if c != key]
-    return (
-        manifest.groupBy(key)
-        .agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
-    )
+    return manifest.groupBy(key).agg(*[F.max_by(c, version).alias(c) for c in others])
 
 
 def with_label(manifest: DataFrame, label_col: str = "melanoma", out: str = "label") -> DataFrame:

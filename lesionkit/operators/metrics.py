@@ -136,10 +136,22 @@ def focal_loss(
     return df.groupBy(*by).agg(F.count(F.lit(1)).cast("long").alias("rows"), F.avg(loss).alias("loss"))
 
 
+def equal_bin(score: Column, bins: int) -> Column:
+    """The bin b with b/bins <= score < (b+1)/bins; a score of 1 falls into the last.
+
+    Rounding in the product can miss the bin by one next to an edge, so the
+    score is compared with the edges themselves.
+    """
+    near = F.floor(score * F.lit(bins))
+    low, high = near / F.lit(float(bins)), (near + 1) / F.lit(float(bins))
+    exact = F.when(score < low, near - 1).when(score >= high, near + 1).otherwise(near)
+    return F.least(exact, F.lit(bins - 1)).cast("int")
+
+
 def score_histogram(df: DataFrame, bins: int = 40, by=("run_id",), label: str = "true_label", score: str = "score") -> DataFrame:
     """Per-class density on equal bins over [0, 1]; every bin of both classes appears."""
     by = list(by)
-    b = F.least(F.floor(F.col(score) * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    b = equal_bin(F.col(score), bins)
     counts = df.groupBy(*by, F.col(label).alias("label"), b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     totals = df.groupBy(*by).agg(
         F.count_if(F.col(label) == 0).alias("_n0"), F.count_if(F.col(label) == 1).alias("_n1")
@@ -192,20 +204,27 @@ def roc_auc(df: DataFrame, by=("run_id",), label: str = "true_label", score: str
 
     Null when a class is absent.
     """
+    return auc_from_counts(score_counts(df, by, label, score), by)
+
+
+def auc_from_counts(c: DataFrame, by=("run_id",)) -> DataFrame:
+    """AUC from positives and negatives per score, with the positives at or above it in ``cum_pos``.
+
+    Pairs are counted in double precision: their number outgrows 64-bit integers.
+    """
     by = list(by)
-    c = score_counts(df, by, label, score)
     above = F.col("cum_pos") - F.col("pos")
     agg = c.groupBy(*by).agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
-        F.sum(F.col("neg") * (above + F.col("pos") * F.lit(0.5))).alias("_wins"),
+        F.sum(F.col("neg") * (above.cast("double") + F.col("pos") * F.lit(0.5))).alias("_wins"),
     )
-    pn = F.col("positives") * F.col("negatives")
+    pn = F.col("positives").cast("double") * F.col("negatives")
     return agg.select(
         *by,
         F.col("positives").cast("long"),
         F.col("negatives").cast("long"),
-        F.when(pn == 0, F.lit(None).cast("double")).otherwise(F.col("_wins") / pn.cast("double")).alias("auc"),
+        F.when(pn == 0, F.lit(None).cast("double")).otherwise(F.col("_wins") / pn).alias("auc"),
     )
 
 
@@ -218,7 +237,7 @@ def approx_roc_auc(df: DataFrame, by=("run_id",), label: str = "true_label", sco
     """
     by = list(by)
     b = _score_bucket(F.col(score), buckets)
-    return roc_auc(df.select(*by, F.col(label), b.cast("double").alias(score)), by, label, score)
+    return roc_auc(df.select(*by, F.col(label), (b / F.lit(float(buckets))).alias(score)), by, label, score)
 
 
 def roc_curve(df: DataFrame, by=("run_id",), label: str = "true_label", score: str = "score") -> DataFrame:

@@ -257,29 +257,6 @@ def to_head(beta: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> LinearHead
     return LinearHead(coef.tolist(), float(beta[0] - np.sum(coef * mean)))
 
 
-def fit_newton(
-    train: DataFrame,
-    features: str = "x",
-    label: str = "label",
-    weight: str = "weight",
-    smoothing: float = 0.0,
-    max_steps: int = 25,
-    tol: float = 1e-10,
-    ridge: float = 1e-6,
-) -> LinearHead:
-    """Weighted logistic regression by Newton steps over checkpointed rows."""
-    rows = soft_rows(train, label, weight, smoothing).select(features, "_y", weight).checkpoint()
-    mean, scale = feature_scaling(rows, features, weight)
-    beta = np.zeros(len(mean) + 1)
-    for _ in range(max_steps):
-        new, _loss = newton_step(rows, beta, mean, scale, features, "_y", weight, ridge)
-        done = np.max(np.abs(new - beta)) < tol
-        beta = new
-        if done:
-            break
-    return to_head(beta, mean, scale)
-
-
 def score_head(head: LinearHead, df: DataFrame, features: str = "features", out: str = "score") -> DataFrame:
     """Probability of every row; rows without usable features score 0.5."""
     usable = F.coalesce(F.col(features).isNotNull() & ~F.exists(features, lambda x: F.isnan(x)), F.lit(False))

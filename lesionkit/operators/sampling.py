@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,61 +150,54 @@ def weighted_resample(
     key: str = "photo_id",
     weight: str = "weight",
     carry: tuple[str, ...] = ("label",),
-    max_strata: int = 10_000,
+    first_epoch: int = 1,
 ) -> DataFrame:
     """Exactly floor(fraction N) draws with replacement per epoch, by weight.
 
-    Rows sharing a weight form a stratum. A draw first picks a stratum with
-    probability (weight x rows)/total, then a uniform position inside it. Each
-    row's position in its stratum is its rank by a keyed draw, computed with
-    bucketed ranks, so the draw-to-row match is an equi-join on (stratum,
-    position): no range join, no per-row loop, and any partitioning gives the
-    same result. With class-based weights there is one stratum per class.
+    Rows stand on a line, each as long as its weight, in the order of a keyed
+    draw; a draw is a point on the line and takes the row below it. The line is
+    cut into stretches of about equally many rows, so that points and rows meet
+    stretch by stretch. Weights may differ from row to row. They are rounded to
+    whole steps, whose sums are exact in any order. Rows without a
+    positive weight are never drawn.
     """
-    spark = weighted.sparkSession
-    strata = (
-        weighted.groupBy(weight).agg(F.count(F.lit(1)).alias("n")).orderBy(weight).limit(max_strata + 1).collect()
+    stats = weighted.agg(F.count(F.lit(1)).alias("n"), F.max(weight).alias("top")).first()
+    per_epoch = int(math.floor(fraction * stats["n"] + 1e-9))
+    steps = F.floor(F.col(weight) / F.lit(stats["top"] or 1.0) * F.lit(2.0**52 / max(stats["n"], 1))).cast("long")
+    buckets = bucket_count(stats["n"])
+    rows = weighted.select(key, *carry, steps.alias("_steps"), uniform(seed, "resample:order", key).alias("_u"))
+    rows = rows.filter(F.col("_steps") > 0).withColumn("_b", uniform_bucket(F.col("_u"), buckets))
+
+    starts, total = [], 0
+    for r in rows.groupBy("_b").agg(F.sum("_steps").alias("steps")).orderBy("_b").collect():
+        starts.append((r["_b"], total))
+        total += r["steps"]
+    if not starts:
+        return weighted.select(F.lit(0).alias("epoch"), F.lit(0).cast("long").alias("draw"), key, *carry).limit(0)
+    offsets = weighted.sparkSession.createDataFrame(starts, "_b int, _start long")
+    before = Window.partitionBy("_b").orderBy("_u", key).rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.join(offsets, "_b").select(
+        "_b",
+        (F.col("_start") + F.coalesce(F.sum("_steps").over(before), F.lit(0))).alias("_at"),
+        F.struct(key, *carry).alias("_row"),
+        F.lit(None).cast("int").alias("epoch"),
+        F.lit(None).cast("long").alias("draw"),
     )
-    if len(strata) > max_strata:
-        raise ValueError(f"more than {max_strata} distinct weights; use class-level weights")
-    n_total = sum(r["n"] for r in strata)
-    draws_per_epoch = int(math.floor(fraction * n_total + 1e-9))
-    masses = [r[weight] * r["n"] for r in strata]
-    total_mass = sum(masses)
-    cum, acc = [], 0.0
-    for m in masses[:-1]:
-        acc += m / total_mass
-        cum.append(acc)
-    stratum_rows = spark.createDataFrame(
-        [(i, float(r[weight]), int(r["n"])) for i, r in enumerate(strata)], f"_s int, {weight} double, _n long"
-    )
-
-    buckets = bucket_count(n_total)
-    rows = (
-        weighted.join(F.broadcast(stratum_rows), weight)
-        .withColumn("_u", uniform(seed, "resample:order", key))
-        .withColumn("_b", uniform_bucket(F.col("_u"), buckets))
-    )
-    positioned = rank_in_buckets(rows, "_b", ["_u", key], by=["_s"], out="_pos")
 
-    draws = spark.range(0, epochs * draws_per_epoch).select(
-        (F.col("id") / F.lit(max(draws_per_epoch, 1))).cast("int").alias("_e"),
-        (F.col("id") % F.lit(max(draws_per_epoch, 1))).alias("draw"),
-    )
-    draws = draws.withColumn("epoch", F.col("_e") + 1).drop("_e")
-    pick = uniform(seed, "resample:stratum", "epoch", "draw")
-    stratum = F.lit(0)
-    for i, c in enumerate(cum):
-        stratum = stratum + F.when(pick >= F.lit(c), 1).otherwise(0)
-    draws = draws.withColumn("_s", stratum.cast("int")).join(F.broadcast(stratum_rows.select("_s", "_n")), "_s")
-    draws = draws.withColumn(
-        "_pos",
-        F.least(F.floor(uniform(seed, "resample:position", "epoch", "draw") * F.col("_n")), F.col("_n") - 1).cast(
-            "long"
-        ),
-    )
-    picked = draws.join(positioned.select("_s", "_pos", key, *carry), ["_s", "_pos"])
-    return picked.select(F.col("epoch").cast("int"), F.col("draw").cast("long"), key, *carry)
+    ids = weighted.sparkSession.range(0, epochs * per_epoch)
+    size = F.lit(max(per_epoch, 1))
+    draws = ids.select((F.floor(F.col("id") / size) + first_epoch).cast("int").alias("epoch"), (F.col("id") % size).alias("draw"))
+    draws = draws.withColumn("_at", F.floor(uniform(seed, "resample:point", "epoch", "draw") * F.lit(float(total))).cast("long"))
+    splits = [float("-inf"), *(float(start) for _, start in starts[1:]), float("inf")]
+    draws = draws.withColumn("_point", F.col("_at").cast("double"))
+    draws = Bucketizer(splits=splits, inputCol="_point", outputCol="_place").transform(draws)
+    numbers = F.array(*[F.lit(b) for b, _ in starts])
+    draws = draws.withColumn("_b", F.get(numbers, F.col("_place").cast("int"))).drop("_point", "_place")
+
+    below = Window.partitionBy("_b").orderBy("_at", F.col("draw").isNotNull())
+    met = placed.unionByName(draws, allowMissingColumns=True)
+    met = met.withColumn("_row", F.last("_row", ignorenulls=True).over(below.rowsBetween(Window.unboundedPreceding, 0)))
+    return met.filter(F.col("draw").isNotNull()).select("epoch", "draw", "_row.*")
 
 
 def epoch_batches(

@@ -225,7 +225,7 @@ def transfer_threshold(
 
     In frozen mode only validation labels influence the threshold. Fallback
     keeps the validation threshold when test precision at it meets the floor
-    (compared in integers), else uses the test-tuned one.
+    (compared in integers; 0 without a true positive), else uses the test-tuned one.
     """
     by = list(by)
     from_val = recall_at_precision(val, floor, by=by).select(*by, F.col("threshold").alias("_tv"))
@@ -233,7 +233,7 @@ def transfer_threshold(
     test_full = threshold_sweep(test, "fine", by, keep_empty=True)
     at_val = test_full.join(from_val, by).filter(F.col("threshold") == F.col("_tv"))
     f_units = int(round(floor * 10000))
-    keeps = F.lit(10000) * F.col("tp") >= F.lit(f_units) * (F.col("tp") + F.col("fp"))
+    keeps = (F.col("tp") > 0) & (F.lit(10000) * F.col("tp") >= F.lit(f_units) * (F.col("tp") + F.col("fp")))
     plan = at_val.select(*by, "_tv", keeps.alias("_keeps")).join(from_test, by)
     rows = []
     for mode in modes:

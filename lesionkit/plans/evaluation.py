@@ -366,7 +366,7 @@ def calibration_report(spark: SparkSession, data_dir: str, bins: int = 10) -> Da
     of |mean score - positive rate| over its bins.
     """
     avg = _averaged(spark, data_dir)
-    b = F.least(F.floor(F.col("score") * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    b = metrics.equal_bin(F.col("score"), bins)
     per_bin = avg.groupBy("run_id", b.alias("bin")).agg(
         F.count(F.lit(1)).cast("long").alias("photos"),
         F.avg("score").alias("mean_score"),

@@ -15,6 +15,7 @@ from lesionkit.functions.text import strip
 from lesionkit.operators import features as feats
 from lesionkit.operators import manifest as mf
 from lesionkit.operators import resolve, sampling
+from lesionkit.operators.splits import audit_splits
 from lesionkit.session import checkpoint_root, work_dir
 from lesionkit.sources.curated import upsert_latest
 from lesionkit.sources.schemas import CATEGORY_COLUMNS, CATEGORY_COLUMNS_WITH_CONTROL
@@ -293,3 +294,7 @@ def fitted_feature_state(spark: SparkSession, data_dir: str, out_dir: str | None
         "column", "kind", "value", "number"
     )
 
+
+def record_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stored split holds, and which records leak between splits, before training on it."""
+    return audit_splits(read_table(spark, data_dir, "split_files"))

@@ -113,7 +113,6 @@ def train_fusion_classifier(
     data_dir: str,
     out_dir: str | None = None,
     patience: int = 12,
-    max_epochs: int = 30,
     strength: float = 0.7,
     floor: float = 0.40,
     seed: int = 42,
@@ -143,17 +142,20 @@ def train_fusion_classifier(
     test = rows.filter(F.col("split") == "test")
 
     class_w = models.class_weight_column(train)
-    draws = sampling.weighted_resample(
-        sampling.sample_weights(train, strength=strength), 1.0, max_epochs, seed
-    )
-    per_epoch = draws.groupBy("epoch", "photo_id").agg(F.count(F.lit(1)).alias("_draws"))
-    epoch_rows = (
-        per_epoch.join(train, "photo_id")
-        .join(F.broadcast(class_w), "label")
-        .withColumn("weight", F.col("class_weight") * F.col("_draws"))
-        .select("epoch", F.col("label").cast("double").alias("_y"), "x", "weight")
-        .checkpoint()
-    )
+    weighted = sampling.sample_weights(train, strength=strength).checkpoint()
+
+    def draw_epochs(first: int) -> DataFrame:
+        """Weighted training rows of the next block of epochs, with the number of times each is drawn."""
+        draws = sampling.weighted_resample(weighted, 1.0, EPOCH_BLOCK, seed, first_epoch=first)
+        per_epoch = draws.groupBy("epoch", "photo_id").agg(F.count(F.lit(1)).alias("_draws"))
+        return (
+            per_epoch.join(train, "photo_id")
+            .join(F.broadcast(class_w), "label")
+            .withColumn("weight", F.col("class_weight") * F.col("_draws"))
+            .select("epoch", F.col("label").cast("double").alias("_y"), "x", "weight")
+            .checkpoint()
+        )
+
     mean, scale = models.feature_scaling(
         train.join(F.broadcast(class_w), "label").withColumnRenamed("class_weight", "weight"), "x", "weight"
     )
@@ -162,8 +164,9 @@ def train_fusion_classifier(
     beta = np.zeros(len(mean) + 1)
     best_value, best_epoch, since = METRIC_START["val_auc"], None, 0
     epoch = 0
-    while epoch < max_epochs and since < patience:
-        block = list(range(epoch + 1, min(epoch + EPOCH_BLOCK, max_epochs) + 1))
+    while since < patience:
+        block = list(range(epoch + 1, epoch + EPOCH_BLOCK + 1))
+        epoch_rows = draw_epochs(epoch + 1)
         losses = {}
         for e in block:
             beta, losses[e] = models.newton_step(epoch_rows.filter(F.col("epoch") == e), beta, mean, scale)

@@ -111,6 +111,19 @@ RUN_CONFIGS = _struct(
     ("started_at", _TS),
 )
 
+SPLIT_FILES = _struct(
+    ("split_set", _S),
+    ("split", _S),
+    ("photo_id", _L),
+    ("record_id", _L),
+    ("label_encoded", _I),
+    ("label", _I),
+    ("melanoma", _S),
+    ("image_path", _S),
+    ("abs_path", _S),
+    ("path", _S),
+)
+
 TABLES: dict[str, T.StructType] = {
     "photo_manifest": PHOTO_MANIFEST,
     "file_listing": FILE_LISTING,
@@ -120,6 +133,7 @@ TABLES: dict[str, T.StructType] = {
     "train_batches": TRAIN_BATCHES,
     "run_history": RUN_HISTORY,
     "run_configs": RUN_CONFIGS,
+    "split_files": SPLIT_FILES,
 }
 
 # Column groups of the manifest, in the order the feature layouts use them.

@@ -25,14 +25,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one input table of ``folder`` as a file stream with its declared schema."""
-    reader = spark.readStream.schema(TABLES[name]).format("parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(table_path(folder, name))
-
-
 def normalise_header(name: str) -> str:
     """A sheet header as a column name: stripped, lower-cased, spaces as '_'."""
     return "_".join(name.strip().lower().split(" "))

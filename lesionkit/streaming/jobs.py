@@ -130,7 +130,7 @@ def start_score_monitor(spark: SparkSession, source: str, out_dir: str, max_file
     rows = (
         _stream(spark, source, "view_scores", max_files)
         .dropDuplicates(["run_id", "photo_id", "view"])
-        .withColumn("day", F.to_date(F.col("scored_at")))
+        .withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / 86400).cast("int")))
     )
     return (
         rows.writeStream.foreachBatch(_per_batch_writer(os.path.join(out_dir, "rows")))
