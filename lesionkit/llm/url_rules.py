@@ -25,8 +25,9 @@ DEFAULT_RULES = (
 
 def rule_table(spark: SparkSession, rules: tuple[tuple[str, str, str], ...] = DEFAULT_RULES) -> DataFrame:
     """Rules as an inline table (host, path, verdict), whose size Spark's planner knows."""
-    rows = ", ".join(["(?, ?, ?)"] * len(rules))
-    return spark.sql(f"SELECT * FROM VALUES {rows} AS rules(host, path, verdict)", args=[v for r in rules for v in r])
+    rows = ", ".join(f"(:host{i}, :path{i}, :verdict{i})" for i in range(len(rules)))
+    values = {f"{name}{i}": value for i, rule in enumerate(rules) for name, value in zip(("host", "path", "verdict"), rule)}
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS rules(host, path, verdict)", args=values)
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
