@@ -21,15 +21,15 @@ from lesionkit.session import checkpoint_root
 
 # Target number of rows ranked by one task.
 ROWS_PER_BUCKET = 200_000
-# Upper bound on buckets, which bounds the totals table.
-MAX_BUCKETS = 65_536
+# Buckets of a keyed draw in which single ranks are looked up.
+LOOKUP_BUCKETS = 65_536
 # Lower bound on buckets, so even small inputs are ranked in parallel tasks.
 MIN_BUCKETS = 16
 
 
 def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, min_buckets: int = MIN_BUCKETS) -> int:
     """Buckets needed so one bucket holds about ``rows_per_bucket`` rows."""
-    return int(min(MAX_BUCKETS, max(min_buckets, math.ceil(rows / rows_per_bucket))))
+    return max(min_buckets, math.ceil(rows / rows_per_bucket))
 
 
 def uniform_bucket(u: Column, buckets: int) -> Column:
@@ -73,7 +73,7 @@ def rank_in_buckets(
 
 
 def kth_smallest_uniform(
-    df: DataFrame, u_col: str, key_col: str, ranks: list[int], buckets: int = MAX_BUCKETS
+    df: DataFrame, u_col: str, key_col: str, ranks: list[int], buckets: int = LOOKUP_BUCKETS
 ) -> list[tuple[float, object]]:
     """The (u, key) pairs at 0-based ``ranks`` in ascending (u, key) order.
 
