@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lesionkit.functions.keyed_random import uniform
-from lesionkit.operators import images, manifest, metrics, pixels, scores
+from lesionkit.operators import augment, images, manifest, metrics, pixels, scores
 from lesionkit.plans import evaluation, preparation, training
 from lesionkit.sources.curated import read_current, upsert_latest
 from lesionkit.sources.tables import read_table, table_path
@@ -190,15 +190,14 @@ def test_augment_clean_view_equals_resize(spark):
     rng = np.random.default_rng(5)
     rows = [(f"p{i}", 6, 5, 3, rng.integers(0, 256, size=90, dtype=np.uint8).tobytes()) for i in range(20)]
     df = spark.createDataFrame(rows, "path string, height int, width int, channels int, data binary")
-    views = images.augment_views(df, 8, "tta8", 8)
+    views = augment.augment_views(df, 8, "tta8", 8)
     base = {r["path"]: r["tensor"] for r in images.resize_normalize(df, 8).collect()}
     clean = views.filter("view = 0").collect()
     assert all(np.allclose(r["tensor"], base[r["path"]]) for r in clean)
     draws = views.filter("view > 0")
     assert draws.filter((F.abs("angle") > 10) | (F.col("brightness") < 0.9) | (F.col("brightness") > 1.1)).count() == 0
-    again = images.augment_draws(df.repartition(3), 8).select("path", "view", "hflip", "angle")
-    first = images.augment_draws(df, 8).select("path", "view", "hflip", "angle")
-    assert again.exceptAll(first).count() == 0
+    again = {(r["path"], r["view"]): r["angle"] for r in augment.augment_views(df.repartition(3), 8, "tta8", 8).collect()}
+    assert again == {(r["path"], r["view"]): r["angle"] for r in views.collect()}
 
 
 def test_flat_photo_keeps_whole_image(spark):
@@ -300,9 +299,10 @@ def test_mixing_draw_statistics(spark, sf01):
     assert blend.filter((F.col("mix") < 0.5) | (F.col("mix") > 1)).count() == 0
 
 
-def test_augment_flip_shares(spark, sf01):
-    readable = images.decode(read_table(spark, sf01, "photo_pixels")).filter("status = 'ok'")
-    draws = images.augment_draws(readable.select("path"), 8).filter("view > 0")
+def test_augment_flip_shares(spark):
+    photos = spark.range(3000).select(F.format_string("p%d", "id").alias("path"))
+    views = photos.select("path", F.inline(augment.view_draws(8, "tta8", 224, 42))).select("path", "view", "draws.*")
+    draws = views.filter("view > 0")
     n = draws.count()
     row = draws.agg(F.avg(F.col("hflip").cast("double")).alias("h"), F.avg(F.col("vflip").cast("double")).alias("v")).first()
     for share, p in ((row["h"], 0.5), (row["v"], 0.3)):
@@ -314,6 +314,46 @@ def test_augment_flip_shares(spark, sf01):
     assert bad.count() == 0
 
 
+def test_policies_draw_within_their_ranges(spark):
+    photos = spark.range(4000).select(F.format_string("p%d", "id").alias("path"))
+    heavy = photos.select(augment.policy_draws("heavy", 224, 42, "path").alias("d")).select("d.*").toPandas()
+    assert heavy["crop"].map(lambda c: 0 <= min(c) and max(c) <= 33).all()
+    assert {v for c in heavy["crop"] for v in c} == set(range(34))
+    boxes = np.array(heavy["erased"].dropna().tolist())
+    assert abs(len(boxes) / 4000 - 0.25) <= 0.01 + 4 * math.sqrt(0.25 * 0.75 / 4000)
+    share = boxes[:, 2] * boxes[:, 3] / 224**2
+    assert share.min() > 0.019 and share.max() < 0.151
+    assert (boxes[:, 0] + boxes[:, 2]).max() <= 224 and (boxes[:, 1] + boxes[:, 3]).max() <= 224 and boxes.min() >= 0
+    assert heavy["shear"].abs().max() <= 10 and heavy["hue"].abs().max() <= 0.05
+    mild = photos.select(augment.policy_draws("mild", 224, 42, "path").alias("d")).select("d.*").toPandas()
+    changed = mild["gamma"][mild["gamma"] != 1.0]
+    assert abs(len(changed) / 4000 - 0.15) <= 0.01 + 4 * math.sqrt(0.15 * 0.85 / 4000)
+    assert changed.between(0.98, 1.02).all() and mild["erased"].isna().all() and (mild["saturation"] == 1.0).all()
+
+
+def test_mirrored_view_reverses_each_row_and_erased_box_is_zero(spark):
+    rng = np.random.default_rng(6)
+    rows = [(f"p{i}", 9, 7, 3, rng.integers(0, 256, size=189, dtype=np.uint8).tobytes()) for i in range(12)]
+    df = spark.createDataFrame(rows, "path string, height int, width int, channels int, data binary")
+    got = {(r["policy"], r["path"]): r for r in augment.augment_by_policy(df, size=16).collect()}
+    assert len(got) == 12 * 6
+    for r in images.resize_normalize(df, 16).collect():
+        plain = np.array(r["tensor"]).reshape(3, 16, 16)
+        assert np.array_equal(np.array(got["tta2", r["path"]]["tensor"]).reshape(3, 16, 16), plain[:, :, ::-1])
+        heavy = got["heavy", r["path"]]
+        if heavy["erased"]:
+            x, y, w, h = heavy["erased"]
+            assert not np.array(heavy["tensor"]).reshape(3, 16, 16)[:, y : y + h, x : x + w].any()
+
+
+def test_masks_and_edges_keep_photos_in_their_task(spark, sf001):
+    photos = read_table(spark, sf001, "photo_pixels")
+    for df in (images.foreground_masks(photos), images.edge_channels(photos), images.decode(photos)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+    assert "Python" not in plan and "InArrow" not in plan
+
+
 def test_spark_planned_threshold_equals_direct_otsu(spark, sf01):
     px_rows = read_table(spark, sf01, "photo_pixels")
     got = {r["path"]: r for r in images.foreground_masks(px_rows).collect()}
