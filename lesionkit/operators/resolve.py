@@ -72,41 +72,45 @@ def resolve_candidate_paths(
 def repair_paths_by_name(photos: DataFrame, listing: DataFrame, key: str = "photo_id", root: str = STORE_ROOT) -> DataFrame:
     """Repair stale paths in tiers: exact folder path, root name, name, stem.
 
-    Tiers 1 and 2 are exact joins on the path; tiers 3 and 4 join on the
-    lower-cased name or stem of a catalog reduced to its smallest path per key,
-    so each join has at most one match per photo. Returns (key, image_path, tier).
+    Returns (key, image_path, tier), with nulls where nothing matches.
     """
-    catalog = file_catalog(listing).select("path", "name_lc", "stem_lc")
     f = strip("folder")
     n = strip("file_name")
     has_n = n.isNotNull() & (n != "")
-    base = photos.select(
+    wanted = photos.select(
         key,
-        F.when(has_n & f.isNotNull() & (f != ""), F.concat(F.lit(root + "/"), f, F.lit("/"), n)).alias("_p1"),
-        F.when(has_n, F.concat(F.lit(root + "/"), n)).alias("_p2"),
+        F.when(has_n & f.isNotNull() & (f != ""), F.concat(F.lit(root + "/"), f, F.lit("/"), n)).alias("_exact"),
+        F.when(has_n, F.concat(F.lit(root + "/"), n)).alias("_in_root"),
         F.when(has_n, F.lower(n)).alias("_name"),
         F.when(has_n, stem(F.lower(n))).alias("_stem"),
     )
-    paths = catalog.select(F.col("path"))
-    by_name = catalog.groupBy("name_lc").agg(F.min("path").alias("_by_name"))
-    by_stem = catalog.groupBy("stem_lc").agg(F.min("path").alias("_by_stem"))
-    joined = (
-        base.join(paths.withColumnRenamed("path", "_t1"), base["_p1"] == F.col("_t1"), "left")
-        .join(paths.withColumnRenamed("path", "_t2"), F.col("_p2") == F.col("_t2"), "left")
-        .join(by_name, F.col("_name") == F.col("name_lc"), "left")
-        .join(by_stem, F.col("_stem") == F.col("stem_lc"), "left")
-    )
-    tier = (
-        F.when(F.col("_t1").isNotNull(), 1)
-        .when(F.col("_t2").isNotNull(), 2)
-        .when(F.col("_by_name").isNotNull(), 3)
-        .when(F.col("_by_stem").isNotNull(), 4)
-    )
-    return joined.select(
-        key,
-        F.coalesce("_t1", "_t2", "_by_name", "_by_stem").alias("image_path"),
-        tier.cast("int").alias("tier"),
-    )
+    return match_files(wanted, listing, key)
+
+
+def match_files(wanted: DataFrame, listing: DataFrame, key: str) -> DataFrame:
+    """The image file each row asks for, by the first of four columns that leads to one.
+
+    ``_exact`` and ``_in_root`` hold paths, ``_name`` and ``_stem`` a lower-cased name and
+    stem; of several files with one name or stem, the smallest path is taken. The
+    other columns are kept, with ``image_path`` and ``tier`` (1 to 4) added, null without
+    a match. Each lookup has at most one match per row. Rows without a value look
+    for one of their own that no file has, which spreads them over all tasks.
+    """
+    catalog = file_catalog(listing).select("path", "name_lc", "stem_lc")
+    lookups = {
+        "_exact": catalog.groupBy(F.col("path").alias("_exact")).agg(F.min("path").alias("_t1")),
+        "_in_root": catalog.groupBy(F.col("path").alias("_in_root")).agg(F.min("path").alias("_t2")),
+        "_name": catalog.groupBy(F.col("name_lc").alias("_name")).agg(F.min("path").alias("_t3")),
+        "_stem": catalog.groupBy(F.col("stem_lc").alias("_stem")).agg(F.min("path").alias("_t4")),
+    }
+    nowhere = F.concat(F.lit("\n/"), F.col(key).cast("string"))
+    rows = wanted.withColumns({c: F.coalesce(F.col(c), nowhere) for c in lookups})
+    for column, files in lookups.items():
+        rows = rows.join(files, column, "left")
+    found = [F.col(f"_t{i}") for i in range(1, 5)]
+    tier = F.coalesce(*[F.when(c.isNotNull(), i) for i, c in enumerate(found, 1)])
+    kept = [c for c in wanted.columns if c not in lookups]
+    return rows.select(*kept, F.coalesce(*found).alias("image_path"), tier.cast("int").alias("tier"))
 
 
 def unresolved_report(

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lesionkit.functions.text import label_code, strip
-from lesionkit.operators import metrics, scores, thresholds
+from lesionkit.operators import intervals, metrics, resolve, scores, thresholds
 from lesionkit.operators.history import early_stopping as stop_epochs
 from lesionkit.operators.manifest import latest_rows
-from lesionkit.session import work_dir
+from lesionkit.session import ship_package, work_dir
 from lesionkit.sources.sinks import write_run
 from lesionkit.sources.tables import read_table
 
@@ -390,3 +390,33 @@ def view_disagreement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_photo.filter(F.col("views") > 1).withColumn(
         "flips", (F.col("min_score") < F.lit(0.5)) & (F.col("max_score") >= F.lit(0.5))
     )
+
+
+def missed_melanoma_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Melanomas that more than half of the runs called benign, with file and lesion record, for clinicians."""
+    called = predict_with_run_threshold(spark, data_dir).filter("true_label = 1")
+    missed = called.groupBy("photo_id").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(F.col("pred") == 0).alias("missed"), F.avg("score").alias("mean_score")
+    ).filter(F.col("missed") * 2 > F.col("runs"))
+    latest = latest_rows(read_table(spark, data_dir, "photo_manifest")).join(missed.select("photo_id"), "photo_id", "left_semi")
+    located = resolve.resolve_candidate_paths(
+        latest, read_table(spark, data_dir, "file_listing"), keep=("record_id", "impression_1")
+    )
+    return missed.join(located, "photo_id", "left").select(
+        "photo_id", "record_id", "impression_1", "image_path", "runs", "missed", "mean_score"
+    )
+
+
+def run_difference_intervals(
+    spark: SparkSession, data_dir: str, baseline: str = BASELINE_RUN, resamples: int = 1000
+) -> DataFrame:
+    """AUC of each run and its lead over a baseline run, with intervals that draw whole lesion records."""
+    ship_package(spark)
+    records = latest_rows(read_table(spark, data_dir, "photo_manifest")).select("photo_id", "record_id")
+    group = F.when(F.col("record_id").isNotNull(), F.xxhash64(F.lit("record"), "record_id")).otherwise(
+        F.xxhash64(F.lit("photo"), "photo_id")
+    )
+    rows = _averaged(spark, data_dir).join(records, "photo_id", "left").select(
+        "run_id", group.alias("group"), F.col("true_label").alias("label"), "score"
+    )
+    return intervals.auc_intervals(rows, baseline, resamples)

@@ -8,14 +8,14 @@ fresh folder of the shared checkpoint location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lesionkit.functions.text import strip
 from lesionkit.operators import features as feats
 from lesionkit.operators import manifest as mf
 from lesionkit.operators import resolve, sampling
-from lesionkit.operators.splits import audit_splits
+from lesionkit.operators import splits as stored
 from lesionkit.session import checkpoint_root, work_dir
 from lesionkit.sources.curated import upsert_latest
 from lesionkit.sources.schemas import CATEGORY_COLUMNS, CATEGORY_COLUMNS_WITH_CONTROL
@@ -297,4 +297,53 @@ def fitted_feature_state(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def record_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stored split holds, and which records leak between splits, before training on it."""
-    return audit_splits(read_table(spark, data_dir, "split_files"))
+    return stored.audit_splits(read_table(spark, data_dir, "split_files"))
+
+
+def import_stored_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Photos of the stored splits of earlier runs whose file still exists, in one layout.
+
+    Also writes a report per set and split, which names the sets that were rejected.
+    """
+    out_dir = out_dir or work_dir(spark, "stored_splits")
+    rows, listing = read_table(spark, data_dir, "split_files"), _listing(spark, data_dir)
+    write_table(stored.locate_rows(rows, listing), f"{out_dir}/located")
+    located = spark.read.parquet(f"{out_dir}/located")
+    write_table(stored.import_report(rows, located, listing), f"{out_dir}/report")
+    return located.filter("image_path IS NOT NULL").select(
+        "split_set", "split", "photo_id", "record_id", "label", "image_path", "tier"
+    )
+
+
+def extend_stored_split(
+    spark: SparkSession, data_dir: str, split_set: str = "s1", out_dir: str | None = None, seed: int = 42
+) -> DataFrame:
+    """A stored split with the photos that came since; known records keep their split."""
+    out_dir = out_dir or work_dir(spark, "extended_split")
+    rows = read_table(spark, data_dir, "split_files").filter(F.col("split_set") == split_set)
+    photos = _labelled(spark, data_dir).select("photo_id", "record_id")
+    write_splits(stored.extend_split(rows, photos, seed), out_dir)
+    return spark.read.parquet(out_dir).select("photo_id", "record_id", "stored_split", "split")
+
+
+def split_feature_frame(rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """``rows`` of a split with the metadata of their photos, missing numbers filled with their split's median."""
+    frame = rows.join(feature_frame(latest).drop("record_id"), "photo_id", "left")
+    splits = [r["split"] for r in rows.select("split").distinct().collect()]
+    parts = {(s, c): F.when(F.col("split") == s, F.col(c)).alias(f"{c} of {s}") for s in splits for c in NUMERIC}
+    medians = feats.exact_medians(frame.select(*parts.values()), [f"{c} of {s}" for s, c in parts])
+
+    def filled(column: str) -> Column:
+        own = [F.when(F.col("split") == s, F.lit(medians[f"{column} of {s}"])) for s in splits]
+        return F.coalesce(F.col(column), *own, F.lit(0.0))
+
+    return frame.withColumns({c: filled(c) for c in NUMERIC})
+
+
+def build_split_features(spark: SparkSession, data_dir: str, split_set: str = "s1") -> DataFrame:
+    """Metadata features of a stored split; codes and scaling come from its train part alone."""
+    checkpoint_root(spark)
+    rows = read_table(spark, data_dir, "split_files").filter(F.col("split_set") == split_set)
+    frame = split_feature_frame(rows.select("split", "photo_id").distinct(), _latest(spark, data_dir)).checkpoint()
+    state = feats.fit_features(frame.filter("split = 'train'"), NUMERIC, CATEGORY_COLUMNS)
+    return feats.ordinal_vector(frame, state, NUMERIC, CATEGORY_COLUMNS).select("split", "photo_id", "features")

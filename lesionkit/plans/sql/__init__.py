@@ -19,6 +19,8 @@ _SHARED = {
     "PAIR_AUC": "pair_auc",
     "EARLY_STOPPING": "early_stopping",
     "RESOLVED_PATHS": "resolve_candidate_paths",
+    "FILE_CATALOG": "build_file_catalog",
+    "RUN_PREDICTIONS": "predict_with_run_threshold",
 }
 _FRAGMENTS = {"recall_pick", "pair_auc"}
 
@@ -31,7 +33,7 @@ def _body(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The reference SQL of job ``name`` with shared sub-queries spliced in."""
     text = _body(name)
-    for _ in range(3):
+    for _ in range(4):
         for token, source in _SHARED.items():
             if token in text and source != name:
                 text = text.replace(token, _body(source))
