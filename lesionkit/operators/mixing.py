@@ -29,14 +29,27 @@ def mix_plan(
     key: str = "photo_id",
     label: str = "label",
 ) -> DataFrame:
-    """One mode per (epoch, batch) and a partner for every slot.
+    """The same batches in every epoch, each with a mode and a partner for every slot; see ``plan_batches``."""
+    rows = epochs_of(batches.select(key, label, "batch", "slot"), epochs)
+    return plan_batches(rows, start_epoch, p_cutmix, p_mixup, seed, key, label)
+
+
+def plan_batches(
+    rows: DataFrame,
+    start_epoch: int = 6,
+    p_cutmix: float = 0.5,
+    p_mixup: float = 0.3,
+    seed: int = 42,
+    key: str = "photo_id",
+    label: str = "label",
+) -> DataFrame:
+    """One mode per (epoch, batch) of ``rows`` and a partner for every slot.
 
     A batch is eligible from ``start_epoch`` on when it holds a label 1; an
     eligible batch draws cutmix with p_cutmix, mixup with p_mixup, else clean.
     Partners are a random permutation of the batch's slots (self-pairs
     allowed): slot i is paired with the slot ranked i-th by a keyed draw.
     """
-    rows = epochs_of(batches.select(key, label, "batch", "slot"), epochs)
     w_batch = Window.partitionBy("epoch", "batch")
     has_pos = F.max(F.when(F.col(label) == 1, 1).otherwise(0)).over(w_batch) == 1
     draw = uniform(seed, "mix:mode", "epoch", "batch")
@@ -86,6 +99,14 @@ def cutmix_box(lam: Column, cx: Column, cy: Column, size: int) -> dict[str, Colu
     return {"x1": x1, "y1": y1, "x2": x2, "y2": y2, "mix": mix}
 
 
+def drawn_box(size: int, seed: int) -> tuple[Column, dict[str, Column]]:
+    """The lambda and box that a CutMix batch draws."""
+    lam = uniform(seed, "cutmix:lambda", "epoch", "batch")
+    cx = F.least(F.floor(uniform(seed, "cutmix:cx", "epoch", "batch") * size), F.lit(size - 1)).cast("int")
+    cy = F.least(F.floor(uniform(seed, "cutmix:cy", "epoch", "batch") * size), F.lit(size - 1)).cast("int")
+    return lam, cutmix_box(lam, cx, cy, size)
+
+
 def cutmix_boxes(plan: DataFrame, size: int = 224, seed: int = 42, label: str = "label") -> DataFrame:
     """Box, recomputed mixing weight and soft label for every CutMix row.
 
@@ -93,28 +114,42 @@ def cutmix_boxes(plan: DataFrame, size: int = 224, seed: int = 42, label: str =
     pixel; the box is shared by the batch. The weight is 1 minus the pasted
     share of the image.
     """
-    cm = plan.filter(F.col("mode") == "cutmix")
-    lam = uniform(seed, "cutmix:lambda", "epoch", "batch")
-    cx = F.least(F.floor(uniform(seed, "cutmix:cx", "epoch", "batch") * size), F.lit(size - 1)).cast("int")
-    cy = F.least(F.floor(uniform(seed, "cutmix:cy", "epoch", "batch") * size), F.lit(size - 1)).cast("int")
-    box = cutmix_box(lam, cx, cy, size)
-    boxed = cm.select("*", lam.alias("lambda"), *[c.alias(n) for n, c in box.items()])
+    lam, box = drawn_box(size, seed)
+    boxed = plan.filter(F.col("mode") == "cutmix").select("*", lam.alias("lambda"), *[c.alias(n) for n, c in box.items()])
     return boxed.withColumn(
         "soft_label", F.col("mix") * F.col(label) + (F.lit(1.0) - F.col("mix")) * F.col(f"partner_{label}")
     )
 
 
-def mixup_blend(plan: DataFrame, vectors: DataFrame, alpha: float = 0.4, seed: int = 42, key: str = "photo_id", label: str = "label", vector: str = "embedding") -> DataFrame:
-    """Blend each MixUp row's vector and label with its partner's.
-
-    mix = max(lambda, 1 - lambda), lambda ~ Beta(alpha, alpha) per (epoch,
-    batch); clean rows keep mix 1. The partner's vector is joined by key.
-    """
+def mixup_weight(alpha: float, seed: int) -> Column:
+    """max(lambda, 1 - lambda) with lambda ~ Beta(alpha, alpha) per (epoch, batch)."""
     lam = beta_symmetric(seed, "mixup:lambda", alpha, "epoch", "batch")
-    mix = F.when(F.col("mode") == "mixup", F.greatest(lam, F.lit(1.0) - lam)).otherwise(F.lit(1.0))
+    return F.greatest(lam, F.lit(1.0) - lam)
+
+
+def mixup_blend(plan: DataFrame, vectors: DataFrame, alpha: float = 0.4, seed: int = 42, **names: str) -> DataFrame:
+    """Blend each MixUp row's vector and label with its partner's; clean rows keep mix 1."""
+    mix = F.when(F.col("mode") == "mixup", mixup_weight(alpha, seed)).otherwise(F.lit(1.0))
+    return blend(plan.withColumn("mix", mix), vectors, **names)
+
+
+def mix_examples(
+    plan: DataFrame, vectors: DataFrame, size: int = 224, alpha: float = 0.4, seed: int = 42, **names: str
+) -> DataFrame:
+    """Blend every row's vector and label with its partner's by the weight its CutMix or MixUp batch draws."""
+    mix = (
+        F.when(F.col("mode") == "cutmix", drawn_box(size, seed)[1]["mix"])
+        .when(F.col("mode") == "mixup", mixup_weight(alpha, seed))
+        .otherwise(F.lit(1.0))
+    )
+    return blend(plan.withColumn("mix", mix), vectors, **names)
+
+
+def blend(plan: DataFrame, vectors: DataFrame, key: str = "photo_id", label: str = "label", vector: str = "embedding") -> DataFrame:
+    """``mix`` parts of a row's own vector and label and the rest of its partner's, joined by key."""
     own = vectors.select(key, vector)
     other = vectors.select(F.col(key).alias(f"partner_{key}"), F.col(vector).alias("_pv"))
-    joined = plan.withColumn("mix", mix).join(own, key).join(other, f"partner_{key}")
+    joined = plan.join(own, key).join(other, f"partner_{key}")
     blended = F.zip_with(
         vector, "_pv", lambda a, b: (F.col("mix") * a + (F.lit(1.0) - F.col("mix")) * b).cast("float")
     )

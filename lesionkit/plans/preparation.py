@@ -174,6 +174,7 @@ def prepare_training_splits(spark: SparkSession, data_dir: str, out_dir: str | N
 
     stages = (
         _stage_counts(mf.with_label(manifest), "raw")
+        .unionByName(_stage_counts(mf.with_label(mf.distinct_versions(manifest)), "distinct"))
         .unionByName(_stage_counts(latest, "latest"))
         .unionByName(_stage_counts(labelled, "labelled"))
         .unionByName(_stage_counts(kept, "located"))
@@ -253,10 +254,10 @@ def fit_feature_state(latest: DataFrame) -> feats.FittedFeatures:
     return feats.fit_features(feature_frame(fit_rows(latest)), NUMERIC, CATEGORY_COLUMNS)
 
 
-def feature_frame(latest: DataFrame) -> DataFrame:
+def feature_frame(latest: DataFrame, *keep: str) -> DataFrame:
     """Current rows with parsed numerics and raw categories, ready for a feature layout."""
     return latest.select(
-        "photo_id", "record_id", *CATEGORY_COLUMNS_WITH_CONTROL, *[mf.parse_number(c).alias(c) for c in NUMERIC]
+        "photo_id", "record_id", *keep, *CATEGORY_COLUMNS_WITH_CONTROL, *[mf.parse_number(c).alias(c) for c in NUMERIC]
     )
 
 

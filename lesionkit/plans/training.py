@@ -11,6 +11,8 @@ evaluated in one distributed job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from lesionkit.sources.tables import read_table
 NUMERIC = ["age", "length_mm", "width_mm"]
 FEATURE_COLUMNS = CATEGORY_COLUMNS + NUMERIC
 EPOCH_BLOCK = 4
+BATCH_ROWS = 16
 
 
 def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,23 +58,32 @@ def fuse_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _examples_with_features(spark: SparkSession, data_dir: str, backbone: str = "effnet_b") -> DataFrame:
-    examples = assemble_examples(spark, data_dir, backbone)
-    vectors = preparation.build_feature_vectors(spark, data_dir)
-    return examples.join(vectors, "photo_id").withColumn(
-        "x", F.concat(models.as_doubles("embedding"), F.col("features"))
+def _split_examples(spark: SparkSession, data_dir: str, seed: int, backbone: str = "effnet_b") -> DataFrame:
+    """Photos with a usable embedding and their metadata features, split by record.
+
+    The split is null for photos without a label or record. Medians, codes and
+    scaling come from train photos alone.
+    """
+    checkpoint_root(spark)
+    latest = mf.with_label(_latest(spark, data_dir))
+    labelled = F.col("record_id").isNotNull() & F.col("label").isNotNull()
+    assign = sampling.split_assigner(latest.filter(labelled), seed=seed)
+    frame = assign(preparation.feature_frame(latest, "label"))
+    frame = frame.withColumn("split", F.when(labelled, F.col("split"))).checkpoint()
+    state = feats.fit_features(frame.filter("split = 'train'"), NUMERIC, CATEGORY_COLUMNS)
+    vectors = feats.ordinal_vector(frame, state, NUMERIC, CATEGORY_COLUMNS)
+    examples = vectors.join(models.usable_embeddings(_embeddings(spark, data_dir), backbone), "photo_id")
+    return examples.select(
+        "photo_id", "label", "split", "embedding", "features",
+        F.concat(models.as_doubles("embedding"), F.col("features")).alias("x"),
     )
 
 
 def fit_embedding_head(spark: SparkSession, data_dir: str, smoothing: float = 0.0, seed: int = 42) -> DataFrame:
     """Class-weighted linear head fitted on train; scores of val and test photos."""
-    labelled = mf.clean_labels(_latest(spark, data_dir))
-    assign = sampling.split_assigner(labelled, seed=seed)
-    rows = assign(_examples_with_features(spark, data_dir))
+    rows = _split_examples(spark, data_dir, seed)
     train = rows.filter(F.col("split") == "train")
-    weighted = train.join(F.broadcast(models.class_weight_column(train)), "label").withColumnRenamed(
-        "class_weight", "weight"
-    )
+    weighted = train.join(models.class_weight_column(train), "label").withColumnRenamed("class_weight", "weight")
     head = models.head_of(models.fit_head(weighted, "x", smoothing=smoothing))
     held = rows.filter(F.col("split") != "train")
     return models.score_head(head, held, "x").select("photo_id", "split", F.col("label").cast("int"), "score")
@@ -83,11 +95,9 @@ def fuse_affine(spark: SparkSession, data_dir: str, bounded: bool = True, seed:
     With a linear generator and a linear head, affine fusion is a logistic
     model on [x, x (x) t, t]. That model is fitted on train rows; its
     interaction weights give gamma = C / w and its metadata weights give
-    beta = D w / |w|^2, which are then applied to every photo.
+    beta = D w / |w|^2, which are then applied to every photo, labelled or not.
     """
-    labelled = mf.clean_labels(_latest(spark, data_dir))
-    assign = sampling.split_assigner(labelled, seed=seed)
-    rows = assign(_examples_with_features(spark, data_dir))
+    rows = _split_examples(spark, data_dir, seed)
     dims, inputs = 32, len(FEATURE_COLUMNS)
     emb = models.as_doubles("embedding")
     inter = F.flatten(F.transform(emb, lambda x: F.transform("features", lambda t: x * t)))
@@ -108,58 +118,13 @@ def fuse_affine(spark: SparkSession, data_dir: str, bounded: bool = True, seed:
     return rows.select("photo_id", "split", fused.alias("fused"))
 
 
-def train_fusion_classifier(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    patience: int = 12,
-    strength: float = 0.7,
-    floor: float = 0.40,
-    seed: int = 42,
-) -> DataFrame:
-    """Train, stop early on validation AUC, pick a validation threshold, score test.
+def fit_epochs(
+    draw_epochs: Callable[[int], DataFrame], val: DataFrame, mean: np.ndarray, scale: np.ndarray, patience: int
+) -> tuple[models.LinearHead, int, list[tuple]]:
+    """The head of the epoch with the best validation AUC, that epoch, and one history row per epoch.
 
-    Saves the head with its threshold, classes, feature columns and width and
-    the fitted feature state; writes one history row per epoch, the test
-    predictions and a metric report. Returns the test predictions.
+    ``draw_epochs`` gives the weighted rows of a block of epochs from the given one on.
     """
-    out_dir = out_dir or work_dir(spark, "fusion_classifier")
-    checkpoint_root(spark)
-    splits = preparation.prepare_training_splits(spark, data_dir, f"{out_dir}/splits", seed=seed)
-    latest = _latest(spark, data_dir)
-    frame = preparation.feature_frame(latest).join(splits.select("photo_id", "label", "split"), "photo_id")
-    emb = models.usable_embeddings(_embeddings(spark, data_dir), "effnet_b")
-    state = feats.fit_features(frame.filter(F.col("split") == "train"), NUMERIC, CATEGORY_COLUMNS)
-    vec = feats.ordinal_vector(frame, state, NUMERIC, CATEGORY_COLUMNS)
-    rows = (
-        vec.join(emb, "photo_id")
-        .withColumn("x", F.concat(models.as_doubles("embedding"), F.col("features")))
-        .select("photo_id", F.col("label").cast("int").alias("label"), "split", "x")
-        .checkpoint()
-    )
-    train = rows.filter(F.col("split") == "train")
-    val = rows.filter(F.col("split") == "val").withColumn("run_id", F.lit("val"))
-    test = rows.filter(F.col("split") == "test")
-
-    class_w = models.class_weight_column(train)
-    weighted = sampling.sample_weights(train, strength=strength).checkpoint()
-
-    def draw_epochs(first: int) -> DataFrame:
-        """Weighted training rows of the next block of epochs, with the number of times each is drawn."""
-        draws = sampling.weighted_resample(weighted, 1.0, EPOCH_BLOCK, seed, first_epoch=first)
-        per_epoch = draws.groupBy("epoch", "photo_id").agg(F.count(F.lit(1)).alias("_draws"))
-        return (
-            per_epoch.join(train, "photo_id")
-            .join(F.broadcast(class_w), "label")
-            .withColumn("weight", F.col("class_weight") * F.col("_draws"))
-            .select("epoch", F.col("label").cast("double").alias("_y"), "x", "weight")
-            .checkpoint()
-        )
-
-    mean, scale = models.feature_scaling(
-        train.join(F.broadcast(class_w), "label").withColumnRenamed("class_weight", "weight"), "x", "weight"
-    )
-
     history, heads = [], {}
     beta = np.zeros(len(mean) + 1)
     best_value, best_epoch, since = METRIC_START["val_auc"], None, 0
@@ -188,8 +153,15 @@ def train_fusion_classifier(
                 since += 1
             epoch = e
     best_epoch = best_epoch or 1
-    head = heads[best_epoch]
+    return heads[best_epoch], best_epoch, history
 
+
+def save_run(
+    spark: SparkSession, out_dir: str, fitted: tuple[models.LinearHead, int, list[tuple]],
+    state: feats.FittedFeatures, val: DataFrame, test: DataFrame, floor: float,
+) -> DataFrame:
+    """Pick the threshold on validation rows, write model, history, test predictions and report; the predictions."""
+    head, best_epoch, history = fitted
     val_scores = models.score_head(head, val, "x").withColumnRenamed("label", "true_label")
     pick = thresholds.recall_at_precision(val_scores, floor, label="true_label")
     threshold = pick.first()["threshold"]
@@ -225,6 +197,117 @@ def train_fusion_classifier(
     return spark.read.parquet(f"{out_dir}/predictions")
 
 
+def train_fusion_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    patience: int = 12,
+    strength: float = 0.7,
+    floor: float = 0.40,
+    seed: int = 42,
+) -> DataFrame:
+    """Train, stop early on validation AUC, pick a validation threshold, score test.
+
+    Saves the head with its threshold, classes, feature columns and width and
+    the fitted feature state; writes one history row per epoch, the test
+    predictions and a metric report. Returns the test predictions.
+    """
+    out_dir = out_dir or work_dir(spark, "fusion_classifier")
+    checkpoint_root(spark)
+    splits = preparation.prepare_training_splits(spark, data_dir, f"{out_dir}/splits", seed=seed)
+    latest = _latest(spark, data_dir)
+    frame = preparation.feature_frame(latest).join(splits.select("photo_id", "label", "split"), "photo_id")
+    emb = models.usable_embeddings(_embeddings(spark, data_dir), "effnet_b")
+    state = feats.fit_features(frame.filter(F.col("split") == "train"), NUMERIC, CATEGORY_COLUMNS)
+    vec = feats.ordinal_vector(frame, state, NUMERIC, CATEGORY_COLUMNS)
+    rows = (
+        vec.join(emb, "photo_id")
+        .withColumn("x", F.concat(models.as_doubles("embedding"), F.col("features")))
+        .select("photo_id", F.col("label").cast("int").alias("label"), "split", "x")
+        .checkpoint()
+    )
+    train = rows.filter(F.col("split") == "train")
+    val = rows.filter(F.col("split") == "val").withColumn("run_id", F.lit("val"))
+    test = rows.filter(F.col("split") == "test")
+
+    class_w = models.class_weight_column(train)
+    weighted = sampling.sample_weights(train, strength=strength).checkpoint()
+
+    def draw_epochs(first: int) -> DataFrame:
+        """Weighted training rows of the next block of epochs, with the number of times each is drawn."""
+        draws = sampling.weighted_resample(weighted, 1.0, EPOCH_BLOCK, seed, first_epoch=first)
+        per_epoch = draws.groupBy("epoch", "photo_id").agg(F.count(F.lit(1)).alias("_draws"))
+        return (
+            per_epoch.join(train, "photo_id")
+            .join(F.broadcast(class_w), "label")
+            .withColumn("weight", F.col("class_weight") * F.col("_draws"))
+            .select("epoch", F.col("label").cast("double").alias("_y"), "x", "weight")
+            .checkpoint()
+        )
+
+    mean, scale = models.feature_scaling(
+        train.join(F.broadcast(class_w), "label").withColumnRenamed("class_weight", "weight"), "x", "weight"
+    )
+
+    fitted = fit_epochs(draw_epochs, val, mean, scale, patience)
+    return save_run(spark, out_dir, fitted, state, val, test, floor)
+
+
+def train_on_mixed_examples(
+    spark: SparkSession,
+    data_dir: str,
+    split_set: str = "s1",
+    out_dir: str | None = None,
+    patience: int = 12,
+    strength: float = 0.7,
+    smoothing: float = 0.05,
+    floor: float = 0.40,
+    seed: int = 42,
+) -> DataFrame:
+    """Train on a stored split with examples blended by CutMix and MixUp; score its test photos.
+
+    A blended or smoothed label counts as a share of each class, at that class's
+    weight. Saves and returns the same as ``train_fusion_classifier``.
+    """
+    out_dir = out_dir or work_dir(spark, "mixed_training")
+    checkpoint_root(spark)
+    photos = preparation.import_stored_splits(spark, data_dir, f"{out_dir}/splits").filter(F.col("split_set") == split_set)
+    metadata = preparation.feature_frame(_latest(spark, data_dir)).drop("record_id")
+    frame = photos.select("photo_id", "split", "label").join(metadata, "photo_id", "left").checkpoint()
+    state = feats.fit_features(frame.filter("split = 'train'"), NUMERIC, CATEGORY_COLUMNS)
+    vectors = feats.ordinal_vector(frame, state, NUMERIC, CATEGORY_COLUMNS)
+    rows = (
+        vectors.join(models.usable_embeddings(_embeddings(spark, data_dir), "effnet_b"), "photo_id")
+        .select("photo_id", "split", "label", "embedding", "features")
+        .withColumn("x", F.concat(models.as_doubles("embedding"), F.col("features")))
+        .checkpoint()
+    )
+    train = rows.filter(F.col("split") == "train")
+    class_w = models.class_weight_column(train)
+    weighted = sampling.sample_weights(train, strength=strength).checkpoint()
+
+    def draw_epochs(first: int) -> DataFrame:
+        draws = sampling.weighted_resample(weighted, 1.0, EPOCH_BLOCK, seed, first_epoch=first)
+        batches = draws.withColumns({
+            "batch": F.floor(F.col("draw") / BATCH_ROWS), "slot": (F.col("draw") % BATCH_ROWS).cast("int")
+        })
+        mixed = mixing.mix_examples(mixing.plan_batches(batches, seed=seed), train, seed=seed)
+        examples = mixed.join(train.select("photo_id", "features"), "photo_id").select(
+            "epoch", "soft_label", F.concat(models.as_doubles("embedding"), F.col("features")).alias("x"), F.lit(1.0).alias("weight")
+        )
+        shares = models.soft_rows(examples, "soft_label", smoothing=smoothing)
+        return (
+            shares.join(class_w.withColumnRenamed("label", "_class"), F.col("_y") == F.col("_class"))
+            .select("epoch", "_y", "x", (F.col("weight") * F.col("class_weight")).alias("weight"))
+            .checkpoint()
+        )
+
+    mean, scale = models.feature_scaling(train.join(class_w, "label"), "x", "class_weight")
+    held = {s: rows.filter(F.col("split") == s) for s in ("val", "test")}
+    fitted = fit_epochs(draw_epochs, held["val"].withColumn("run_id", F.lit("val")), mean, scale, patience)
+    return save_run(spark, out_dir, fitted, state, held["val"].withColumn("run_id", F.lit("val")), held["test"], floor)
+
+
 def score_saved(spark: SparkSession, model_dir: str, latest: DataFrame, embeddings: DataFrame) -> DataFrame:
     """Score photos with a saved head and its saved feature state.
 
@@ -244,14 +327,18 @@ def score_saved(spark: SparkSession, model_dir: str, latest: DataFrame, embeddin
     )
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str, split: str = "test", out_dir: str | None = None) -> DataFrame:
-    """Train and save a model, reload it, and score every photo of a split.
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, split: str = "test", trained: str | None = None
+) -> DataFrame:
+    """Reload a saved model and score every photo of a split.
 
-    Every photo of the split is scored, including those whose embedding is
-    missing or unreadable, which get the neutral 0.5.
+    ``trained`` is the output folder of an earlier ``train_fusion_classifier``; without it, a
+    model is trained and saved first. Photos whose embedding is missing or
+    unreadable are scored too: they get the neutral 0.5.
     """
-    out_dir = out_dir or work_dir(spark, "saved_model_scoring")
-    train_fusion_classifier(spark, data_dir, out_dir)
+    out_dir = trained or work_dir(spark, "saved_model_scoring")
+    if not trained:
+        train_fusion_classifier(spark, data_dir, out_dir)
     splits = spark.read.parquet(f"{out_dir}/splits/splits").filter(F.col("split") == split)
     latest = _latest(spark, data_dir).join(splits.select("photo_id", "label", "split"), "photo_id")
     scored = score_saved(spark, f"{out_dir}/model", latest, _embeddings(spark, data_dir))
