@@ -24,10 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lesionkit.functions.paths import basename, extension, is_image_name, stem
 from lesionkit.functions.text import label_code, strip
 from lesionkit.operators.history import epoch_summary_aggs, finish_epoch_summary
-from lesionkit.operators.manifest import latest_rows
 from lesionkit.operators.scores import is_finite
 from lesionkit.session import work_dir
-from lesionkit.sources.curated import is_directory, path_exists
+from lesionkit.sources.curated import is_directory, path_exists, read_current, upsert_latest
 from lesionkit.sources.schemas import TABLES
 from lesionkit.sources.tables import table_path
 
@@ -203,17 +202,14 @@ def stream_epoch_summary(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def start_catalog_updates(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None) -> StreamingQuery:
-    """Start the listing stream: image files of each micro-batch appended to the catalog log.
+    """Start the listing stream: image files of each micro-batch are merged into the catalog by path.
 
-    Each batch is reduced to its latest row per path before it is written;
-    the catalog is the latest row per path over the whole log.
+    A batch that is replayed merges the same rows again, which changes nothing.
     """
     files = _stream(spark, source, "file_listing", max_files).filter(is_image_name(basename("path")))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        latest_rows(df, "path", "modified_at").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "log", f"batch={batch_id:010d}")
-        )
+        upsert_latest(df, os.path.join(out_dir, "catalog"), key="path", version="modified_at")
 
     return (
         files.writeStream.foreachBatch(write)
@@ -224,11 +220,10 @@ def start_catalog_updates(spark: SparkSession, source: str, out_dir: str, max_fi
 
 
 def catalog_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current catalog: the latest row per path over the log, with name keys."""
-    log = _read_batches(spark, os.path.join(out_dir, "log"), TABLES["file_listing"]).select(
-        "path", "size_bytes", "modified_at"
-    )
-    current = latest_rows(log, "path", "modified_at")
+    """The current catalog with name keys."""
+    current = read_current(spark, os.path.join(out_dir, "catalog"))
+    if current is None:
+        current = spark.createDataFrame([], TABLES["file_listing"])
     name = F.lower(basename("path"))
     return current.select(
         "path",

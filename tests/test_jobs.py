@@ -55,6 +55,21 @@ def test_manifest_upsert_is_idempotent_and_order_free(spark, sf001):
         assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
 
 
+def test_small_export_rewrites_one_bucket_and_half_a_merge_loses_nothing(spark):
+    target = f"{tempfile.mkdtemp(prefix='curated-')}/table"
+    rows = spark.range(500).select(F.col("id").alias("k"), F.lit(1).alias("v"), F.lit("old").alias("text"))
+    upsert_latest(rows, target, "k", "v")
+    change = spark.createDataFrame([(7, 2, "new")], "k long, v int, text string")
+    # A merge that stopped before its commit.
+    change.write.parquet(f"{target}/v=00000002/_bucket=0")
+    os.remove(f"{target}/v=00000002/_bucket=0/_SUCCESS")
+    assert read_current(spark, target).count() == 500
+    merged = upsert_latest(change, target, "k", "v")
+    assert len([n for n in os.listdir(f"{target}/v=00000003") if n.startswith("_bucket=")]) == 1
+    assert merged.count() == 500 and merged.filter("text = 'new'").select("k").collect() == [(7,)]
+    assert merged.columns == ["k", "v", "text"]
+
+
 def test_intake_stream_survives_restart(spark, sf001):
     src = tempfile.mkdtemp(prefix="intake-src-")
     out = tempfile.mkdtemp(prefix="intake-out-")
