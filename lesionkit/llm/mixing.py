@@ -58,9 +58,10 @@ def plan_budgets(
 ) -> dict[Path, float]:
     """Tokens that each leaf is to give.
 
-    ``weights`` holds the weights of nodes by path, relative to their siblings; a
-    node without one weighs its supply to the power ``temper``. No leaf gives
-    more than ``max_epochs`` times its supply.
+    ``weights`` holds the weights of nodes by path, relative to their siblings. A
+    node without one gets its part of the siblings' supplies, each to the power
+    ``temper``; siblings with weights share the rest. No leaf gives more than
+    ``max_epochs`` times its supply.
     """
     root, nodes = Node(), {}
     for path, supply in supplies.items():
@@ -72,7 +73,12 @@ def plan_budgets(
             node.capacity += supply * max_epochs
             nodes[path[:depth]] = node
     for path, node in nodes.items():
-        node.weight = max(weights.get(path, node.supply**temper), 1e-12)
+        tempered = {(*path, name): child.supply**temper for name, child in node.children.items()}
+        listed = [p for p in tempered if p in weights]
+        # Brings supplies to the scale of the siblings' weights.
+        scale = sum(weights[p] for p in listed) / (sum(tempered[p] for p in listed) or 1) or 1
+        for p, size in tempered.items():
+            nodes[p].weight = max(weights.get(p, size * scale), 1e-12)
     share_budget(root, total)
     return {path: nodes[path].budget for path in supplies}
 
