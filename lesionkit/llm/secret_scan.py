@@ -49,8 +49,18 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{16,}", ("akia",)),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
+# What may stand between the lines of a key: white space, or the marks of a quoted, escaped or commented text.
+_BREAK = r"""(?:[\s"'+,>#*|]|\\++[nrt])"""
+# A key reaches to its END line. Without one, it ends with its base64 lines, of which the last may be short.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:(?:{_BREAK}*+[A-Za-z0-9+/]{{16,}}+={{0,2}}+)++"
+    rf"(?:{_BREAK}++[A-Za-z0-9+/]++(?:={{1,2}}+|(?=[\x20\t]*+(?:[\r\n\"'\\]|$))))?+)?+)"
+)
 MORE_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", ("private key-----",)),
+    SecretRule("private_key", PRIVATE_KEY, ("private key-----",)),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", ("eyj",)),
     SecretRule("bearer", r"(?i:bearer) [A-Za-z0-9+/_.~-]{20,}", ("bearer ",)),
     SecretRule(
