@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, folder) and returns the documents it keeps, with
-their columns; the last returns the packed pieces. ``run`` writes each result as
-Parquet under the session's checkpoint folder and reads it again, so that no
-stage repeats the work before it.
+their columns; the last returns the packed pieces with their token ids. ``run``
+writes each result as Parquet under the session's checkpoint folder and reads it
+again, so that no stage repeats the work before it.
 """
 
 from __future__ import annotations
@@ -42,9 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of each document's tokens in training sequences."""
+    """The token ids of each document, and their place in training sequences."""
     pieces = packing.token_pieces(docs, default_path(), jobs.SEQUENCE_TOKENS)
-    return packing.pack_pieces(pieces.drop("ids"), jobs.SEQUENCE_TOKENS)
+    return packing.pack_pieces(pieces, jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [

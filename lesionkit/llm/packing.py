@@ -22,12 +22,11 @@ from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lesionkit.llm.vocabulary import load_encoder
-from lesionkit.operators.ranking import rank_in_buckets
-from lesionkit.session import checkpoint_root, ship_package
+from lesionkit.session import ship_package, work_dir
 
 # A filling: (length, copies) pairs; a plan: fillings with how many sequences use each.
 Filling = tuple[tuple[int, int], ...]
@@ -201,22 +200,45 @@ def token_pieces(
     return docs.select(*kept, text).mapInArrow(run, schema)
 
 
+def number_in_task(pieces: DataFrame, length: str) -> DataFrame:
+    """``pieces`` with _part (the task that read the row) and _turn (earlier rows of its length in that task)."""
+    ship_package(pieces.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter = Counter()
+        for batch in batches:
+            size = batch.column(length).to_numpy()
+            order = np.argsort(size, kind="stable")
+            sizes, first, count = np.unique(size[order], return_index=True, return_counts=True)
+            turn = np.empty(len(size), np.int64)
+            turn[order] = np.arange(len(size)) + np.repeat([seen[s] for s in sizes.tolist()] - first, count)
+            seen.update(dict(zip(sizes.tolist(), count.tolist())))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(turn)], names=[*batch.schema.names, "_turn"])
+
+    schema = pieces.select("*").schema.add("_turn", "long")
+    return pieces.mapInArrow(run, schema).withColumn("_part", F.spark_partition_id())
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> DataFrame:
     """``pieces`` with sequence_id and offset: their place in sequences of ``capacity`` tokens.
 
     Sequences are filled without gaps from offset 0. Every row gets a place of
     its own, repeated rows too. Lengths must lie in 1 .. capacity. The input is
-    checkpointed once, so that numbering and places agree after a task is rerun.
+    written once, as Parquet in a working folder, so that numbering and places
+    agree after a task is rerun.
     """
     spark = pieces.sparkSession
-    checkpoint_root(spark)
-    fixed = pieces.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    fixed = fixed.withColumn("_part", F.shiftright("_row", 33))
+    path = f"{work_dir(spark, 'packing')}/pieces"
+    number_in_task(pieces, length).write.parquet(path)
+    fixed = spark.read.parquet(path)
     # One row per length, so at most ``capacity`` of them.
-    lengths = {r[0]: r[1] for r in fixed.groupBy(length).count().collect()}
+    totals = fixed.groupBy(length, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    lengths = {r[0]: r[1] for r in totals.groupBy(length).agg(F.sum("_n")).collect()}
     places = place_table(plan_sequences(lengths, capacity))
     starts = (places[:, 0] << 44) + places[:, 1]
-    numbered = rank_in_buckets(fixed, "_part", ["_row"], by=[length], out="_number")
+    before = Window.partitionBy(length).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(length, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    numbered = fixed.join(offsets, [length, "_part"]).withColumn("_number", F.col("_before") + F.col("_turn"))
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     schema = pieces.select(*kept).schema.add("sequence_id", "long").add("offset", "long")
 
