@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lesionkit.llm.quality_rules import labelled_sample
-from lesionkit.session import ship_package
+from lesionkit.session import checkpoint_root, ship_package
 
 STEMS = (4, 5)
 # Lexicons per kind of entry.
@@ -135,14 +135,14 @@ def fit_toxicity(
     size: int = 5_000,
     text: str = "text",
 ) -> ToxicityModel:
-    """Learn from at most ``sample_rows`` labelled documents; of documents that start alike, one counts.
+    """Learn from at most ``sample_rows`` labelled documents; those with equal text and label count once.
 
     Without toxic examples the lexicon is empty and all scores are low.
     """
     ship_package(docs.sparkSession)
+    checkpoint_root(docs.sparkSession)
     sample = labelled_sample(docs.select("doc_id", text), labels, "toxic", sample_rows)
-    sample = sample.where(F.col(text).isNotNull())
-    sample = sample.withColumn("_start", F.xxhash64(F.substring(text, 1, 40))).dropDuplicates(["_start"])
+    sample = sample.where(F.col(text).isNotNull()).select(text, "_label").distinct().checkpoint()
     lexicon = learn_lexicon(sample, text, least, purity, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
