@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lesionkit.llm import (
+    filter_audit,
+    inner_product,
     jaccard_join,
     mixing,
     packing,
+    periodic_runs,
     preference_ranking,
     quality_rules,
     secret_scan,
@@ -132,3 +135,51 @@ def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     mixed = mixing.mix_documents(docs, **mix_settings())
     return mixed.select("doc_id", "epoch", "lang", "source", text_form().alias("form"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of application.
+
+    A: under 200 words; B: less than half of the words distinct; C: over 2 % capitals;
+    D: symbols; E: a copy of a document with a smaller id. Documents labelled good or
+    toxic are counted apart.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = read(spark, folder, "documents").select("doc_id", "source", text.alias("text"))
+    docs = docs.withColumn("words", F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""))
+    failures = [
+        F.size("words") < 200,
+        100 * F.size(F.array_distinct("words")) < 50 * F.size("words"),
+        100 * quality_rules.count_chars(F.col("text"), "A-Z") > 2 * F.length("text"),
+        F.col("text").rlike("[#$%&*|]"),
+    ]
+    labels = read(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("q"), F.max("toxic").alias("t"))
+    facts = filter_audit.failed_filters(docs, failures, F.col("text")).select("doc_id", "source", "mask", "content")
+    cells = filter_audit.failure_cells(
+        facts.join(labels, "doc_id", "left"), len(failures), F.col("source"), {"good": F.col("q") == 1, "toxic": F.col("t") == 1}
+    )
+    return filter_audit.audit_orders(cells, "ABCDE", ["good", "toxic"])
+
+
+def search_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of each hundredth vector, over components in steps of 1/1024."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", inner_product.to_integers("embedding", 1024).alias("vector"))
+    return inner_product.top_products(vectors, vectors.where("vec_id % 100 = 0"), count=10)
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Number, longest and checksum of each document's periodic runs, and of its text without their repeats."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    order = lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))
+    longest = F.array_max(F.transform("runs", order))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda r: F.concat(r, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"),
+    )
