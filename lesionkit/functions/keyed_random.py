@@ -19,12 +19,12 @@ def _key_cols(keys) -> list[Column]:
     return [F.col(k) if isinstance(k, str) else k for k in keys]
 
 
-def keyed_hash(seed: int, tag: str, *keys) -> Column:
+def keyed_hash(seed: int, tag: str | Column, *keys) -> Column:
     """A 64-bit hash of (seed, tag, keys)."""
-    return F.xxhash64(F.lit(int(seed)), F.lit(tag), *_key_cols(keys))
+    return F.xxhash64(F.lit(int(seed)), tag if isinstance(tag, Column) else F.lit(tag), *_key_cols(keys))
 
 
-def uniform(seed: int, tag: str, *keys) -> Column:
+def uniform(seed: int, tag: str | Column, *keys) -> Column:
     """A draw uniform on (0, 1), from the top 52 bits of the keyed hash."""
     bits = F.shiftrightunsigned(keyed_hash(seed, tag, *keys), 12)
     return (bits.cast("double") + F.lit(0.5)) / F.lit(_TWO_52)
@@ -58,10 +58,12 @@ def beta_symmetric(seed: int, tag: str, alpha: float, *keys, attempts: int = 16)
     """
     if math.isclose(alpha, 1.0):
         return uniform(seed, tag, *keys)
-    inv = 1.0 / float(alpha)
-    expr = F.lit(0.5)
-    for i in reversed(range(attempts)):
-        x = F.pow(uniform(seed, f"{tag}:u{i}", *keys), F.lit(inv))
-        y = F.pow(uniform(seed, f"{tag}:v{i}", *keys), F.lit(inv))
-        expr = F.when(x + y <= F.lit(1.0), x / (x + y)).otherwise(expr)
-    return expr
+    inv = F.lit(1.0 / float(alpha))
+
+    def attempt(i: Column) -> Column:
+        draws = {n: uniform(seed, F.concat(F.lit(f"{tag}:{n}"), i.cast("string")), *keys) for n in ("u", "v")}
+        return F.struct(*[F.pow(u, inv).alias(n) for n, u in draws.items()])
+
+    tried = F.transform(F.sequence(F.lit(0), F.lit(attempts - 1)), attempt)
+    taken = F.get(F.filter(tried, lambda t: t["u"] + t["v"] <= 1.0), F.lit(0))
+    return F.coalesce(taken["u"] / (taken["u"] + taken["v"]), F.lit(0.5))

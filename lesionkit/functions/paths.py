@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lesionkit.functions.text import strip
-
 # Image file extensions the store holds, compared lower-cased.
 IMAGE_EXTENSIONS = ("jpg", "jpeg", "png", "bmp", "tif", "tiff")
 
@@ -41,29 +39,3 @@ def stem(name) -> Column:
 def is_image_name(name) -> Column:
     """True when a name's lower-cased extension is an image extension."""
     return extension(name).isin(*IMAGE_EXTENSIONS)
-
-
-def candidate_paths(folder, file_name, root: str = STORE_ROOT, subdirs=CANDIDATE_SUBDIRS) -> Column:
-    """Array of the 14 candidate locations of a photo, in probing order.
-
-    Candidates are root/f/n, root/n, then root/s/f/n and root/s/n for each
-    sub-folder s, with f and n the trimmed folder and file name. A candidate is
-    null when it needs the folder and the folder is empty, and all are null
-    when the name is empty.
-    """
-    f = strip(folder)
-    n = strip(file_name)
-    has_f = f.isNotNull() & (f != "")
-    has_n = n.isNotNull() & (n != "")
-
-    def with_folder(prefix: str) -> Column:
-        return F.when(has_f & has_n, F.concat(F.lit(prefix), f, F.lit("/"), n))
-
-    def without_folder(prefix: str) -> Column:
-        return F.when(has_n, F.concat(F.lit(prefix), n))
-
-    items = [with_folder(root + "/"), without_folder(root + "/")]
-    for s in subdirs:
-        items.append(with_folder(f"{root}/{s}/"))
-        items.append(without_folder(f"{root}/{s}/"))
-    return F.array(*items)

@@ -8,6 +8,7 @@ with a model and reloaded for scoring, so scoring never refits on other data.
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from lesionkit.operators.ranking import range_runs, rank_in_buckets
 from lesionkit.session import checkpoint_root
 
 NUMERIC = ["age", "length_mm", "width_mm"]
+# A value is common when at least one in so many rows has it.
+COMMON_SHARE = 200
 
 
 def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
@@ -78,39 +81,76 @@ def scaled(col: str, mean: float | None, std: float | None) -> Column:
     return (F.col(col) - F.lit(mean if mean is not None else 0.0)) / F.lit(s)
 
 
-def vocabularies(fit: DataFrame, cols: list[str], token: str = "missing") -> DataFrame:
-    """Distinct fit values per column with codes 0..k-1 in code-point order.
+@dataclass
+class Vocabulary:
+    """Codes of the values of categorical columns, numbered from 0 in code-point order.
 
-    Returns (column, value, code, size). Values are de-duplicated with a
-    map-side aggregate, then range-partitioned by (column, value) with
-    Spark's sampled range partitioner, so every partition holds a contiguous
-    run of values whatever their distribution. The partition id is recorded
-    and the rows checkpointed, which fixes the runs; codes are then exact
-    global ranks: partition totals give offsets and rows are numbered inside
-    their partition only.
+    ``table`` has (column, value, code). ``frequent`` has the codes of a column's
+    common values, of which there are few whatever the data.
     """
-    long = fit.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), fill_token(c, token).alias("value")) for c in cols])).alias("_kv")
-    ).select("_kv.column", "_kv.value")
-    runs = range_runs(long.distinct(), ["column", "value"], "_b")
-    ranked = rank_in_buckets(runs, "_b", ["value"], by=["column"], out="code").drop("_b")
-    sizes = runs.groupBy("column").agg(F.count(F.lit(1)).cast("int").alias("size"))
-    return ranked.withColumn("code", F.col("code").cast("int")).join(sizes, "column")
+
+    table: DataFrame
+    sizes: dict[str, int]
+    frequent: dict[str, dict[str, int]]
 
 
-def ordinal_codes(df: DataFrame, vocab: DataFrame, cols: list[str], token: str = "missing") -> DataFrame:
+def vocabularies(fit: DataFrame, cols: list[str], token: str = "missing") -> Vocabulary:
+    """The vocabulary of the values that ``fit`` has in ``cols``.
+
+    Values are counted with a map-side aggregate, then range-partitioned by
+    (column, value) with Spark's sampled range partitioner, so every partition
+    holds a contiguous run of values whatever their distribution. The partition
+    id is recorded and the rows checkpointed, which fixes the runs; codes are then
+    exact global ranks: partition totals give offsets and rows are numbered
+    inside their partition only.
+    """
+    long = fit.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), fill_token(c, token).alias("value")) for c in cols])))
+    runs = range_runs(long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")), ["column", "value"], "_b")
+    ranked = rank_in_buckets(runs, "_b", ["value"], by=["column"], out="code").withColumn("code", F.col("code").cast("int"))
+    totals = {r["column"]: r for r in runs.groupBy("column").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("size")).collect()}
+    common = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(r["n"] / COMMON_SHARE).alias("least")) for c, r in totals.items()])
+    frequent: dict[str, dict[str, int]] = {c: {} for c in cols}
+    if totals:
+        least = F.filter(common, lambda t: t["column"] == F.col("column"))[0]["least"]
+        for r in ranked.filter(F.col("n") >= least).select("column", "value", "code").collect():
+            frequent[r["column"]][r["value"]] = r["code"]
+    return Vocabulary(ranked.select("column", "value", "code"), {c: r["size"] for c, r in totals.items()}, frequent)
+
+
+def ordinal_codes(df: DataFrame, vocab: Vocabulary, cols: list[str], token: str = "missing") -> DataFrame:
     """Replace each categorical column by its code; unseen values get the vocabulary size.
 
-    One equi-join per column against that column's vocabulary; Spark picks a
-    broadcast join when the vocabulary is small and a shuffle join otherwise.
+    Common values are looked up in a map within the expression. Only a column
+    that has other values too is joined to its vocabulary. Rows with a common
+    value there ask for one that no vocabulary holds, which spreads them over
+    all tasks, however many share the value.
     """
-    sizes = {r["column"]: r["size"] for r in vocab.select("column", "size").distinct().collect()}
-    out = df
+    everything = F.xxhash64(*df.columns).cast("string")
+    out = df.withColumn("_nowhere", F.concat(F.lit("\n/"), everything))
     for c in cols:
-        v = vocab.filter(F.col("column") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))
-        out = out.withColumn(f"_v_{c}", fill_token(c, token)).join(v, f"_v_{c}", "left")
-        out = out.withColumn(c, F.coalesce(F.col(f"_c_{c}"), F.lit(sizes.get(c, 0))).cast("int")).drop(f"_v_{c}", f"_c_{c}")
-    return out
+        common, size = vocab.frequent.get(c, {}), vocab.sizes.get(c, 0)
+        known = F.from_json(F.lit(json.dumps(common)), "map<string,int>")
+        out = out.withColumns({"_value": fill_token(c, token), c: F.element_at(known, fill_token(c, token))})
+        if size > len(common):
+            rare = vocab.table.filter(F.col("column") == c).select(F.col("value").alias("_rare"), F.col("code").alias("_code"))
+            out = out.withColumn("_rare", F.when(F.col(c).isNull(), F.col("_value")).otherwise(F.col("_nowhere")))
+            out = out.join(rare, "_rare", "left").withColumn(c, F.coalesce(c, "_code")).drop("_rare", "_code")
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(size)).cast("int"))
+    return out.drop("_nowhere", "_value")
+
+
+def one_hot_places(codes: DataFrame, vocab: Vocabulary, cols: list[str]) -> Column:
+    """Where the indicators of a row of ``ordinal_codes`` are 1, ascending from 0; values unseen in the fit have no place.
+
+    The vocabularies stand one after another in the order of ``cols``, so a row's
+    places are as many as it has columns, however large the vocabularies are.
+    """
+    places, before = [], 0
+    for c in cols:
+        size = vocab.sizes.get(c, 0)
+        places.append(F.when(F.col(c) < size, F.col(c) + before))
+        before += size
+    return F.array_compact(F.array(*places))
 
 
 def one_hot_block(code: Column, size: int) -> Column:
@@ -126,18 +166,17 @@ class FittedFeatures:
 
     medians: dict[str, float | None]
     means: dict[str, tuple[float, float]]
-    vocab: DataFrame
-    sizes: dict[str, int]
+    vocab: Vocabulary
     code_moments: dict[str, tuple[float, float]]
 
     def state_table(self, include_code_moments: bool = True) -> DataFrame:
         """The state as rows (column, kind, value, number).
 
         Numeric columns give median, mean and std rows; categorical columns
-        one category row per vocabulary value with its code, and, unless left
-        out, the code_mean and code_std used by the ordinal layout.
+        one category row per vocabulary value with its code, one more for the
+        frequent values, and, unless left out, the code_mean and code_std used by the ordinal layout.
         """
-        spark = self.vocab.sparkSession
+        spark = self.vocab.table.sparkSession
         rows = []
         for c, m in self.medians.items():
             mean, std = self.means[c]
@@ -145,8 +184,9 @@ class FittedFeatures:
         if include_code_moments:
             for c, (mean, std) in self.code_moments.items():
                 rows += [(c, "code_mean", None, mean), (c, "code_std", None, std)]
+        rows += [(c, "frequent", v, float(code)) for c, codes in self.vocab.frequent.items() for v, code in codes.items()]
         numeric = spark.createDataFrame(rows, "column string, kind string, value string, number double")
-        cats = self.vocab.select(
+        cats = self.vocab.table.select(
             "column", F.lit("category").alias("kind"), "value", F.col("code").cast("double").alias("number")
         )
         return numeric.unionByName(cats)
@@ -161,12 +201,13 @@ class FittedFeatures:
         medians = dict(by_kind.get("median", {}))
         means = {c: (by_kind["mean"][c], by_kind["std"][c]) for c in medians}
         code_moments = {c: (by_kind["code_mean"][c], by_kind["code_std"][c]) for c in by_kind.get("code_mean", {})}
-        cats = state.filter(F.col("kind") == "category").select(
-            "column", "value", F.col("number").cast("int").alias("code")
-        )
-        vocab = cats.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("column")).cast("int")).persist()
-        sizes = {r["column"]: r["size"] for r in vocab.select("column", "size").distinct().collect()}
-        return cls(medians, means, vocab, sizes, code_moments)
+        frequent: dict[str, dict[str, int]] = {}
+        for r in scalars:
+            if r["kind"] == "frequent":
+                frequent.setdefault(r["column"], {})[r["value"]] = int(r["number"])
+        table = state.filter(F.col("kind") == "category").select("column", "value", F.col("number").cast("int").alias("code"))
+        sizes = {r["column"]: r["n"] for r in table.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return cls(medians, means, Vocabulary(table, sizes, frequent), code_moments)
 
 
 def fit_features(fit: DataFrame, numeric=tuple(NUMERIC), categories=None, token: str = "missing") -> FittedFeatures:
@@ -180,11 +221,10 @@ def fit_features(fit: DataFrame, numeric=tuple(NUMERIC), categories=None, token:
     medians = exact_medians(fit, numeric)
     imputed = impute(fit, medians)
     means = moments(imputed, numeric)
-    vocab = vocabularies(fit, categories, token).persist()
-    sizes = {r["column"]: r["size"] for r in vocab.select("column", "size").distinct().collect()}
+    vocab = vocabularies(fit, categories, token)
     coded = ordinal_codes(fit.select(*categories), vocab, categories, token)
     code_moments = moments(coded, categories)
-    return FittedFeatures(medians, means, vocab, sizes, code_moments)
+    return FittedFeatures(medians, means, vocab, code_moments)
 
 
 def ordinal_vector(df: DataFrame, state: FittedFeatures, numeric=tuple(NUMERIC), categories=None, token: str = "missing") -> DataFrame:
@@ -202,6 +242,6 @@ def one_hot_vector(df: DataFrame, state: FittedFeatures, vocab_cols: list[str],
     """One-hot layout: standardised imputed numerics, then unscaled indicators."""
     numeric = list(numeric)
     coded = ordinal_codes(impute(df, state.medians), state.vocab, vocab_cols, token)
-    blocks = [one_hot_block(F.col(c), state.sizes.get(c, 0)) for c in vocab_cols]
+    blocks = [one_hot_block(F.col(c), state.vocab.sizes.get(c, 0)) for c in vocab_cols]
     nums = F.array(*[scaled(c, *state.means[c]).cast("double") for c in numeric])
     return coded.withColumn("features", F.concat(nums, *blocks))

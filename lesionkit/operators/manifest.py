@@ -138,37 +138,3 @@ def numeric_features(latest: DataFrame, cols=("age", "length_mm", "width_mm")) -
     """Parse the numeric metadata of latest rows, keeping photo_id and record_id."""
     keep = [c for c in ("photo_id", "record_id") if c in latest.columns]
     return latest.select(*keep, *[parse_number(c).alias(c) for c in cols])
-
-
-# Label sources in order of preference, and path sources in order.
-LABEL_SOURCES = ("label_encoded", "label")
-PATH_SOURCES = ("image_path", "abs_path", "path")
-
-
-def resolve_columns(df: DataFrame, label_text: str = "melanoma") -> DataFrame:
-    """Add ``label`` and ``image_path`` from whichever source columns the table has.
-
-    Label: ``label_encoded``, else a numeric ``label``, else the text column
-    equal to "yes" (anything else is 0). Path: the first of image_path,
-    abs_path, path. Decided on the schema at plan time; raises when a source
-    is missing.
-    """
-    from pyspark.sql import types as T
-
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-    if "label_encoded" in fields:
-        label = F.col("label_encoded").cast("int")
-    elif "label" in fields and isinstance(fields["label"], numeric):
-        label = F.col("label").cast("int")
-    elif label_text in fields:
-        label = F.when(F.lower(strip(label_text)) == "yes", 1).otherwise(0)
-    else:
-        raise ValueError("no label column: expected label_encoded, a numeric label, or " + label_text)
-    path_col = next((c for c in PATH_SOURCES if c in fields), None)
-    if path_col is None:
-        raise ValueError("no path column: expected one of " + ", ".join(PATH_SOURCES))
-    out = df.withColumn("_label", label).withColumn("_path", F.col(path_col))
-    return out.drop(*[c for c in ("label", "image_path") if c in out.columns]).withColumnRenamed(
-        "_label", "label"
-    ).withColumnRenamed("_path", "image_path")

@@ -1,85 +1,79 @@
 """Batch-level mixing plans: CutMix and MixUp as table operations.
 
-A batch's decision, its box and its mixing weight are keyed draws of
-(seed, epoch, batch), so they do not depend on partitioning. Partners come
-from a keyed permutation of the batch's slots; windows are partitioned by
-(epoch, batch) and hold one batch each.
+The examples of a batch are gathered into one row, where partners are a
+permutation of its array and vectors are blended with those of the partners.
+Gathering is the only shuffle: epochs that reuse a batch are made from the
+gathered row. A batch's decision, its box and its mixing weight are keyed
+draws of (seed, epoch, batch), so they do not depend on partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lesionkit.functions.keyed_random import beta_symmetric, uniform
 
 
-def epochs_of(batches: DataFrame, epochs: int) -> DataFrame:
-    """The same batches repeated for epochs 1..E."""
-    return batches.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+def gather_batches(rows: DataFrame, *carry: str, by: tuple[str, ...] = ("batch",)) -> DataFrame:
+    """One row per batch, with the ``carry`` columns of its examples as ``members``, in slot order."""
+    return rows.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("slot", *carry))).alias("members"))
 
 
-def mix_plan(
+def pair_members(
     batches: DataFrame,
-    epochs: int = 10,
     start_epoch: int = 6,
     p_cutmix: float = 0.5,
     p_mixup: float = 0.3,
     seed: int = 42,
-    key: str = "photo_id",
     label: str = "label",
 ) -> DataFrame:
-    """The same batches in every epoch, each with a mode and a partner for every slot; see ``plan_batches``."""
-    rows = epochs_of(batches.select(key, label, "batch", "slot"), epochs)
-    return plan_batches(rows, start_epoch, p_cutmix, p_mixup, seed, key, label)
-
-
-def plan_batches(
-    rows: DataFrame,
-    start_epoch: int = 6,
-    p_cutmix: float = 0.5,
-    p_mixup: float = 0.3,
-    seed: int = 42,
-    key: str = "photo_id",
-    label: str = "label",
-) -> DataFrame:
-    """One mode per (epoch, batch) of ``rows`` and a partner for every slot.
+    """Gathered batches with their ``mode`` and, in step with ``members``, their ``partners``.
 
     A batch is eligible from ``start_epoch`` on when it holds a label 1; an
     eligible batch draws cutmix with p_cutmix, mixup with p_mixup, else clean.
-    Partners are a random permutation of the batch's slots (self-pairs
-    allowed): slot i is paired with the slot ranked i-th by a keyed draw.
+    Partners are the members in the order of a keyed draw, so that one can be
+    its own partner.
     """
-    w_batch = Window.partitionBy("epoch", "batch")
-    has_pos = F.max(F.when(F.col(label) == 1, 1).otherwise(0)).over(w_batch) == 1
+    eligible = (F.col("epoch") >= start_epoch) & F.exists("members", lambda m: m[label] == 1)
     draw = uniform(seed, "mix:mode", "epoch", "batch")
-    eligible = (F.col("epoch") >= start_epoch) & has_pos
     mode = (
         F.when(~eligible, F.lit("clean"))
         .when(draw < F.lit(p_cutmix), F.lit("cutmix"))
         .when(draw < F.lit(p_cutmix + p_mixup), F.lit("mixup"))
         .otherwise(F.lit("clean"))
     )
-    rows = rows.withColumn("mode", mode)
-    order = Window.partitionBy("epoch", "batch").orderBy(uniform(seed, "mix:perm", "epoch", "batch", "slot"), "slot")
-    ranked = rows.withColumn("_rank", (F.row_number().over(order) - 1).cast("int"))
-    partners = ranked.select(
-        "epoch",
-        "batch",
-        F.col("_rank").alias("slot"),
-        F.col(key).alias(f"partner_{key}"),
-        F.col(label).alias(f"partner_{label}"),
-    )
-    return ranked.drop("_rank").join(partners, ["epoch", "batch", "slot"]).select(
-        F.col("epoch").cast("int"),
-        F.col("batch").cast("long"),
-        F.col("slot").cast("int"),
-        key,
-        F.col(label).cast("int"),
-        "mode",
-        f"partner_{key}",
-        F.col(f"partner_{label}").cast("int"),
+    places = F.transform("members", lambda m, i: F.struct(uniform(seed, "mix:perm", "epoch", "batch", m["slot"]).alias("u"), i.alias("i")))
+    partners = F.transform(F.array_sort(places), lambda p: F.get("members", p["i"]))
+    return batches.withColumns({"mode": mode, "partners": partners})
+
+
+def mix_plan(
+    batches: DataFrame,
+    epochs: int = 10,
+    start_epoch: int = 6,
+    p_cutmix: float = 0.5,
+    p_mixup: float = 0.3,
+    seed: int = 42,
+    key: str = "photo_id",
+    label: str = "label",
+) -> DataFrame:
+    """The same batches in every epoch, each with a mode and a partner for every slot; see ``pair_members``."""
+    gathered = gather_batches(batches, key, label).withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    paired = pair_members(gathered, start_epoch, p_cutmix, p_mixup, seed, label)
+    rows = F.zip_with(
+        "members",
+        "partners",
+        lambda m, p: F.struct(
+            m["slot"].cast("int").alias("slot"),
+            m[key].alias(key),
+            m[label].cast("int").alias(label),
+            p[key].alias(f"partner_{key}"),
+            p[label].cast("int").alias(f"partner_{label}"),
+        ),
     )
+    rows = paired.select(F.col("epoch").cast("int"), F.col("batch").cast("long"), "mode", F.inline(rows))
+    return rows.select("epoch", "batch", "slot", key, label, "mode", f"partner_{key}", f"partner_{label}")
 
 
 def cutmix_box(lam: Column, cx: Column, cy: Column, size: int) -> dict[str, Column]:
@@ -127,39 +121,35 @@ def mixup_weight(alpha: float, seed: int) -> Column:
     return F.greatest(lam, F.lit(1.0) - lam)
 
 
-def mixup_blend(plan: DataFrame, vectors: DataFrame, alpha: float = 0.4, seed: int = 42, **names: str) -> DataFrame:
-    """Blend each MixUp row's vector and label with its partner's; clean rows keep mix 1."""
-    mix = F.when(F.col("mode") == "mixup", mixup_weight(alpha, seed)).otherwise(F.lit(1.0))
-    return blend(plan.withColumn("mix", mix), vectors, **names)
-
-
-def mix_examples(
-    plan: DataFrame, vectors: DataFrame, size: int = 224, alpha: float = 0.4, seed: int = 42, **names: str
-) -> DataFrame:
-    """Blend every row's vector and label with its partner's by the weight its CutMix or MixUp batch draws."""
-    mix = (
+def mix_weight(size: int = 224, alpha: float = 0.4, seed: int = 42) -> Column:
+    """The part of a blend that an example keeps, as its CutMix or MixUp batch draws it; 1 in clean batches."""
+    return (
         F.when(F.col("mode") == "cutmix", drawn_box(size, seed)[1]["mix"])
         .when(F.col("mode") == "mixup", mixup_weight(alpha, seed))
         .otherwise(F.lit(1.0))
     )
-    return blend(plan.withColumn("mix", mix), vectors, **names)
 
 
-def blend(plan: DataFrame, vectors: DataFrame, key: str = "photo_id", label: str = "label", vector: str = "embedding") -> DataFrame:
-    """``mix`` parts of a row's own vector and label and the rest of its partner's, joined by key."""
-    own = vectors.select(key, vector)
-    other = vectors.select(F.col(key).alias(f"partner_{key}"), F.col(vector).alias("_pv"))
-    joined = plan.join(own, key).join(other, f"partner_{key}")
-    blended = F.zip_with(
-        vector, "_pv", lambda a, b: (F.col("mix") * a + (F.lit(1.0) - F.col("mix")) * b).cast("float")
-    )
-    return joined.select(
-        "epoch",
-        "batch",
-        "slot",
-        key,
-        f"partner_{key}",
-        "mix",
-        (F.col("mix") * F.col(label) + (F.lit(1.0) - F.col("mix")) * F.col(f"partner_{label}")).alias("soft_label"),
-        blended.alias(vector),
+def blend_members(
+    paired: DataFrame, mix: Column, *carry: str, key: str = "photo_id", label: str = "label", vector: str = "embedding"
+) -> DataFrame:
+    """One row per example: ``mix`` parts of its own vector and label, and the rest of its partner's.
+
+    The members of ``paired`` batches hold key, label, vector and the ``carry`` columns, which stay as they are.
+    """
+
+    def blended(m: Column, p: Column) -> Column:
+        kept, given = F.col("mix"), F.lit(1.0) - F.col("mix")
+        return F.struct(
+            m["slot"].cast("int").alias("slot"),
+            m[key].alias(key),
+            p[key].alias(f"partner_{key}"),
+            (kept * m[label] + given * p[label]).alias("soft_label"),
+            F.zip_with(m[vector], p[vector], lambda a, b: (kept * a + given * b).cast("float")).alias(vector),
+            *[m[c].alias(c) for c in carry],
+        )
+
+    rows = paired.withColumn("mix", mix).select(
+        F.col("epoch").cast("int"), F.col("batch").cast("long"), "mix", F.inline(F.zip_with("members", "partners", blended))
     )
+    return rows.select("epoch", "batch", "slot", key, f"partner_{key}", "mix", "soft_label", vector, *carry)

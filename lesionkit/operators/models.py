@@ -4,15 +4,16 @@ Image networks stay outside: their pooled embeddings are an input column.
 On top of them a class-weighted logistic head is fitted by Newton steps: each
 step is one distributed pass in which every partition sums its gradient and
 Hessian (numpy inside ``mapInPandas``) and a JVM vector aggregate adds the
-partials, so only one small vector per step reaches the driver. MLlib's
-logistic regression fits the wide affine-fusion design. Fusion of image and
-metadata vectors is a column expression: end-to-end concatenation, or a
-metadata-conditioned affine rescale of each embedding dimension.
+partials, so only one small vector per step reaches the driver. Other
+classifiers whose logits have derivatives take the same steps, such as the
+affine fusion of ``lesionkit.operators.affine``. Late fusion of image and
+metadata vectors is an array expression that joins them end to end.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +24,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lesionkit.session import checkpoint_root
+from lesionkit.session import checkpoint_root, ship_package
 
 NEUTRAL_SCORE = 0.5
+# Rows whose derivatives a task holds at once, and groups in which partitions' sums are added.
+DERIVED_ROWS, SUM_GROUPS = 2048, 32
 
 
 def usable_embeddings(embeddings: DataFrame, backbone: str) -> DataFrame:
@@ -52,37 +55,12 @@ def fuse_concat(parts: list[str | Column]) -> Column:
     return F.concat(*[as_doubles(p) for p in parts])
 
 
-def _matvec(matrix: list[list[float]], vec: Column) -> Column:
-    """Matrix times vector as array expressions; the matrix is a literal."""
-    m = F.array(*[F.array(*[F.lit(float(w)) for w in row]) for row in matrix])
-    return F.transform(
-        m, lambda row: F.aggregate(F.zip_with(row, vec, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    )
-
-
-def fuse_affine(embedding: str | Column, tabular: str | Column, gamma_w, beta_w, hidden=None, bounded: bool = False) -> Column:
-    """(1 + gamma) * x + beta per embedding dimension, gamma and beta from the metadata.
-
-    ``gamma_w`` and ``beta_w`` are (dims x inputs) matrices applied to the
-    metadata vector, or to ReLU hidden units when ``hidden`` = (weights,
-    biases) is given. Bounded mode uses 0.5 * tanh(gamma). All-zero weights
-    give the identity. The weights are literals in the plan: their size is
-    set by the model, not the data.
-    """
-    x = F.col(embedding) if isinstance(embedding, str) else embedding
-    t = F.col(tabular) if isinstance(tabular, str) else tabular
-    inputs = t
-    if hidden is not None:
-        w1, b1 = hidden
-        pre = _matvec(w1, t)
-        bias = F.array(*[F.lit(float(b)) for b in b1])
-        inputs = F.zip_with(pre, bias, lambda a, b: F.greatest(a + b, F.lit(0.0)))
-    gamma = _matvec(gamma_w, inputs)
-    if bounded:
-        gamma = F.transform(gamma, lambda g: F.lit(0.5) * F.tanh(g))
-    beta = _matvec(beta_w, inputs)
-    scaled = F.zip_with(x, gamma, lambda a, g: (F.lit(1.0) + g) * a.cast("double"))
-    return F.zip_with(scaled, beta, lambda a, b: a + b)
+def class_weight(sizes: dict[int, int], label: Column, total: float = 2.0) -> Column:
+    """The weight 1/n_c of a row's class, scaled to sum to ``total`` over the classes in ``sizes``."""
+    weight, inverse = F.lit(None).cast("double"), sum(1.0 / n for n in sizes.values())
+    for c, n in sizes.items():
+        weight = F.when(label == c, total / n / inverse).otherwise(weight)
+    return weight
 
 
 def class_weight_column(train: DataFrame, label: str = "label", total: float = 2.0) -> DataFrame:
@@ -100,10 +78,9 @@ def soft_rows(df: DataFrame, label: str = "label", weight: str = "weight", smoot
     label-0 row weighted 1 - t', which gives the same log-loss.
     """
     t = F.col(label).cast("double") * F.lit(1.0 - smoothing) + F.lit(smoothing / 2.0)
-    pos = df.withColumn("_t", t)
-    ones = pos.withColumn(weight, F.col(weight) * F.col("_t")).withColumn("_y", F.lit(1.0))
-    zeros = pos.withColumn(weight, F.col(weight) * (F.lit(1.0) - F.col("_t"))).withColumn("_y", F.lit(0.0))
-    return ones.unionByName(zeros).filter(F.col(weight) > 0).drop("_t")
+    parts = F.array(*[F.struct(F.lit(y).alias("y"), (F.col(weight) * w).alias("w")) for y, w in ((1.0, t), (0.0, F.lit(1.0) - t))])
+    rows = df.withColumn("_part", F.explode(parts)).withColumns({"_y": F.col("_part.y"), weight: F.col("_part.w")})
+    return rows.drop("_part").filter(F.col(weight) > 0)
 
 
 def solver_rows(
@@ -163,11 +140,13 @@ class LinearHead:
     coef: list[float]
     intercept: float
 
-    def probability(self, features: str) -> Column:
-        """Melanoma probability of an array feature column, as a Spark expression."""
-        w = F.array(*[F.lit(float(c)) for c in self.coef])
-        z = F.aggregate(F.zip_with(F.col(features), w, lambda a, b: a * b), F.lit(float(self.intercept)), lambda acc, v: acc + v)
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        """Each row's logit."""
+        return rows @ np.array(self.coef) + self.intercept
+
+    @property
+    def width(self) -> int:
+        return len(self.coef)
 
     def to_json(self) -> str:
         return json.dumps({"coef": list(map(float, self.coef)), "intercept": float(self.intercept)})
@@ -178,43 +157,44 @@ class LinearHead:
         return cls(d["coef"], d["intercept"])
 
 
-def _newton_partials(features: str, label: str, weight: str, beta: np.ndarray, mean: np.ndarray, scale: np.ndarray):
-    """Per-partition gradient, Hessian, loss and weight sums of the weighted log-loss.
+def _newton_partials(logits: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], size: int, features: str, label: str, weight: str):
+    """Per-partition loss, weight, gradient and Hessian sums of the weighted log-loss.
 
-    Runs inside ``mapInPandas``: each partition emits one row holding its sums
-    flattened into one vector, so partials can be added with a JVM aggregate.
+    ``logits`` gives each row's logit and its derivatives by the ``size``
+    parameters. For logits that aren't linear in them the Hessian leaves out
+    second derivatives, which keeps it positive. Runs inside ``mapInPandas``: each
+    partition emits one row holding its sums flattened into one vector.
     """
-    d = len(beta)
 
     def run(batches):
-        g = np.zeros(d)
-        h = np.zeros((d, d))
+        g = np.zeros(size)
+        h = np.zeros((size, size))
         loss = 0.0
         wsum = 0.0
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = (np.stack(pdf[features].to_numpy()).astype(np.float64) - mean) / scale
-            x1 = np.hstack([np.ones((len(x), 1)), x])
-            y = pdf[label].to_numpy(dtype=np.float64)
-            w = pdf[weight].to_numpy(dtype=np.float64)
-            p = 0.5 * (1.0 + np.tanh(0.5 * (x1 @ beta)))
-            p = np.clip(p, 1e-12, 1 - 1e-12)
-            g += x1.T @ (w * (p - y))
-            h += (x1 * (w * p * (1 - p))[:, None]).T @ x1
-            loss -= float(np.sum(w * (y * np.log(p) + (1 - y) * np.log(1 - p))))
-            wsum += float(w.sum())
+            for low in range(0, len(pdf), DERIVED_ROWS):
+                part = pdf.iloc[low : low + DERIVED_ROWS]
+                z, by = logits(np.stack(part[features].to_numpy()).astype(np.float64))
+                y = part[label].to_numpy(dtype=np.float64)
+                w = part[weight].to_numpy(dtype=np.float64)
+                p = np.clip(0.5 * (1.0 + np.tanh(0.5 * z)), 1e-12, 1 - 1e-12)
+                g += by.T @ (w * (p - y))
+                h += (by * (w * p * (1 - p))[:, None]).T @ by
+                loss -= float(np.sum(w * (y * np.log(p) + (1 - y) * np.log(1 - p))))
+                wsum += float(w.sum())
         yield pd.DataFrame({"sums": [np.concatenate([[loss, wsum], g, h.ravel()]).tolist()]})
 
     return run
 
 
 def _sum_partials(df: DataFrame, fn) -> np.ndarray:
+    """The sum of all partitions' vectors, added up in groups of partitions first."""
     from pyspark.ml.stat import Summarizer
 
-    partial = df.mapInPandas(fn, "sums array<double>").select(array_to_vector("sums").alias("v"))
-    row = partial.select(Summarizer.metrics("sum").summary(partial.v).alias("s")).first()
-    return row["s"]["sum"].toArray()
+    added = lambda v: Summarizer.metrics("sum").summary(v)
+    partial = df.mapInPandas(fn, "sums array<double>").select(array_to_vector("sums").alias("v"), (F.spark_partition_id() % SUM_GROUPS).alias("g"))
+    grouped = partial.groupBy("g").agg(added(F.col("v")).alias("s")).select(F.col("s.sum").alias("v"))
+    return grouped.select(added(grouped.v).alias("s")).first()["s"]["sum"].toArray()
 
 
 def feature_scaling(rows: DataFrame, features: str, weight: str) -> tuple[np.ndarray, np.ndarray]:
@@ -228,47 +208,88 @@ def feature_scaling(rows: DataFrame, features: str, weight: str) -> tuple[np.nda
     return mean, np.where(sd > 0, sd, 1.0)
 
 
-def newton_step(
-    rows: DataFrame,
-    beta: np.ndarray,
-    mean: np.ndarray,
-    scale: np.ndarray,
-    features: str = "x",
-    label: str = "_y",
-    weight: str = "weight",
-    ridge: float = 1e-6,
-) -> tuple[np.ndarray, float]:
-    """One Newton update of standardised coefficients from one distributed pass; also the mean loss."""
-    d = len(beta)
-    sums = _sum_partials(rows, _newton_partials(features, label, weight, beta, mean, scale))
-    loss, wsum = sums[0], sums[1]
-    g = sums[2 : 2 + d]
-    h = sums[2 + d :].reshape(d, d)
-    reg = ridge * max(wsum, 1.0)
-    g = g + reg * np.concatenate([[0.0], beta[1:]])
-    h = h + reg * np.diag(np.concatenate([[0.0], np.ones(d - 1)]))
-    step = np.linalg.lstsq(h, g, rcond=None)[0]
-    return beta - step, loss / max(wsum, 1e-12)
-
-
-def to_head(beta: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> LinearHead:
-    """Turn standardised coefficients into a head on the raw features."""
-    coef = beta[1:] / scale
-    return LinearHead(coef.tolist(), float(beta[0] - np.sum(coef * mean)))
-
-
-def score_head(head: LinearHead, df: DataFrame, features: str = "features", out: str = "score") -> DataFrame:
+def descend(rows: DataFrame, logits: Callable, values: np.ndarray, penalty: np.ndarray, rate: float = 1.0) -> tuple[np.ndarray, float]:
+    """Parameters after ``rate`` of a Newton step on (x, _y, weight) rows, and the mean loss before it.
+
+    The step lowers the mean loss plus ``penalty`` times half the squares of the parameters.
+    """
+    ship_package(rows.sparkSession)
+    d = len(values)
+    sums = _sum_partials(rows, _newton_partials(logits, d, "x", "_y", "weight"))
+    loss, wsum = sums[0], max(sums[1], 1.0)
+    g = sums[2 : 2 + d] + wsum * penalty * values
+    h = sums[2 + d :].reshape(d, d) + wsum * np.diag(penalty)
+    return values - rate * np.linalg.lstsq(h, g, rcond=None)[0], loss / max(sums[1], 1e-12)
+
+
+@dataclass
+class NewtonHead:
+    """A logistic head in training: an intercept and coefficients on standardised features."""
+
+    mean: np.ndarray
+    scale: np.ndarray
+    beta: np.ndarray
+
+    @classmethod
+    def start(cls, mean: np.ndarray, scale: np.ndarray) -> "NewtonHead":
+        return cls(mean, scale, np.zeros(len(mean) + 1))
+
+    def logits(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        by = np.hstack([np.ones((len(x), 1)), (x - self.mean) / self.scale])
+        return by @ self.beta, by
+
+    def step(self, rows: DataFrame, rate: float = 1.0, ridge: float = 0.005) -> tuple["NewtonHead", float]:
+        """The head after ``rate`` of a Newton step on (x, _y, weight) rows, and the loss before it."""
+        penalty = ridge * np.r_[0.0, np.ones(len(self.mean))]
+        beta, loss = descend(rows, self.logits, self.beta, penalty, rate)
+        return NewtonHead(self.mean, self.scale, beta), loss
+
+    def plain(self) -> LinearHead:
+        """The same head on the raw features."""
+        coef = self.beta[1:] / self.scale
+        return LinearHead(coef.tolist(), float(self.beta[0] - np.sum(coef * self.mean)))
+
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        return self.plain().scores(rows)
+
+    @property
+    def width(self) -> int:
+        return len(self.mean)
+
+    def to_json(self) -> str:
+        return self.plain().to_json()
+
+
+def probabilities(heads: list, features: str) -> Column:
+    """What each of the ``heads`` gives as a row's melanoma probability, as an array.
+
+    Rows without features, or with a NaN among them, get 0.5.
+    """
+
+    @F.pandas_udf("array<double>")
+    def score(rows: pd.Series) -> pd.Series:
+        usable = rows.notna()
+        out = np.full((len(rows), len(heads)), NEUTRAL_SCORE)
+        if usable.any():
+            x = np.stack(rows[usable]).astype(np.float64)
+            out[usable] = np.stack([0.5 * (1.0 + np.tanh(0.5 * h.scores(x))) for h in heads], axis=1)
+        return pd.Series(list(np.where(np.isnan(out), NEUTRAL_SCORE, out)))
+
+    return score(features)
+
+
+def score_head(head, df: DataFrame, features: str = "features", out: str = "score") -> DataFrame:
     """Probability of every row; rows without usable features score 0.5."""
-    usable = F.coalesce(F.col(features).isNotNull() & ~F.exists(features, lambda x: F.isnan(x)), F.lit(False))
-    return df.withColumn(out, F.when(usable, head.probability(features)).otherwise(F.lit(NEUTRAL_SCORE)))
+    ship_package(df.sparkSession)
+    return df.withColumn(out, probabilities([head], features)[0])
 
 
-def save_head(head: LinearHead, meta: dict, state: DataFrame | None, path: str) -> str:
+def save_head(head, meta: dict, state: DataFrame | None, path: str) -> str:
     """Save a head with its metadata (threshold, classes, columns, width) and feature state."""
     from pyspark.sql import SparkSession
 
     spark = state.sparkSession if state is not None else SparkSession.getActiveSession()
-    full = dict(meta, head=head.to_json(), has_feature_state=state is not None)
+    full = dict(meta, head=head.to_json(), head_kind=type(head).__name__, has_feature_state=state is not None)
     spark.createDataFrame([(json.dumps(full, sort_keys=True),)], "meta string").write.mode("overwrite").parquet(f"{path}/meta")
     if state is not None:
         state.write.mode("overwrite").parquet(f"{path}/feature_state")
@@ -279,4 +300,7 @@ def load_head(spark, path: str):
     """Load (head, metadata, feature state or None) saved by ``save_head``."""
     meta = json.loads(spark.read.parquet(f"{path}/meta").first()["meta"])
     state = spark.read.parquet(f"{path}/feature_state") if meta.get("has_feature_state") else None
-    return LinearHead.from_json(meta["head"]), meta, state
+    from lesionkit.operators.affine import AffineHead
+
+    kind = {"AffineHead": AffineHead}.get(meta.get("head_kind"), LinearHead)
+    return kind.from_json(meta["head"]), meta, state

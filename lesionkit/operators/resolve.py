@@ -1,8 +1,8 @@
 """Matching manifest rows to files in the photo store.
 
-The store listing is a table, so every lookup is a join: candidate locations
-become rows joined on the exact path, and name-based repair joins on
-lower-cased names and stems of a catalog made unique per key first.
+The store listing is a table, so every lookup is a join on something that the
+listing was made unique by first: the end of a path for candidate locations, and
+lower-cased names and stems for repair by name. A photo is one row in each.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from lesionkit.functions.paths import (
     CANDIDATE_SUBDIRS,
     STORE_ROOT,
     basename,
-    candidate_paths,
     extension,
     is_image_name,
     stem,
@@ -52,21 +51,35 @@ def resolve_candidate_paths(
 ) -> DataFrame:
     """First existing candidate location per photo: (key, *keep, image_path, candidate).
 
-    Candidates become (key, position, path) rows and are equi-joined to the
-    listing on path; the smallest matching position wins. Every photo is kept,
-    with nulls when nothing exists; ``keep`` columns of the photos ride along.
+    Candidates, in order, are the photo's folder/name and its bare name: first
+    right in the root, then in each of ``subdirs``. So a photo asks for these two
+    ends of a path, once each, and the listing gives for every end the first
+    place that has it. Every photo is kept, with nulls when nothing
+    exists; ``keep`` columns of the photos ride along. Photos without a folder or
+    name ask for a path that no file has, which spreads them over all tasks.
     """
-    cands = photos.select(key, F.posexplode(candidate_paths("folder", "file_name", root, subdirs))).filter(
-        F.col("col").isNotNull()
-    )
-    files = listing.select(F.col("path").alias("col")).filter(F.col("col").startswith(root + "/"))
-    hits = (
-        cands.join(files, on="col", how="inner")
-        .groupBy(key)
-        .agg(F.min(F.struct(F.col("pos"), F.col("col"))).alias("_hit"))
-        .select(key, F.col("_hit.col").alias("image_path"), (F.col("_hit.pos") + 1).alias("candidate"))
+    inside = F.substr("path", F.lit(len(root) + 2))
+    places = [F.struct(F.lit(0).alias("place"), inside.alias("end"))]
+    for i, s in enumerate(subdirs, 1):
+        places.append(F.when(inside.startswith(f"{s}/"), F.struct(F.lit(i).alias("place"), F.substr(inside, F.lit(len(s) + 2)).alias("end"))))
+    ends = listing.filter(F.col("path").startswith(f"{root}/")).select("path", F.inline(F.array_compact(F.array(*places))))
+    ends = ends.groupBy("end").agg(F.min(F.struct("place", "path")).alias("_found"))
+
+    folder, name = (F.when(strip(c) != "", strip(c)) for c in ("folder", "file_name"))
+    nowhere = F.concat(F.lit("\n/"), F.col(key).cast("string"))
+    rows = photos.select(
+        key, *keep,
+        F.coalesce(F.concat(folder, F.lit("/"), name), nowhere).alias("_in_folder"),
+        F.coalesce(name, nowhere).alias("_bare"),
     )
-    return photos.select(key, *keep).join(hits, on=key, how="left")
+    for column in ("_in_folder", "_bare"):
+        rows = rows.join(ends.select(F.col("end").alias(column), F.col("_found").alias(f"{column}_found")), column, "left")
+    hits = [
+        F.when(F.col(f"{c}_found").isNotNull(), F.struct((2 * F.col(f"{c}_found.place") + i).alias("candidate"), F.col(f"{c}_found.path").alias("path")))
+        for i, c in enumerate(("_in_folder", "_bare"), 1)
+    ]
+    rows = rows.withColumn("_hit", F.array_min(F.array(*hits)))
+    return rows.select(key, *keep, F.col("_hit.path").alias("image_path"), F.col("_hit.candidate").cast("int").alias("candidate"))
 
 
 def repair_paths_by_name(photos: DataFrame, listing: DataFrame, key: str = "photo_id", root: str = STORE_ROOT) -> DataFrame:
@@ -162,9 +175,3 @@ def duplicate_file_audit(listing: DataFrame) -> DataFrame:
         .join(counts, "name_lc")
         .select("name_lc", F.col("n_paths").cast("long"), "paths", F.col("paths")[0].alias("chosen"))
     )
-
-
-def filter_existing(df: DataFrame, listing: DataFrame, path_col: str = "image_path") -> DataFrame:
-    """Keep rows whose path is set and present in the listing (a left semi join)."""
-    files = listing.select(F.col("path").alias(path_col))
-    return df.filter(F.col(path_col).isNotNull()).join(files, path_col, "left_semi").select(*df.columns)

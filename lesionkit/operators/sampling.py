@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lesionkit.functions.keyed_random import uniform
+from lesionkit.functions.keyed_random import uniform, uniform_int
 from lesionkit.operators.ranking import (
+    ROWS_PER_BUCKET,
     bucket_count,
     kth_smallest_uniform,
     range_runs,
@@ -91,22 +91,6 @@ def group_split(
     return split_assigner(df, group, holdout, test_share, seed)(df, out)
 
 
-def approx_group_split(
-    df: DataFrame,
-    group: str = "record_id",
-    holdout: float = 0.30,
-    test_share: float = 0.50,
-    seed: int = 42,
-    out: str = "split",
-) -> DataFrame:
-    """Group split by thresholding each group's keyed draw: no shuffle, shares only in expectation."""
-    u = uniform(seed, "split", group)
-    return df.withColumn(
-        out,
-        F.when(u < F.lit(holdout * test_share), "test").when(u < F.lit(holdout), "val").otherwise("train"),
-    )
-
-
 def class_counts(df: DataFrame, label: str = "label") -> DataFrame:
     """Rows per class."""
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
@@ -151,55 +135,100 @@ def weighted_resample(
     weight: str = "weight",
     carry: tuple[str, ...] = ("label",),
     first_epoch: int = 1,
+    stretch_rows: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Exactly floor(fraction N) draws with replacement per epoch, by weight.
 
-    Rows stand on a line, each as long as its weight, in the order of a keyed
-    draw; a draw is a point on the line and takes the row below it. The line is
-    cut into stretches of about equally many rows, so that points and rows meet
-    stretch by stretch. Weights may differ from row to row. They are rounded to
-    whole steps, whose sums are exact in any order. Rows without a
-    positive weight are never drawn.
+    Rows stand on a line, each as long as its weight; a draw is a point on the
+    line and takes the row there. Rows are lined up by the size class of their
+    weight, within a factor of two, and each class is cut into stretches of equal
+    length: enough of them that none has many more rows or draws than
+    ``stretch_rows``, whatever the weights. A point's stretch follows from its
+    place by arithmetic; a row stands in every stretch that it reaches into.
+    Weights are rounded to whole steps, whose sums are exact in any order. Rows
+    without a positive weight are never drawn.
     """
+    spark = weighted.sparkSession
     stats = weighted.agg(F.count(F.lit(1)).alias("n"), F.max(weight).alias("top")).first()
     per_epoch = int(math.floor(fraction * stats["n"] + 1e-9))
     steps = F.floor(F.col(weight) / F.lit(stats["top"] or 1.0) * F.lit(2.0**52 / max(stats["n"], 1))).cast("long")
-    buckets = bucket_count(stats["n"])
-    rows = weighted.select(key, *carry, steps.alias("_steps"), uniform(seed, "resample:order", key).alias("_u"))
-    rows = rows.filter(F.col("_steps") > 0).withColumn("_b", uniform_bucket(F.col("_u"), buckets))
-
-    starts, total = [], 0
-    for r in rows.groupBy("_b").agg(F.sum("_steps").alias("steps")).orderBy("_b").collect():
-        starts.append((r["_b"], total))
-        total += r["steps"]
-    if not starts:
+    rows = weighted.select(key, *carry, steps.alias("_steps")).filter(F.col("_steps") > 0)
+    # The number of binary digits; at most 53 classes.
+    rows = rows.withColumn("_class", F.length(F.bin("_steps")))
+    classes = rows.groupBy("_class").agg(F.sum("_steps").alias("steps"), F.count(F.lit(1)).alias("n")).orderBy("_class").collect()
+    if not classes:
         return weighted.select(F.lit(0).alias("epoch"), F.lit(0).cast("long").alias("draw"), key, *carry).limit(0)
-    offsets = weighted.sparkSession.createDataFrame(starts, "_b int, _start long")
-    before = Window.partitionBy("_b").orderBy("_u", key).rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.join(offsets, "_b").select(
-        "_b",
-        (F.col("_start") + F.coalesce(F.sum("_steps").over(before), F.lit(0))).alias("_at"),
-        F.struct(key, *carry).alias("_row"),
-        F.lit(None).cast("int").alias("epoch"),
-        F.lit(None).cast("long").alias("draw"),
+    total = sum(r["steps"] for r in classes)
+    table, start = [], 0
+    for r in classes:
+        draws = epochs * per_epoch * r["steps"] / total
+        width = math.ceil(r["steps"] / max(1, math.ceil(max(r["n"], draws) / stretch_rows)))
+        table.append((r["_class"], start, start + r["steps"], width))
+        start += r["steps"]
+    limits = F.array(*[F.struct(*[F.lit(v).cast("long").alias(k) for k, v in zip(("class", "start", "end", "width"), t)]) for t in table])
+
+    def stretch(at: Column, of: Column) -> Column:
+        return F.floor((at - of["start"]) / of["width"])
+
+    # Where each row starts: the steps of the buckets before its own, then of the rows before it there.
+    buckets = bucket_count(stats["n"], stretch_rows)
+    rows = rows.withColumn("_u", uniform(seed, "resample:order", key)).withColumn("_b", uniform_bucket(F.col("_u"), buckets))
+    sums = rows.groupBy("_class", "_b").agg(F.sum("_steps").alias("_sum"))
+    earlier = Window.partitionBy("_class").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select("_class", "_b", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    before = Window.partitionBy("_class", "_b").orderBy("_u", key).rowsBetween(Window.unboundedPreceding, -1)
+    mine = F.filter(limits, lambda t: t["class"] == F.col("_class"))[0]
+    placed = rows.join(sums, ["_class", "_b"]).withColumn("_of", mine).withColumn(
+        "_at", F.col("_of.start") + F.col("_before") + F.coalesce(F.sum("_steps").over(before), F.lit(0))
+    )
+    reached = F.sequence(stretch(F.col("_at"), F.col("_of")), stretch(F.col("_at") + F.col("_steps") - 1, F.col("_of")))
+    placed = placed.withColumn("_stretch", F.explode(reached)).select(
+        F.col("_class").cast("long"), "_stretch", "_at", F.struct(key, *carry).alias("_row"),
+        F.lit(None).cast("int").alias("epoch"), F.lit(None).cast("long").alias("draw"),
     )
 
-    ids = weighted.sparkSession.range(0, epochs * per_epoch)
-    size = F.lit(max(per_epoch, 1))
+    ids, size = spark.range(0, epochs * per_epoch), F.lit(max(per_epoch, 1))
     draws = ids.select((F.floor(F.col("id") / size) + first_epoch).cast("int").alias("epoch"), (F.col("id") % size).alias("draw"))
     draws = draws.withColumn("_at", F.floor(uniform(seed, "resample:point", "epoch", "draw") * F.lit(float(total))).cast("long"))
-    splits = [float("-inf"), *(float(start) for _, start in starts[1:]), float("inf")]
-    draws = draws.withColumn("_point", F.col("_at").cast("double"))
-    draws = Bucketizer(splits=splits, inputCol="_point", outputCol="_place").transform(draws)
-    numbers = F.array(*[F.lit(b) for b, _ in starts])
-    draws = draws.withColumn("_b", F.get(numbers, F.col("_place").cast("int"))).drop("_point", "_place")
+    draws = draws.withColumn("_of", F.filter(limits, lambda t: F.col("_at") < t["end"])[0])
+    draws = draws.select("epoch", "draw", "_at", F.col("_of.class").alias("_class"), stretch(F.col("_at"), F.col("_of")).alias("_stretch"))
 
-    below = Window.partitionBy("_b").orderBy("_at", F.col("draw").isNotNull())
+    below = Window.partitionBy("_class", "_stretch").orderBy("_at", F.col("draw").isNotNull())
     met = placed.unionByName(draws, allowMissingColumns=True)
     met = met.withColumn("_row", F.last("_row", ignorenulls=True).over(below.rowsBetween(Window.unboundedPreceding, 0)))
     return met.filter(F.col("draw").isNotNull()).select("epoch", "draw", "_row.*")
 
 
+def number_by_label(rows: DataFrame, key: str = "photo_id", label: str = "label") -> tuple[DataFrame, dict[int, int]]:
+    """``rows`` with their ``place`` among those of their label, from 0, and the number of rows per label."""
+    placed = rank_in_buckets(range_runs(rows, [key], "_b"), "_b", [key], by=[label], out="place").drop("_b").checkpoint()
+    return placed, {r[label]: r["n"] for r in placed.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def draw_examples(
+    placed: DataFrame, sizes: dict[int, int], first_epoch: int, epochs: int, strength: float = 0.7, seed: int = 42, label: str = "label"
+) -> DataFrame:
+    """For each epoch, as many draws with replacement as ``placed`` has rows: the drawn rows with ``epoch`` and ``draw``.
+
+    The chances are those of ``sample_weights``. As these only depend on the label, a
+    draw picks a label first and then one of its places, which leads to the row by an
+    equi-join. ``placed`` and ``sizes`` come from ``number_by_label``. A filter on
+    ``epoch`` spares all the work of the other epochs.
+    """
+    total, labels = sum(sizes.values()), sorted(sizes)
+    share = {c: (strength + (1.0 - strength) * sizes[c] / total) / (strength * len(labels) + 1.0 - strength) for c in labels}
+    u = uniform(seed, "draw:label", "epoch", "draw")
+    picked, size = F.lit(labels[-1]), F.lit(sizes[labels[-1]])
+    for c in reversed(labels[:-1]):
+        below = sum(share[k] for k in labels if k <= c)
+        picked, size = F.when(u < below, c).otherwise(picked), F.when(u < below, sizes[c]).otherwise(size)
+    ids = placed.sparkSession.range(total * epochs)
+    draws = ids.selectExpr(f"CAST(id DIV {total} AS INT) + {first_epoch} AS epoch", f"id % {total} AS draw").withColumns({
+        label: picked.cast(placed.schema[label].dataType), "place": uniform_int(seed, "draw:place", size, "epoch", "draw")
+    })
+    return draws.join(placed, [label, "place"]).drop("place")
+
+
 def epoch_batches(
     df: DataFrame,
     batch_size: int = 16,

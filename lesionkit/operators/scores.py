@@ -107,26 +107,3 @@ def ensemble(
         combined.alias("score"),
         (combined >= F.lit(0.5)).cast("int").alias("pred"),
     )
-
-
-def sanitize_array(df: DataFrame, col: str, fill: float = 0.0) -> tuple[DataFrame, DataFrame]:
-    """Replace NaN and infinite elements of an array column; also count replacements.
-
-    Returns the cleaned frame and a one-row table (rows, elements) of how many
-    rows and elements were replaced, computed in one aggregate.
-    """
-
-    def bad(x: Column) -> Column:
-        return F.isnan(x) | (x == F.lit(float("inf"))) | (x == F.lit(float("-inf")))
-
-    n_bad = F.size(F.filter(col, bad))
-    cleaned = df.withColumn(col, F.transform(col, lambda x: F.when(bad(x), F.lit(fill)).otherwise(x)))
-    counts = df.agg(F.count_if(n_bad > 0).alias("rows"), F.sum(n_bad).alias("elements"))
-    return cleaned, counts
-
-
-def class1_probability(z0: Column | str, z1: Column | str) -> Column:
-    """Softmax probability of class 1 from two logits: 1 / (1 + exp(z0 - z1))."""
-    a = F.col(z0) if isinstance(z0, str) else z0
-    b = F.col(z1) if isinstance(z1, str) else z1
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(a - b))

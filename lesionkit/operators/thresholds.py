@@ -226,15 +226,18 @@ def transfer_threshold(
     In frozen mode only validation labels influence the threshold. Fallback
     keeps the validation threshold when test precision at it meets the floor
     (compared in integers; 0 without a true positive), else uses the test-tuned one.
+    A run without validation or without test scores gets 0.5 in place of that side's threshold.
     """
     by = list(by)
+    runs = val.select(*by).union(test.select(*by)).distinct()
     from_val = recall_at_precision(val, floor, by=by).select(*by, F.col("threshold").alias("_tv"))
     from_test = recall_at_precision(test, floor, by=by).select(*by, F.col("threshold").alias("_tt"))
+    plan = runs.join(from_val, by, "left").join(from_test, by, "left").fillna(0.5, ["_tv", "_tt"])
     test_full = threshold_sweep(test, "fine", by, keep_empty=True)
-    at_val = test_full.join(from_val, by).filter(F.col("threshold") == F.col("_tv"))
+    at_val = test_full.select(*by, F.col("threshold").alias("_tv"), "tp", "fp")
     f_units = int(round(floor * 10000))
     keeps = (F.col("tp") > 0) & (F.lit(10000) * F.col("tp") >= F.lit(f_units) * (F.col("tp") + F.col("fp")))
-    plan = at_val.select(*by, "_tv", keeps.alias("_keeps")).join(from_test, by)
+    plan = plan.join(at_val, [*by, "_tv"], "left").select(*by, "_tv", "_tt", F.coalesce(keeps, F.lit(False)).alias("_keeps"))
     rows = []
     for mode in modes:
         if mode == "frozen":
@@ -251,7 +254,8 @@ def transfer_threshold(
     for r in rows[1:]:
         chosen = chosen.unionByName(r)
     counts = test_full.select(*by, "threshold", "tp", "fp", "fn", "tn")
-    rated = with_rates(chosen.join(counts, [*by, "threshold"], "left"))
+    counted = chosen.join(counts, [*by, "threshold"], "left").fillna(0, ["tp", "fp", "fn", "tn"])
+    rated = with_rates(counted)
     return rated.select(
         *by, "mode", "threshold", "source", "tp", "fp", "fn", "tn", "precision", "recall", "f1"
     )

@@ -243,9 +243,8 @@ def one_hot_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = CATEGORY_COLUMNS_WITH_CONTROL
     latest = _latest(spark, data_dir).select("photo_id", "record_id", *cols)
     vocab = feats.vocabularies(fit_rows(latest), cols)
-    sizes = {r["column"]: r["size"] for r in vocab.select("column", "size").distinct().collect()}
     coded = feats.ordinal_codes(latest, vocab, cols)
-    blocks = [feats.one_hot_block(F.col(c), sizes.get(c, 0)) for c in cols]
+    blocks = [feats.one_hot_block(F.col(c), vocab.sizes.get(c, 0)) for c in cols]
     return coded.select("photo_id", F.concat(*blocks).alias("indicators"))
 
 
@@ -277,8 +276,7 @@ def build_feature_vectors(spark: SparkSession, data_dir: str, layout: str = "ord
     elif layout == "one_hot":
         fit = fit_rows(latest).select(*CATEGORY_COLUMNS_WITH_CONTROL)
         vocab = feats.vocabularies(fit, CATEGORY_COLUMNS_WITH_CONTROL)
-        sizes = {r["column"]: r["size"] for r in vocab.select("column", "size").distinct().collect()}
-        state = feats.FittedFeatures(state.medians, state.means, vocab, sizes, state.code_moments)
+        state = feats.FittedFeatures(state.medians, state.means, vocab, state.code_moments)
         out = feats.one_hot_vector(frame, state, CATEGORY_COLUMNS_WITH_CONTROL, NUMERIC)
     else:
         raise ValueError(f"unknown layout {layout}")

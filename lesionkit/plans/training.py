@@ -5,21 +5,22 @@ features]. Training runs in epochs: each epoch takes one Newton step on that
 epoch's weighted draws, starting from the previous epoch's coefficients (one
 distributed pass per epoch), and is scored on validation photos; training
 stops once validation AUC has not strictly improved for ``patience`` epochs
-and the best epoch is kept. Validation scores of a block of epochs are
-evaluated in one distributed job.
+and the best epoch is kept. Affine fusion trains in the same way a network that
+rescales embeddings by metadata.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lesionkit.operators import features as feats
 from lesionkit.operators import manifest as mf
 from lesionkit.operators import metrics, mixing, models, sampling, thresholds
+from lesionkit.operators.affine import AffineHead
 from lesionkit.operators.history import METRIC_START
 from lesionkit.plans import preparation
 from lesionkit.session import checkpoint_root, work_dir
@@ -29,7 +30,8 @@ from lesionkit.sources.tables import read_table
 
 NUMERIC = ["age", "length_mm", "width_mm"]
 FEATURE_COLUMNS = CATEGORY_COLUMNS + NUMERIC
-EPOCH_BLOCK = 4
+BACKBONES = ("densenet_a", "effnet_b")
+EPOCH_BLOCK = 6
 BATCH_ROWS = 16
 
 
@@ -58,8 +60,8 @@ def fuse_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _split_examples(spark: SparkSession, data_dir: str, seed: int, backbone: str = "effnet_b") -> DataFrame:
-    """Photos with a usable embedding and their metadata features, split by record.
+def _split_metadata(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    """Every photo with its metadata features and its split by record.
 
     The split is null for photos without a label or record. Medians, codes and
     scaling come from train photos alone.
@@ -71,17 +73,18 @@ def _split_examples(spark: SparkSession, data_dir: str, seed: int, backbone: str
     frame = assign(preparation.feature_frame(latest, "label"))
     frame = frame.withColumn("split", F.when(labelled, F.col("split"))).checkpoint()
     state = feats.fit_features(frame.filter("split = 'train'"), NUMERIC, CATEGORY_COLUMNS)
-    vectors = feats.ordinal_vector(frame, state, NUMERIC, CATEGORY_COLUMNS)
-    examples = vectors.join(models.usable_embeddings(_embeddings(spark, data_dir), backbone), "photo_id")
-    return examples.select(
-        "photo_id", "label", "split", "embedding", "features",
-        F.concat(models.as_doubles("embedding"), F.col("features")).alias("x"),
-    )
+    return feats.ordinal_vector(frame, state, NUMERIC, CATEGORY_COLUMNS).select("photo_id", "label", "split", "features")
+
+
+def _with_embedding(photos: DataFrame, embeddings: DataFrame, backbone: str = "effnet_b") -> DataFrame:
+    """Photos that have a usable embedding, with ``x``: embedding and metadata features end to end."""
+    rows = photos.join(models.usable_embeddings(embeddings, backbone), "photo_id")
+    return rows.withColumn("x", F.concat(models.as_doubles("embedding"), F.col("features")))
 
 
 def fit_embedding_head(spark: SparkSession, data_dir: str, smoothing: float = 0.0, seed: int = 42) -> DataFrame:
     """Class-weighted linear head fitted on train; scores of val and test photos."""
-    rows = _split_examples(spark, data_dir, seed)
+    rows = _with_embedding(_split_metadata(spark, data_dir, seed), _embeddings(spark, data_dir))
     train = rows.filter(F.col("split") == "train")
     weighted = train.join(models.class_weight_column(train), "label").withColumnRenamed("class_weight", "weight")
     head = models.head_of(models.fit_head(weighted, "x", smoothing=smoothing))
@@ -89,57 +92,52 @@ def fit_embedding_head(spark: SparkSession, data_dir: str, smoothing: float = 0.
     return models.score_head(head, held, "x").select("photo_id", "split", F.col("label").cast("int"), "score")
 
 
-def fuse_affine(spark: SparkSession, data_dir: str, bounded: bool = True, seed: int = 42) -> DataFrame:
-    """Embeddings rescaled per dimension by factors and offsets fitted from metadata.
+def fuse_affine(spark: SparkSession, data_dir: str, patience: int = 3, seed: int = 42) -> DataFrame:
+    """Every usable embedding of each backbone, rescaled by factors and offsets that its photo's metadata gives.
 
-    With a linear generator and a linear head, affine fusion is a logistic
-    model on [x, x (x) t, t]. That model is fitted on train rows; its
-    interaction weights give gamma = C / w and its metadata weights give
-    beta = D w / |w|^2, which are then applied to every photo, labelled or not.
+    The network behind them is trained with a melanoma classifier on train
+    photos, until validation photos gain no more, and then applied to all photos.
     """
-    rows = _split_examples(spark, data_dir, seed)
-    dims, inputs = 32, len(FEATURE_COLUMNS)
-    emb = models.as_doubles("embedding")
-    inter = F.flatten(F.transform(emb, lambda x: F.transform("features", lambda t: x * t)))
-    design = rows.withColumn("z", F.concat(emb, inter, F.col("features")))
-    train = design.filter(F.col("split") == "train")
-    weighted = train.join(F.broadcast(models.class_weight_column(train)), "label").withColumnRenamed(
-        "class_weight", "weight"
-    )
-    head = models.fit_head(weighted, "z", max_iter=50, reg=0.01)
-    coef = head.coefficients.toArray()
-    w = coef[:dims]
-    c = coef[dims : dims + dims * inputs].reshape(dims, inputs)
-    d = coef[dims + dims * inputs :]
-    norm = float((w**2).sum()) or 1.0
-    gamma = [[(c[i, k] / w[i]) if abs(w[i]) > 1e-12 else 0.0 for k in range(inputs)] for i in range(dims)]
-    beta = [[d[k] * w[i] / norm for k in range(inputs)] for i in range(dims)]
-    fused = models.fuse_affine("embedding", "features", gamma, beta, bounded=bounded)
-    return rows.select("photo_id", "split", fused.alias("fused"))
-
-
-def fit_epochs(
-    draw_epochs: Callable[[int], DataFrame], val: DataFrame, mean: np.ndarray, scale: np.ndarray, patience: int
-) -> tuple[models.LinearHead, int, list[tuple]]:
+    metadata, embeddings, fused = _split_metadata(spark, data_dir, seed).checkpoint(), _embeddings(spark, data_dir), []
+    for backbone in BACKBONES:
+        rows = _with_embedding(metadata, embeddings, backbone).checkpoint()
+        train = rows.filter("split = 'train'")
+        examples = train.join(F.broadcast(models.class_weight_column(train)), "label").select(
+            "x", F.col("label").cast("double").alias("_y"), F.col("class_weight").alias("weight")
+        )
+        start = affine_start(examples, "weight")
+        epochs = lambda first: examples.withColumn("epoch", F.explode(F.sequence(F.lit(first), F.lit(first + EPOCH_BLOCK - 1))))
+        head = fit_epochs(epochs, rows.filter("split = 'val'"), start, patience)[0]
+        fused.append(head.rescale(rows).select("photo_id", F.lit(backbone).alias("backbone"), "split", "factor", "offset", "fused"))
+    return fused[0].unionByName(fused[1])
+
+
+def affine_start(train: DataFrame, weight: str) -> AffineHead:
+    """An affine head for the embeddings and features in ``x``, before training."""
+    scale = models.feature_scaling(train, "x", weight)[1]
+    inputs = len(FEATURE_COLUMNS)
+    return AffineHead.start(len(scale) - inputs, inputs, scale[:-inputs])
+
+
+def fit_epochs(draw_epochs: Callable[[int], DataFrame], val: DataFrame, start, patience: int) -> tuple:
     """The head of the epoch with the best validation AUC, that epoch, and one history row per epoch.
 
-    ``draw_epochs`` gives the weighted rows of a block of epochs from the given one on.
+    ``draw_epochs`` gives the weighted rows of a block of epochs from the given one
+    on. Each epoch's are made once: in the pass that takes the head one step
+    on. Validation rows are scored for a block of epochs at a time.
     """
     history, heads = [], {}
-    beta = np.zeros(len(mean) + 1)
     best_value, best_epoch, since = METRIC_START["val_auc"], None, 0
-    epoch = 0
+    head = start
     while since < patience:
-        block = list(range(epoch + 1, epoch + EPOCH_BLOCK + 1))
-        epoch_rows = draw_epochs(epoch + 1)
-        losses = {}
-        for e in block:
-            beta, losses[e] = models.newton_step(epoch_rows.filter(F.col("epoch") == e), beta, mean, scale)
-            heads[e] = models.to_head(beta, mean, scale)
-        scored = None
+        block = range(len(heads) + 1, len(heads) + EPOCH_BLOCK + 1)
+        drawn, losses = draw_epochs(block[0]), {}
         for e in block:
-            s_e = models.score_head(heads[e], val, "x").withColumn("epoch", F.lit(e))
-            scored = s_e if scored is None else scored.unionByName(s_e)
+            # Shrinking steps average over the epochs' draws instead of following the last ones.
+            head, losses[e] = head.step(drawn.filter(F.col("epoch") == e), rate=max(1.0 / e, 0.1))
+            heads[e] = head
+        scores = models.probabilities([heads[e] for e in block], "x")
+        scored = val.select("label", F.posexplode(scores).alias("place", "score")).withColumn("epoch", F.col("place") + block[0])
         auc = {r["epoch"]: r["auc"] for r in metrics.roc_auc(scored, ["epoch"], label="label").collect()}
         loss = {r["epoch"]: r["loss"] for r in metrics.cross_entropy(scored, by=["epoch"], label="label").collect()}
         for e in block:
@@ -151,18 +149,20 @@ def fit_epochs(
                 best_value, best_epoch, since = value, e, 0
             else:
                 since += 1
-            epoch = e
     best_epoch = best_epoch or 1
     return heads[best_epoch], best_epoch, history
 
 
 def save_run(
-    spark: SparkSession, out_dir: str, fitted: tuple[models.LinearHead, int, list[tuple]],
-    state: feats.FittedFeatures, val: DataFrame, test: DataFrame, floor: float,
+    spark: SparkSession, out_dir: str, fitted: tuple, state: feats.FittedFeatures,
+    val: DataFrame, test: DataFrame, floor: float, *keep: str,
 ) -> DataFrame:
-    """Pick the threshold on validation rows, write model, history, test predictions and report; the predictions."""
+    """Pick the threshold on validation rows, write model, history, test predictions and report; the predictions.
+
+    Predictions hold the ``keep`` columns of the test rows too.
+    """
     head, best_epoch, history = fitted
-    val_scores = models.score_head(head, val, "x").withColumnRenamed("label", "true_label")
+    val_scores = models.score_head(head, val, "x").select(F.lit("val").alias("run_id"), F.col("label").alias("true_label"), "score")
     pick = thresholds.recall_at_precision(val_scores, floor, label="true_label")
     threshold = pick.first()["threshold"]
 
@@ -172,7 +172,7 @@ def save_run(
         "threshold": threshold,
         "classes": [0, 1],
         "feature_columns": ["embedding:effnet_b"] + FEATURE_COLUMNS,
-        "width": len(head.coef),
+        "width": head.width,
         "best_epoch": best_epoch,
     }
     models.save_head(head, meta, state.state_table(), f"{out_dir}/model")
@@ -180,6 +180,7 @@ def save_run(
     preds = models.score_head(head, test, "x").select(
         "photo_id",
         "label",
+        *keep,
         "score",
         F.lit(threshold).alias("threshold"),
         (F.col("score") >= F.lit(threshold)).cast("int").alias("pred"),
@@ -226,31 +227,63 @@ def train_fusion_classifier(
         .select("photo_id", F.col("label").cast("int").alias("label"), "split", "x")
         .checkpoint()
     )
-    train = rows.filter(F.col("split") == "train")
-    val = rows.filter(F.col("split") == "val").withColumn("run_id", F.lit("val"))
-    test = rows.filter(F.col("split") == "test")
+    placed, sizes = sampling.number_by_label(rows.filter(F.col("split") == "train"))
+    weight = models.class_weight(sizes, F.col("label"))
+
+    def draw_epochs(first: int) -> DataFrame:
+        drawn = sampling.draw_examples(placed, sizes, first, EPOCH_BLOCK, strength, seed)
+        return drawn.select("epoch", F.col("label").cast("double").alias("_y"), "x", weight.alias("weight"))
+
+    start = models.NewtonHead.start(*models.feature_scaling(placed.withColumn("weight", weight), "x", "weight"))
+    val, test = (rows.filter(F.col("split") == s) for s in ("val", "test"))
+    return save_run(spark, out_dir, fit_epochs(draw_epochs, val, start, patience), state, val, test, floor)
 
-    class_w = models.class_weight_column(train)
-    weighted = sampling.sample_weights(train, strength=strength).checkpoint()
+
+@dataclass
+class MixedTraining:
+    """A stored split ready for training on blended examples."""
+
+    rows: DataFrame
+    state: feats.FittedFeatures
+    train: DataFrame
+    draw_epochs: Callable[[int], DataFrame]
+
+    def held(self, split: str) -> DataFrame:
+        return self.rows.filter(F.col("split") == split)
+
+
+def mixed_training(
+    spark: SparkSession, data_dir: str, split_set: str, out_dir: str, strength: float, smoothing: float, seed: int
+) -> MixedTraining:
+    """The photos of a stored split with embedding and metadata, and the blended examples of each epoch.
+
+    An epoch draws as many examples as there are train photos, in batches that
+    CutMix and MixUp blend. A blended or smoothed label counts as a share of each
+    class, at that class's weight.
+    """
+    checkpoint_root(spark)
+    photos = preparation.import_stored_splits(spark, data_dir, f"{out_dir}/splits").filter(F.col("split_set") == split_set)
+    metadata = preparation.feature_frame(_latest(spark, data_dir)).drop("record_id")
+    frame = photos.select("photo_id", "split", "label").join(metadata, "photo_id", "left").checkpoint()
+    state = feats.fit_features(frame.filter("split = 'train'"), NUMERIC, CATEGORY_COLUMNS)
+    vectors = feats.ordinal_vector(frame, state, NUMERIC, CATEGORY_COLUMNS).select("photo_id", "split", "label", "features")
+    rows = _with_embedding(vectors, _embeddings(spark, data_dir)).checkpoint()
+    placed, sizes = sampling.number_by_label(rows.filter(F.col("split") == "train").drop("x"))
 
     def draw_epochs(first: int) -> DataFrame:
-        """Weighted training rows of the next block of epochs, with the number of times each is drawn."""
-        draws = sampling.weighted_resample(weighted, 1.0, EPOCH_BLOCK, seed, first_epoch=first)
-        per_epoch = draws.groupBy("epoch", "photo_id").agg(F.count(F.lit(1)).alias("_draws"))
-        return (
-            per_epoch.join(train, "photo_id")
-            .join(F.broadcast(class_w), "label")
-            .withColumn("weight", F.col("class_weight") * F.col("_draws"))
-            .select("epoch", F.col("label").cast("double").alias("_y"), "x", "weight")
-            .checkpoint()
+        drawn = sampling.draw_examples(placed, sizes, first, EPOCH_BLOCK, strength, seed).withColumns({
+            "batch": F.floor(F.col("draw") / BATCH_ROWS), "slot": (F.col("draw") % BATCH_ROWS).cast("int")
+        })
+        batches = mixing.gather_batches(drawn, "photo_id", "label", "embedding", "features", by=("epoch", "batch"))
+        mixed = mixing.blend_members(mixing.pair_members(batches, seed=seed), mixing.mix_weight(seed=seed), "features")
+        examples = mixed.select(
+            "epoch", "soft_label", F.concat(models.as_doubles("embedding"), F.col("features")).alias("x"), F.lit(1.0).alias("weight")
         )
+        shares = models.soft_rows(examples, "soft_label", smoothing=smoothing)
+        return shares.select("epoch", "_y", "x", (F.col("weight") * models.class_weight(sizes, F.col("_y"))).alias("weight"))
 
-    mean, scale = models.feature_scaling(
-        train.join(F.broadcast(class_w), "label").withColumnRenamed("class_weight", "weight"), "x", "weight"
-    )
-
-    fitted = fit_epochs(draw_epochs, val, mean, scale, patience)
-    return save_run(spark, out_dir, fitted, state, val, test, floor)
+    train = rows.filter(F.col("split") == "train").withColumn("weight", models.class_weight(sizes, F.col("label")))
+    return MixedTraining(rows, state, train, draw_epochs)
 
 
 def train_on_mixed_examples(
@@ -266,46 +299,36 @@ def train_on_mixed_examples(
 ) -> DataFrame:
     """Train on a stored split with examples blended by CutMix and MixUp; score its test photos.
 
-    A blended or smoothed label counts as a share of each class, at that class's
-    weight. Saves and returns the same as ``train_fusion_classifier``.
+    Saves and returns the same as ``train_fusion_classifier``.
     """
     out_dir = out_dir or work_dir(spark, "mixed_training")
-    checkpoint_root(spark)
-    photos = preparation.import_stored_splits(spark, data_dir, f"{out_dir}/splits").filter(F.col("split_set") == split_set)
-    metadata = preparation.feature_frame(_latest(spark, data_dir)).drop("record_id")
-    frame = photos.select("photo_id", "split", "label").join(metadata, "photo_id", "left").checkpoint()
-    state = feats.fit_features(frame.filter("split = 'train'"), NUMERIC, CATEGORY_COLUMNS)
-    vectors = feats.ordinal_vector(frame, state, NUMERIC, CATEGORY_COLUMNS)
-    rows = (
-        vectors.join(models.usable_embeddings(_embeddings(spark, data_dir), "effnet_b"), "photo_id")
-        .select("photo_id", "split", "label", "embedding", "features")
-        .withColumn("x", F.concat(models.as_doubles("embedding"), F.col("features")))
-        .checkpoint()
-    )
-    train = rows.filter(F.col("split") == "train")
-    class_w = models.class_weight_column(train)
-    weighted = sampling.sample_weights(train, strength=strength).checkpoint()
+    data = mixed_training(spark, data_dir, split_set, out_dir, strength, smoothing, seed)
+    start = models.NewtonHead.start(*models.feature_scaling(data.train, "x", "weight"))
+    fitted = fit_epochs(data.draw_epochs, data.held("val"), start, patience)
+    return save_run(spark, out_dir, fitted, data.state, data.held("val"), data.held("test"), floor)
 
-    def draw_epochs(first: int) -> DataFrame:
-        draws = sampling.weighted_resample(weighted, 1.0, EPOCH_BLOCK, seed, first_epoch=first)
-        batches = draws.withColumns({
-            "batch": F.floor(F.col("draw") / BATCH_ROWS), "slot": (F.col("draw") % BATCH_ROWS).cast("int")
-        })
-        mixed = mixing.mix_examples(mixing.plan_batches(batches, seed=seed), train, seed=seed)
-        examples = mixed.join(train.select("photo_id", "features"), "photo_id").select(
-            "epoch", "soft_label", F.concat(models.as_doubles("embedding"), F.col("features")).alias("x"), F.lit(1.0).alias("weight")
-        )
-        shares = models.soft_rows(examples, "soft_label", smoothing=smoothing)
-        return (
-            shares.join(class_w.withColumnRenamed("label", "_class"), F.col("_y") == F.col("_class"))
-            .select("epoch", "_y", "x", (F.col("weight") * F.col("class_weight")).alias("weight"))
-            .checkpoint()
-        )
 
-    mean, scale = models.feature_scaling(train.join(class_w, "label"), "x", "class_weight")
-    held = {s: rows.filter(F.col("split") == s) for s in ("val", "test")}
-    fitted = fit_epochs(draw_epochs, held["val"].withColumn("run_id", F.lit("val")), mean, scale, patience)
-    return save_run(spark, out_dir, fitted, state, held["val"].withColumn("run_id", F.lit("val")), held["test"], floor)
+def train_affine_fusion(
+    spark: SparkSession,
+    data_dir: str,
+    split_set: str = "s1",
+    out_dir: str | None = None,
+    patience: int = 12,
+    strength: float = 0.7,
+    smoothing: float = 0.05,
+    floor: float = 0.40,
+    seed: int = 42,
+) -> DataFrame:
+    """Train a metadata-driven rescale of the embeddings together with the classifier; score the test photos.
+
+    Examples and stopping are those of ``train_on_mixed_examples``. Each test photo
+    comes with the factor and offset that its metadata gives to its embedding.
+    """
+    out_dir = out_dir or work_dir(spark, "affine_training")
+    data = mixed_training(spark, data_dir, split_set, out_dir, strength, smoothing, seed)
+    fitted = fit_epochs(data.draw_epochs, data.held("val"), affine_start(data.train, "weight"), patience)
+    test = fitted[0].rescale(data.held("test"))
+    return save_run(spark, out_dir, fitted, data.state, data.held("val"), test, floor, "factor", "offset")
 
 
 def score_saved(spark: SparkSession, model_dir: str, latest: DataFrame, embeddings: DataFrame) -> DataFrame:
@@ -359,7 +382,7 @@ def cutmix_boxes(spark: SparkSession, data_dir: str, size: int = 224, seed: int
 
 def mixup_blend(spark: SparkSession, data_dir: str, epochs: int = 10, seed: int = 42) -> DataFrame:
     """MixUp of embeddings and labels within batches of examples holding a positive."""
-    examples = assemble_examples(spark, data_dir)
-    batches = sampling.epoch_batches(examples.select("photo_id", "label"), 16)
-    plan = mixing.mix_plan(batches, epochs, 1, 0.0, 1.0, seed)
-    return mixing.mixup_blend(plan, examples.select("photo_id", "embedding"), 0.4, seed)
+    examples = assemble_examples(spark, data_dir).select("photo_id", "label", "embedding")
+    batches = mixing.gather_batches(sampling.epoch_batches(examples, 16, carry=("label", "embedding")), "photo_id", "label", "embedding")
+    batches = batches.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    return mixing.blend_members(mixing.pair_members(batches, 1, 0.0, 1.0, seed), mixing.mix_weight(seed=seed))

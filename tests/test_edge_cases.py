@@ -242,33 +242,7 @@ def test_epoch_summary_skips_bad_batches(spark):
     assert got["accuracy"] == pytest.approx(10 / 16)
 
 
-def test_resolve_columns_prefers_encoded_label_and_first_path(spark):
-    from lesionkit.operators.manifest import resolve_columns
-
-    df = spark.createDataFrame([(1, "no", "/a.jpg", "/b.jpg")], "label_encoded int, melanoma string, abs_path string, path string")
-    row = resolve_columns(df).first()
-    assert (row["label"], row["image_path"]) == (1, "/a.jpg")
-    text = spark.createDataFrame([(" Yes ", "/p.jpg"), ("true", "/q.jpg")], "melanoma string, path string")
-    assert [r["label"] for r in resolve_columns(text).collect()] == [1, 0]
-    with pytest.raises(ValueError):
-        resolve_columns(spark.createDataFrame([("x",)], "melanoma string"))
-
-
-def test_array_sanitizing_counts_replacements(spark):
-    from lesionkit.operators.scores import class1_probability, sanitize_array
-
-    df = spark.createDataFrame([([1.0, float("nan")],), ([float("inf"), 2.0],), ([3.0],)], "v array<double>")
-    cleaned, counts = sanitize_array(df, "v")
-    assert [r["v"] for r in cleaned.collect()] == [[1.0, 0.0], [0.0, 2.0], [3.0]]
-    assert tuple(counts.first()) == (2, 2)
-    p = spark.range(1).select(class1_probability(F.lit(0.0), F.lit(0.0)).alias("p")).first()["p"]
-    assert p == pytest.approx(0.5)
-
-
-def test_filter_existing_and_shuffled_batches(spark):
-    listing = spark.createDataFrame([("/a",), ("/b",)], "path string")
-    df = spark.createDataFrame([(1, "/a"), (2, None), (3, "/c")], "photo_id long, image_path string")
-    assert [r[0] for r in resolve.filter_existing(df, listing).collect()] == [1]
+def test_shuffled_batches(spark):
     photos = spark.range(50).select(F.col("id").alias("photo_id"), F.lit(0).alias("label"))
     b = sampling.epoch_batches(photos, 16, order="shuffled")
     sizes = sorted(r["n"] for r in b.groupBy("batch").agg(F.count("*").alias("n")).collect())
@@ -291,9 +265,9 @@ def test_vocabulary_codes_follow_code_points(spark):
     # Made-up category values with accents, dashes, case, padding and a null.
     vals = ["b", "a", "C", "é", "ø", "e—x", "ab", "a", "", " z", "Z", "zz", "été", None]
     df = spark.createDataFrame([(v,) for v in vals], "c string")
-    got = [r["value"] for r in feats.vocabularies(df, ["c"]).orderBy("code").collect()]
+    got = [r["value"] for r in feats.vocabularies(df, ["c"]).table.orderBy("code").collect()]
     assert got == sorted({v if v is not None else "missing" for v in vals})
-    sizes = {r["size"] for r in feats.vocabularies(df, ["c"]).collect()}
+    sizes = set(feats.vocabularies(df, ["c"]).sizes.values())
     assert sizes == {len(got)}
 
 
@@ -302,7 +276,7 @@ def test_vocabulary_codes_with_shared_prefix_across_partitions(spark):
     notes = [f"follow-up note {i * 7919 % 5003:05d} é" for i in range(5003)]
     df = spark.createDataFrame([(n, "x" if i % 2 else "y") for i, n in enumerate(notes)], "note string, other string")
     vocab = feats.vocabularies(df.repartition(9), ["note", "other"])
-    got = {(r["column"], r["value"]): (r["code"], r["size"]) for r in vocab.collect()}
+    got = {(r["column"], r["value"]): (r["code"], vocab.sizes[r["column"]]) for r in vocab.table.collect()}
     ordered = sorted(set(notes))
     assert all(got[("note", v)] == (i, len(ordered)) for i, v in enumerate(ordered))
     assert got[("other", "x")] == (0, 2) and got[("other", "y")] == (1, 2)

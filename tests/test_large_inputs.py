@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lesionkit.operators import features, images, metrics, sampling
+from lesionkit.operators import features, images, metrics, resolve, sampling, thresholds
 from lesionkit.plans import preparation
 
 
@@ -58,3 +58,77 @@ def test_image_jobs_leave_the_session_as_it_was(spark):
     pixels = spark.createDataFrame([("a", 1, 1, 3, bytearray(b"abc"))], schema)
     assert images.decode(pixels).count() == 1
     assert spark.conf.get(key) == before
+
+
+def test_resampling_plan_does_not_grow_with_the_rows(spark):
+    df = spark.range(5_000).select(F.col("id").alias("photo_id"), F.lit(1).alias("label"), F.lit(1.0).alias("weight"))
+    plans = [
+        sampling.weighted_resample(df, 1.0, 1, stretch_rows=rows)._jdf.queryExecution().optimizedPlan().toString() for rows in (5_000, 50)
+    ]
+    assert len(plans[1]) < 1.1 * len(plans[0])
+
+
+def test_resampling_when_one_row_has_nearly_all_the_weight(spark):
+    weight = F.when(F.col("id") == 7, 1e6).otherwise(1.0 + F.col("id") % 2)
+    df = spark.range(4_000).select(F.col("id").alias("photo_id"), F.lit(1).alias("label"), weight.alias("weight"))
+    draws = [r["photo_id"] for r in sampling.weighted_resample(df, 1.0, 5, stretch_rows=100).select("photo_id").collect()]
+    assert len(draws) == 20_000 and 50 < sum(p != 7 for p in draws) < 200
+
+
+def test_common_values_are_coded_without_a_shuffle_and_do_not_pile_up(spark):
+    """Made-up notes: nine of ten rows lack one, the others have their own."""
+    note = F.when(F.col("id") % 10 == 0, F.concat(F.lit("note "), F.col("id").cast("string")))
+    df = spark.range(20_000).select(F.col("id").alias("photo_id"), note.alias("note"), (F.col("id") % 3).cast("string").alias("site"))
+    vocab = features.vocabularies(df, ["note", "site"])
+    assert vocab.frequent == {"note": {"missing": 0}, "site": {"0": 0, "1": 1, "2": 2}}
+    coded = features.ordinal_codes(df, vocab, ["note", "site"])
+    assert coded.where("note = 0").count() == 18_000 and coded.select("note").distinct().count() == 2_001
+    only_site = features.ordinal_codes(df, vocab, ["site"])
+    assert "Join" not in only_site._jdf.queryExecution().executedPlan().toString()
+    spread = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = features.ordinal_codes(df, vocab, ["note"])
+        sizes = [r["n"] for r in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", spread[0])
+        spark.conf.set("spark.sql.adaptive.enabled", spread[1])
+    assert max(sizes) < 1.5 * 20_000 / 8
+
+
+def test_indicator_places_equal_the_dense_vector(spark):
+    fit = spark.createDataFrame([("a", "x"), ("b", None), ("c", "y")], "p string, q string")
+    df = spark.createDataFrame([("b", "y"), ("new", None), ("new", "new")], "p string, q string")
+    vocab = features.vocabularies(fit, ["p", "q"])
+    coded = features.ordinal_codes(df, vocab, ["p", "q"])
+    dense = F.concat(*[features.one_hot_block(F.col(c), vocab.sizes[c]) for c in ("p", "q")])
+    for row in coded.select(features.one_hot_places(coded, vocab, ["p", "q"]).alias("ones"), dense.alias("dense")).collect():
+        assert row["ones"] == [i for i, v in enumerate(row["dense"]) if v == 1.0]
+
+
+def test_candidate_lookup_has_one_row_per_photo(spark):
+    """Made-up store in which many folders hold a file of one name."""
+    root = "/store/lesion_photos"
+    files = [f"{root}/f{i}/img.jpg" for i in range(2_000)] + [f"{root}/images/img.jpg", f"{root}/data/images/x/a.png", f"{root}/images/x/a.png"]
+    photos = [(i, f" f{i} ", "img.jpg") for i in range(2_000)]
+    photos += [(3000, None, "img.jpg"), (3001, "x", "a.png"), (3002, "images/x", "a.png"), (3003, "x", None), (3004, "", "a.png")]
+    listing = spark.createDataFrame([(f,) for f in files], "path string")
+    df = spark.createDataFrame(photos, "photo_id long, folder string, file_name string")
+    found = resolve.resolve_candidate_paths(df, listing)
+    got = {r["photo_id"]: (r["image_path"], r["candidate"]) for r in found.collect()}
+    assert all(got[i] == (files[i], 1) for i in range(2_000))
+    assert got[3000] == (f"{root}/images/img.jpg", 4) and got[3001] == (f"{root}/images/x/a.png", 3)
+    assert got[3002] == (f"{root}/images/x/a.png", 1) and got[3003] == got[3004] == (None, None)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate") == 2  # both on the side of the listing
+
+
+def test_threshold_transfer_keeps_runs_with_one_side(spark):
+    rows = [("both", i % 2, i / 10) for i in range(10)]
+    side = lambda name: spark.createDataFrame([*rows, *[(name, i % 2, i / 10) for i in range(10)]], "run_id string, true_label int, score double")
+    got = {(r["run_id"], r["mode"]): r for r in thresholds.transfer_threshold(side("val only"), side("test only")).collect()}
+    assert len(got) == 9
+    assert all(got["val only", m][c] == 0 for m in ("frozen", "fallback", "retune") for c in ("tp", "fp", "fn", "tn"))
+    assert got["val only", "retune"]["threshold"] == got["test only", "frozen"]["threshold"] == 0.5
+    assert got["test only", "frozen"]["tp"] + got["test only", "frozen"]["fn"] == 5

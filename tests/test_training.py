@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lesionkit.operators import metrics, mixing, models
+from lesionkit.operators.affine import AffineHead
 from lesionkit.plans import preparation, training
 from lesionkit.session import work_dir
 from lesionkit.sources.tables import read_table, table_path
@@ -32,10 +34,11 @@ def test_validation_photos_do_not_influence_the_head(spark, sf001):
 def test_blended_examples_mix_vector_and_label_alike(spark):
     rows = [(8, b, s, 10 * b + s, int(s == 0), [float(10 * b + s), 1.0]) for b in range(40) for s in range(4)]
     df = spark.createDataFrame(rows, "epoch int, batch long, slot int, photo_id long, label int, embedding array<double>")
-    plan = mixing.plan_batches(df)
+    batches = mixing.gather_batches(df, "photo_id", "label", "embedding", by=("epoch", "batch"))
+    plan = mixing.pair_members(batches)
     modes = {r["batch"]: r["mode"] for r in plan.collect()}
     assert set(modes.values()) == {"clean", "cutmix", "mixup"}
-    got = mixing.mix_examples(plan, df.select("photo_id", "embedding")).collect()
+    got = mixing.blend_members(plan, mixing.mix_weight()).collect()
     assert len(got) == 160
     for r in got:
         own, other, mix = r["photo_id"], r["partner_photo_id"], r["mix"]
@@ -57,18 +60,63 @@ def test_training_on_mixed_examples(spark, sf01):
     assert models.load_head(spark, f"{out}/model")[1]["best_epoch"] == history.index(max(history)) + 1
 
 
-def test_affine_fusion_with_zero_weights_changes_nothing(spark):
-    row = spark.createDataFrame([([1.5, -2.0], [3.0, 4.0, 5.0])], "x array<double>, t array<double>")
-    zero = [[0.0] * 3] * 2
-    assert row.select(models.fuse_affine("x", "t", zero, zero)).first()[0] == [1.5, -2.0]
-    shifted = row.select(models.fuse_affine("x", "t", [[1.0, 0, 0], [0, 0, 0]], [[0, 0, 0], [0, 1.0, 0]])).first()[0]
-    assert shifted == [(1 + 3) * 1.5, -2.0 + 4]
+def made_up_head(dims: int = 3, inputs: int = 2) -> AffineHead:
+    """A head with random weights everywhere."""
+    draw = np.random.default_rng(1)
+    head = AffineHead.start(dims, inputs, np.arange(1.0, dims + 1), units=4)
+    head.values = draw.normal(size=len(head.values))
+    return head
+
+
+def test_affine_head_starts_without_effect_and_saves_whole(spark):
+    head = AffineHead.start(2, 3, np.ones(2))
+    row = spark.createDataFrame([([1.5, -2.0, 3.0, 4.0, 5.0],)], "x array<double>")
+    assert head.rescale(row).first()[1:] == ([1.0, 1.0], [0.0, 0.0], [1.5, -2.0])
+    x = np.random.default_rng(2).normal(size=(9, 5))
+    assert np.allclose(AffineHead.from_json(made_up_head().to_json()).scores(x), made_up_head().scores(x))
+
+
+def test_affine_derivatives_equal_small_differences():
+    head, x = made_up_head(), np.random.default_rng(3).normal(size=(20, 5))
+    start, by = head.logits(x)
+    assert np.allclose(start, head.scores(x))
+    for k in range(len(head.values)):
+        head.values[k] += 1e-6
+        assert np.allclose((head.scores(x) - start) / 1e-6, by[:, k], atol=1e-4)
+        head.values[k] -= 1e-6
+
+
+def test_affine_head_learns_what_a_linear_one_cannot(spark):
+    """Made-up examples whose first dimension counts for one half of the photos and against the other."""
+    draw = np.random.default_rng(4)
+    x, t = draw.normal(size=(3000, 3)), draw.choice([-1.0, 1.0], size=(3000, 1))
+    y = ((1.0 + 0.45 * t[:, 0]) * x[:, 0] - 1.4 * t[:, 0] + x[:, 1] * (1.0 - 0.45 * t[:, 0]) > 0).astype(float)
+    rows = [(a.tolist(), b, 1.0) for a, b in zip(np.hstack([x, t]), y.tolist())]
+    df = spark.createDataFrame(rows, "x array<double>, _y double, weight double").repartition(3).persist()
+    losses = {}
+    for name, head in (("linear", models.NewtonHead.start(np.zeros(4), np.ones(4))), ("affine", AffineHead.start(3, 1, np.ones(3)))):
+        for _ in range(12):
+            head, losses[name] = head.step(df, rate=0.7, ridge=1e-4)
+    assert losses["affine"] < 0.8 * losses["linear"]
+
+
+def test_affine_training_keeps_its_laws(spark, sf01):
+    out = work_dir(spark, "affine")
+    got = training.train_affine_fusion(spark, sf01, out_dir=out, patience=4)
+    rows = got.collect()
+    assert len({r["threshold"] for r in rows}) == 1
+    assert all(0.5 <= f <= 1.5 for r in rows for f in r["factor"]) and all(0 <= r["score"] <= 1 for r in rows)
+    assert any(f != 1.0 for r in rows for f in r["factor"])
+    head = models.load_head(spark, f"{out}/model")[0]
+    assert isinstance(head, AffineHead) and head.dims == 32
+    assert metrics.roc_auc(got.withColumn("run_id", F.lit("t")), label="label").first()["auc"] >= 0.60
 
 
 def test_fusion_jobs_cover_every_usable_embedding(spark, sf001):
     usable = {b: models.usable_embeddings(read_table(spark, sf001, "photo_embeddings"), b) for b in ("densenet_a", "effnet_b")}
-    affine = training.fuse_affine(spark, sf001)
-    assert affine.count() == usable["effnet_b"].join(read_table(spark, sf001, "photo_manifest"), "photo_id", "left_semi").count()
+    manifest = read_table(spark, sf001, "photo_manifest")
+    affine = {r["backbone"]: r["count"] for r in training.fuse_affine(spark, sf001).groupBy("backbone").count().collect()}
+    assert affine == {b: rows.join(manifest, "photo_id", "left_semi").count() for b, rows in usable.items()}
     concat = training.fuse_concat(spark, sf001)
     assert {r[0] for r in concat.select(F.size("fused")).distinct().collect()} == {32 + 32 + 11}
     assert concat.count() == usable["densenet_a"].join(usable["effnet_b"], "photo_id").count()
