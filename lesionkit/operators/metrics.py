@@ -16,6 +16,8 @@ from lesionkit.operators.thresholds import _ratio, with_rates
 # Fixed-width score buckets used to split running sums; scores are clamped
 # into [0, 1] for bucketing only, which keeps buckets monotone in the score.
 SCORE_BUCKETS = 65_536
+# Values that a sketch keeps per level; its rank error is then about 0.1 %.
+SKETCH_SIZE = 1600
 
 
 def _score_bucket(score: Column, buckets: int = SCORE_BUCKETS) -> Column:
@@ -240,10 +242,48 @@ def approx_roc_auc(df: DataFrame, by=("run_id",), label: str = "true_label", sco
     return roc_auc(df.select(*by, F.col(label), (b / F.lit(float(buckets))).alias(score)), by, label, score)
 
 
+def summarise_scores(df: DataFrame, by: list[str], label: str = "true_label", score: str = "score") -> DataFrame:
+    """Per group and class, the number of scores and a quantile sketch of them, of bounded size.
+
+    Sketches of different rows can be merged, so that later scores add to a stored summary.
+    """
+    return df.groupBy(*by, (F.col(label) == 1).alias("positive")).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double(F.col(score).cast("double"), SKETCH_SIZE).alias("sketch")
+    )
+
+
+def auc_from_summaries(summaries: DataFrame, by: list[str], points: int = 256) -> DataFrame:
+    """(positives, negatives, auc) per group from one summary per class: exact counts, AUC within 0.01.
+
+    The AUC is that of ``points`` scores of each class at even ranks, ties counting
+    half. Null when a class is absent.
+    """
+    side = lambda positive, c: F.max(F.when((F.col("positive") == positive) & (F.col("n") > 0), F.col(c)))
+    wide = summaries.groupBy(*by).agg(
+        F.coalesce(side(True, "n"), F.lit(0)).alias("positives"),
+        F.coalesce(side(False, "n"), F.lit(0)).alias("negatives"),
+        side(True, "sketch").alias("_high"),
+        side(False, "sketch").alias("_low"),
+    )
+    ranks = F.lit([(i + 0.5) / points for i in range(points)])
+    wide = wide.withColumns({c: F.kll_sketch_get_quantile_double(c, ranks) for c in ("_high", "_low")})
+
+    def wins(high: Column) -> Column:
+        below = F.filter("_low", lambda s: s <= high)
+        return F.size(below) - 0.5 * F.size(F.filter(below, lambda s: s == high))
+
+    auc = F.aggregate("_high", F.lit(0.0), lambda total, s: total + wins(s)) / float(points**2)
+    return wide.select(*by, "positives", "negatives", F.when((F.col("positives") > 0) & (F.col("negatives") > 0), auc).alias("auc"))
+
+
 def roc_curve(df: DataFrame, by=("run_id",), label: str = "true_label", score: str = "score") -> DataFrame:
     """FPR and TPR at every distinct score, descending, with a first point at +inf."""
+    return roc_points(score_counts(df, by, label, score), by)
+
+
+def roc_points(c: DataFrame, by=("run_id",)) -> DataFrame:
+    """``roc_curve`` from the rows of ``score_counts``."""
     by = list(by)
-    c = score_counts(df, by, label, score)
     totals = c.groupBy(*by).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     pts = c.join(totals, by).select(
         *by,
@@ -262,8 +302,12 @@ def roc_curve(df: DataFrame, by=("run_id",), label: str = "true_label", score: s
 
 def pr_curve(df: DataFrame, by=("run_id",), label: str = "true_label", score: str = "score") -> DataFrame:
     """Precision and recall at every distinct score, with prevalence and step-wise average precision."""
+    return precision_points(score_counts(df, by, label, score), by)
+
+
+def precision_points(c: DataFrame, by=("run_id",)) -> DataFrame:
+    """``pr_curve`` from the rows of ``score_counts``."""
     by = list(by)
-    c = score_counts(df, by, label, score)
     totals = c.groupBy(*by).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     pts = c.join(totals, by).select(
         *by,

@@ -48,33 +48,26 @@ def view_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return _averaged(spark, data_dir).select("run_id", "photo_id", "true_label", F.col("views").cast("long"), "score")
 
 
-def evaluate_scores(averaged: DataFrame, floor: float = 0.40) -> dict[str, DataFrame]:
-    """Report row, predictions, curves and histogram for view-averaged scores of some runs."""
-    auc = metrics.roc_auc(averaged)
+def report_scores(averaged: DataFrame, counts: DataFrame, floor: float = 0.40) -> DataFrame:
+    """One row per run: AUC, the threshold tuned for recall at a precision, and the counts and metrics there.
+
+    ``counts`` are the rows of ``metrics.score_counts``.
+    """
     pick = thresholds.recall_at_precision(averaged, floor)
-    report = (
-        auc.join(pick, "run_id")
-        .select(
-            "run_id",
-            (F.col("positives") + F.col("negatives")).cast("long").alias("photos"),
-            "positives",
-            "auc",
-            "threshold",
-            "tn",
-            "fp",
-            "fn",
-            "tp",
-        )
-    )
-    report = thresholds.with_rates(report).select(
-        "run_id", "photos", "positives", "auc", "threshold", "tn", "fp", "fn", "tp", "precision", "recall", "f1", "accuracy"
-    )
-    predictions = scores.apply_threshold(averaged, pick.select("run_id", "threshold"))
+    report = metrics.auc_from_counts(counts).join(pick, "run_id").withColumn("photos", F.col("positives") + F.col("negatives"))
+    columns = ["run_id", "photos", "positives", "auc", "threshold", "tn", "fp", "fn", "tp"]
+    return thresholds.with_rates(report.select(columns)).select(*columns, "precision", "recall", "f1", "accuracy")
+
+
+def evaluate_scores(averaged: DataFrame, counts: DataFrame, floor: float = 0.40) -> dict[str, DataFrame]:
+    """Report row, predictions, curves and histogram for view-averaged scores of some runs."""
+    report = report_scores(averaged, counts, floor)
+    predictions = scores.apply_threshold(averaged, report.select("run_id", "threshold"))
     return {
         "report": report,
         "predictions": predictions.select("run_id", "photo_id", "true_label", "score", "pred"),
-        "roc": metrics.roc_curve(averaged),
-        "pr": metrics.pr_curve(averaged),
+        "roc": metrics.roc_points(counts),
+        "pr": metrics.precision_points(counts),
         "histogram": metrics.score_histogram(averaged),
     }
 
@@ -87,15 +80,35 @@ def evaluate_run(spark: SparkSession, data_dir: str, run_id: str = HEADLINE_RUN,
     """
     vs = _view_scores(spark, data_dir).filter(F.col("run_id") == run_id)
     averaged = scores.view_average(vs).persist()
-    tables = evaluate_scores(averaged)
+    counts = metrics.score_counts(averaged).persist()
+    tables = evaluate_scores(averaged, counts)
     target = out_dir or work_dir(spark, "evaluate_run")
     write_run(tables, target)
+    counts.unpersist()
     averaged.unpersist()
     return spark.read.parquet(f"{target}/report").filter(F.col("run_id") == run_id).select(
         *tables["report"].columns
     )
 
 
+def evaluate_by_lesion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run judged by lesion: the mean score of a lesion's photos, which is positive when any of them is.
+
+    Photos without a lesion record are lesions of their own.
+    """
+    records = latest_rows(read_table(spark, data_dir, "photo_manifest")).select("photo_id", "record_id")
+    photos = _averaged(spark, data_dir).join(records, "photo_id", "left")
+    alone = F.when(F.col("record_id").isNull(), F.col("photo_id"))
+    lesions = photos.groupBy("run_id", "record_id", alone.alias("alone")).agg(
+        F.round(F.avg("score"), 9).alias("score"), F.max("true_label").alias("true_label"), F.count(F.lit(1)).alias("photos")
+    )
+    report = report_scores(lesions, metrics.score_counts(lesions)).withColumnRenamed("photos", "lesions")
+    sizes = lesions.groupBy("run_id").agg(F.sum("photos").alias("photos"))
+    return report.join(sizes, "run_id").select(
+        "run_id", "photos", "lesions", "positives", "auc", "threshold", "tn", "fp", "fn", "tp", "precision", "recall", "f1"
+    )
+
+
 def ensemble_two_runs(spark: SparkSession, data_dir: str, run_a: str = ENSEMBLE_RUNS[0], run_b: str = ENSEMBLE_RUNS[1], weights=(0.5, 0.5)) -> DataFrame:
     """Weighted sum of two runs' view-averaged scores per photo both scored."""
     return scores.ensemble(_averaged(spark, data_dir), run_a, run_b, *weights)

@@ -14,6 +14,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +28,7 @@ from lesionkit.operators.affine import AffineHead
 from lesionkit.operators.history import METRIC_START
 from lesionkit.plans import preparation
 from lesionkit.session import checkpoint_root, work_dir
-from lesionkit.sources.schemas import CATEGORY_COLUMNS
+from lesionkit.sources.schemas import CATEGORY_COLUMNS, CATEGORY_COLUMNS_WITH_CONTROL
 from lesionkit.sources.sinks import write_table
 from lesionkit.sources.tables import read_table
 
@@ -368,6 +372,58 @@ def score_with_saved_model(
     return scored.select("photo_id", "split", F.col("label").cast("int"), "score", "threshold", "pred")
 
 
+def screen_new_photos(
+    spark: SparkSession, data_dir: str, split_set: str = "s1", trained: str | None = None
+) -> DataFrame:
+    """Score the photos that no part of a stored split holds, with the model trained on that split.
+
+    ``trained`` is the output folder of an earlier ``train_on_mixed_examples``;
+    without it, a model is trained and saved first. Nothing is fitted on the new
+    photos. One whose embedding can't be used scores 0.5; one without any has no score yet.
+    """
+    out_dir = trained or work_dir(spark, "screening")
+    if not trained:
+        train_on_mixed_examples(spark, data_dir, split_set, out_dir)
+    stored = read_table(spark, data_dir, "split_files").filter(F.col("split_set") == split_set).select("photo_id")
+    photos = _latest(spark, data_dir).join(stored, "photo_id", "left_anti")
+    embeddings = _embeddings(spark, data_dir)
+    scored = score_saved(spark, f"{out_dir}/model", photos, embeddings)
+    present = embeddings.filter("backbone = 'effnet_b'").select("photo_id", F.lit(True).alias("present")).distinct()
+    found = scored.join(present, "photo_id", "left")
+    shown = lambda c: F.when(F.col("present"), F.col(c)).alias(c)
+    return found.select("photo_id", "record_id", shown("score"), "threshold", shown("pred"))
+
+
+def train_metadata_baseline(spark: SparkSession, data_dir: str, split_set: str = "s1", reg: float = 0.01) -> DataFrame:
+    """A melanoma classifier on metadata alone, fitted on a stored split's train photos; scores of the others.
+
+    Every category value of the train photos has an indicator, free-text notes
+    included. Vectors hold only the places of the ones, which ``ones`` lists.
+    """
+    checkpoint_root(spark)
+    columns = list(CATEGORY_COLUMNS_WITH_CONTROL)
+    rows = read_table(spark, data_dir, "split_files").filter(F.col("split_set") == split_set)
+    photos = rows.filter("label_encoded IS NOT NULL").select("split", "photo_id", F.col("label_encoded").alias("label")).distinct()
+    metadata = preparation.feature_frame(_latest(spark, data_dir)).drop("record_id")
+    frame = photos.join(metadata, "photo_id", "left").checkpoint()
+    train = frame.filter("split = 'train'")
+    vocab = feats.vocabularies(train, columns)
+    medians = {c: m or 0.0 for c, m in feats.exact_medians(train, NUMERIC).items()}
+    coded = feats.ordinal_codes(feats.impute(frame, medians), vocab, columns)
+    coded = coded.withColumn("ones", feats.one_hot_places(coded, vocab, columns)).checkpoint()
+
+    # A code that train rows lack has no indicator: the encoder keeps a place for it, and drops that one.
+    encoder = OneHotEncoder(inputCols=columns, outputCols=[f"{c}_ones" for c in columns], handleInvalid="keep", dropLast=True)
+    together = VectorAssembler(inputCols=[*encoder.getOutputCols(), *NUMERIC], outputCol="vector")
+    weighted = coded.filter("split = 'train'")
+    sizes = {r["label"]: r["count"] for r in weighted.groupBy("label").count().collect()}
+    weighted = weighted.withColumn("weight", models.class_weight(sizes, F.col("label")))
+    head = LogisticRegression(featuresCol="vector", labelCol="label", weightCol="weight", regParam=reg)
+    model = Pipeline(stages=[encoder, together, head]).fit(weighted)
+    scored = model.transform(coded.filter("split <> 'train'"))
+    return scored.select("split", "photo_id", F.col("label").cast("int"), "ones", vector_to_array("probability")[1].alias("score"))
+
+
 def mix_plan(spark: SparkSession, data_dir: str, epochs: int = 10, seed: int = 42) -> DataFrame:
     """Per (epoch, batch) CutMix/MixUp/clean decision and in-batch partners."""
     labelled = mf.clean_labels(_latest(spark, data_dir)).select("photo_id", "label")

@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lesionkit.functions.paths import basename, extension, is_image_name, stem
 from lesionkit.functions.text import label_code, strip
+from lesionkit.operators import metrics
 from lesionkit.operators.history import epoch_summary_aggs, finish_epoch_summary
 from lesionkit.operators.scores import is_finite
 from lesionkit.session import work_dir
@@ -240,3 +241,57 @@ def stream_catalog_updates(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = out_dir or work_dir(spark, "catalog_updates")
     _run(start_catalog_updates(spark, table_path(data_dir, "file_listing"), out_dir))
     return catalog_table(spark, out_dir)
+
+
+# --- AUC by day ----------------------------------------------------------------------------
+
+
+def start_auc_summaries(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None) -> StreamingQuery:
+    """Start the score stream: one summary of clean-view scores per batch, run, UTC day and class.
+
+    A batch that is replayed writes its summaries to the same place again.
+    """
+    ok = is_finite("score")
+    rows = (
+        _stream(spark, source, "view_scores", max_files)
+        .filter("view = 0")
+        .dropDuplicates(["run_id", "photo_id", "view"])
+        .withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / 86400).cast("int")))
+        .withColumn("score", F.when(ok, F.col("score")).otherwise(0.5))
+    )
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        summaries = metrics.summarise_scores(df, ["run_id", "day"])
+        summaries.write.mode("overwrite").parquet(os.path.join(out_dir, "summaries", f"batch={batch_id:010d}"))
+
+    return (
+        rows.writeStream.foreachBatch(write)
+        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def daily_auc(summaries: DataFrame) -> DataFrame:
+    """Each run's AUC over its scores up to each day, from summaries per day and class."""
+    days = summaries.groupBy("run_id", "day", "positive").agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", metrics.SKETCH_SIZE).alias("sketch")
+    )
+    # Every class has a row on every day of its run, so that running totals reach days with one class only.
+    grid = days.select("run_id", "day").distinct().withColumn("positive", F.explode(F.array(F.lit(True), F.lit(False))))
+    days = grid.join(days, ["run_id", "day", "positive"], "left")
+    so_far = Window.partitionBy("run_id", "positive").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    running = days.select(
+        "run_id", "day", "positive",
+        F.sum("n").over(so_far).alias("n"),
+        F.kll_merge_agg_double("sketch", metrics.SKETCH_SIZE).over(so_far).alias("sketch"),
+    )
+    return metrics.auc_from_summaries(running, ["run_id", "day"])
+
+
+def stream_run_auc(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each run's AUC day by day, from view_scores read as a stream; earlier scores are not read again."""
+    out_dir = out_dir or work_dir(spark, "run_auc")
+    _run(start_auc_summaries(spark, table_path(data_dir, "view_scores"), out_dir))
+    schema = "run_id string, day date, positive boolean, n bigint, sketch binary"
+    return daily_auc(_read_batches(spark, os.path.join(out_dir, "summaries"), schema))
