@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from lesionkit.llm.components import connected_components
+from lesionkit.llm.memory import give_back
 from lesionkit.llm.quality_rules import words
 from lesionkit.session import checkpoint_root, ship_package
 
@@ -73,6 +74,7 @@ def sketch_sets(docs: DataFrame, width: int, orders: int, key: str, text: str) -
                 firsts.append((grams * factors[:, None]).min(axis=1).view(np.int64) if len(grams) else None)
             arrays = [batch.column(key), batch.column("row"), pa.array(sets), pa.array(firsts, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(arrays, names=[key, "row", "set", "firsts"])
+        give_back()
 
     schema = docs.select(key).schema.add("row", "binary").add("set", "binary").add("firsts", ArrayType(LongType()))
     return df.mapInArrow(run, schema)

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lesionkit.llm.memory import give_back
 from lesionkit.llm.vocabulary import load_encoder
 from lesionkit.session import ship_package, work_dir
 
@@ -196,6 +197,7 @@ def token_pieces(
                 columns = [batch.column(c).take(pa.array(source)) for c in kept]
                 columns += [pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64())]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(data, pa.binary())], names=[*kept, *added])
+        give_back()
 
     return docs.select(*kept, text).mapInArrow(run, schema)
 
@@ -249,5 +251,6 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, length: str = "length")
             turn, place = np.divmod(number - row[:, 1], row[:, 2])
             columns = [*(batch.column(c) for c in kept), pa.array(row[:, 3] + turn), pa.array(row[:, 4] + place * size)]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        give_back()
 
     return numbered.select(*kept, "_number").mapInArrow(run, schema)
