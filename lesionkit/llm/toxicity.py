@@ -7,7 +7,9 @@ that repeat each other. Its posterior labels train a linear classifier on the
 voters' hit counts, which scores all documents.
 
 The lexicons come from labelled documents: words and stems that occur in
-several toxic ones and hardly in others.
+several toxic ones and hardly in others. These documents hold more entries than
+unseen ones do. Where a score begins to mean toxic is therefore set on labelled
+documents through lexicons that were learned without them.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from lesionkit.llm.quality_rules import labelled_sample
 from lesionkit.session import checkpoint_root, ship_package
 
 STEMS = (4, 5)
+# Parts of the labelled documents that take turns in being left out.
+FOLDS = 4
 # Lexicons per kind of entry.
 PARTS = 3
 PATTERNS = {
@@ -110,20 +114,41 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(value, -30, 30))))
 
 
-def learn_lexicon(sample: DataFrame, text: str, least: int, purity: float, size: int) -> dict[str, int]:
-    """Entries in ``least`` or more toxic documents that make up ``purity`` of their documents."""
+def learn_lexicons(sample: DataFrame, text: str, least: int, purity: float, size: int) -> list[dict[str, int]]:
+    """Entries in ``least`` or more toxic documents that make up ``purity`` of their documents, with their voters.
+
+    The first lexicon comes from all of the ``sample``; each of the others leaves out one ``_fold``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for value, label in zip(batch.column(text), batch.column("_label")):
+            for value, label, fold in zip(batch.column(text), batch.column("_label"), batch.column("_fold")):
                 found = pa.array(sorted(entries(value.as_py() or "")), pa.string())
-                labels = pa.array(np.full(len(found), label.as_py(), np.int32))
-                yield pa.RecordBatch.from_arrays([found, labels], names=["entry", "toxic"])
-
-    counts = sample.select(text, "_label").mapInArrow(run, "entry string, toxic int").groupBy("entry")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
-    chosen = counts.where((F.col("toxic") >= least) & (F.col("toxic") >= purity * F.col("n")))
-    return {r["entry"]: voter_of(r["entry"]) for r in chosen.orderBy(F.desc("toxic"), "entry").limit(size).collect()}
+                same = [pa.array(np.full(len(found), v.as_py(), np.int32)) for v in (label, fold)]
+                yield pa.RecordBatch.from_arrays([found, *same], names=["entry", "toxic", "fold"])
+
+    counts = sample.select(text, "_label", "_fold").mapInArrow(run, "entry string, toxic int, fold int").groupBy("entry")
+    lexicons = []
+    for left_out in (None, *range(FOLDS)):
+        part = F.lit(True) if left_out is None else F.col("fold") != left_out
+        lexicons.append((F.sum(F.when(part, F.col("toxic")).otherwise(0)), F.count_if(part)))
+    counts = counts.agg(*[c.alias(f"{name}{k}") for k, pair in enumerate(lexicons) for name, c in zip(("toxic", "n"), pair)])
+    fits = [(F.col(f"toxic{k}") >= least) & (F.col(f"toxic{k}") >= purity * F.col(f"n{k}")) for k in range(FOLDS + 1)]
+    rows = counts.select("entry", "toxic0", F.array(*fits).alias("fits")).where(F.exists("fits", lambda x: x))
+    rows = rows.orderBy(F.desc("toxic0"), "entry").limit(size).collect()
+    return [{r["entry"]: voter_of(r["entry"]) for r in rows if r["fits"][k]} for k in range(FOLDS + 1)]
+
+
+def best_cut(values: np.ndarray, toxic: np.ndarray) -> float:
+    """The value from which on rows are best called toxic, by the harmonic mean of precision and recall."""
+    order = np.argsort(-values, kind="stable")
+    values, found = values[order], np.cumsum(toxic[order])
+    ends = np.r_[values[1:] < values[:-1], False]
+    if not ends.any() or not toxic.any():
+        return 0.0
+    quality = 2 * found / (np.arange(1, len(found) + 1) + toxic.sum())
+    at = int(np.where(ends, quality, -1.0).argmax())
+    return float(values[at] + values[at + 1]) / 2
 
 
 def fit_toxicity(
@@ -142,20 +167,25 @@ def fit_toxicity(
     ship_package(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
     sample = labelled_sample(docs.select("doc_id", text), labels, "toxic", sample_rows)
-    sample = sample.where(F.col(text).isNotNull()).select(text, "_label").distinct().checkpoint()
-    lexicon = learn_lexicon(sample, text, least, purity, size)
+    sample = sample.where(F.col(text).isNotNull()).select(text, "_label").distinct()
+    sample = sample.withColumn("_fold", (F.crc32(text) % FOLDS).cast("int")).checkpoint()
+    lexicon, *without = learn_lexicons(sample, text, least, purity, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [hits(t.as_py(), lexicon) for t in batch.column(text)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64()))], names=["hits"])
+            texts, folds = (batch.column(c).to_pylist() for c in (text, "_fold"))
+            found = [np.r_[hits(t, lexicon), hits(t, without[f])] for t, f in zip(texts, folds)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64())), batch.column("_label")], names=["hits", "toxic"])
 
-    rows = sample.select(text).mapInArrow(run, "hits array<double>").collect()
-    table = np.array([r["hits"] for r in rows]).reshape(-1, VOTERS)
+    rows = sample.mapInArrow(run, "hits array<double>, toxic int").collect()
+    table = np.array([[*r["hits"], r["toxic"]] for r in rows]).reshape(-1, 2 * VOTERS + 1)
     if not lexicon or not len(table):
         return ToxicityModel({}, np.r_[np.zeros(VOTERS), -3.0])
     table = table[np.lexsort(table.T)]
-    return ToxicityModel(lexicon, fit_linear(np.log1p(table), label_model((table > 0).astype(float))))
+    seen, unseen, toxic = table[:, :VOTERS], table[:, VOTERS:-1], table[:, -1] == 1
+    weights = fit_linear(np.log1p(seen), label_model((seen > 0).astype(float)))
+    weights[-1] -= best_cut(np.log1p(unseen) @ weights[:-1] + weights[-1], toxic)
+    return ToxicityModel(lexicon, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
