@@ -282,25 +282,3 @@ def score_head(head, df: DataFrame, features: str = "features", out: str = "scor
     """Probability of every row; rows without usable features score 0.5."""
     ship_package(df.sparkSession)
     return df.withColumn(out, probabilities([head], features)[0])
-
-
-def save_head(head, meta: dict, state: DataFrame | None, path: str) -> str:
-    """Save a head with its metadata (threshold, classes, columns, width) and feature state."""
-    from pyspark.sql import SparkSession
-
-    spark = state.sparkSession if state is not None else SparkSession.getActiveSession()
-    full = dict(meta, head=head.to_json(), head_kind=type(head).__name__, has_feature_state=state is not None)
-    spark.createDataFrame([(json.dumps(full, sort_keys=True),)], "meta string").write.mode("overwrite").parquet(f"{path}/meta")
-    if state is not None:
-        state.write.mode("overwrite").parquet(f"{path}/feature_state")
-    return path
-
-
-def load_head(spark, path: str):
-    """Load (head, metadata, feature state or None) saved by ``save_head``."""
-    meta = json.loads(spark.read.parquet(f"{path}/meta").first()["meta"])
-    state = spark.read.parquet(f"{path}/feature_state") if meta.get("has_feature_state") else None
-    from lesionkit.operators.affine import AffineHead
-
-    kind = {"AffineHead": AffineHead}.get(meta.get("head_kind"), LinearHead)
-    return kind.from_json(meta["head"]), meta, state

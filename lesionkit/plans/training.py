@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -26,6 +26,7 @@ from lesionkit.operators import manifest as mf
 from lesionkit.operators import metrics, mixing, models, sampling, thresholds
 from lesionkit.operators.affine import AffineHead
 from lesionkit.operators.history import METRIC_START
+from lesionkit.operators.stages import MelanomaClassifier, MetadataFeatures
 from lesionkit.plans import preparation
 from lesionkit.session import checkpoint_root, work_dir
 from lesionkit.sources.schemas import CATEGORY_COLUMNS, CATEGORY_COLUMNS_WITH_CONTROL
@@ -172,14 +173,8 @@ def save_run(
 
     hist_df = spark.createDataFrame(history, "epoch int, train_loss double, val_loss double, val_auc double")
     write_table(hist_df, f"{out_dir}/history")
-    meta = {
-        "threshold": threshold,
-        "classes": [0, 1],
-        "feature_columns": ["embedding:effnet_b"] + FEATURE_COLUMNS,
-        "width": head.width,
-        "best_epoch": best_epoch,
-    }
-    models.save_head(head, meta, state.state_table(), f"{out_dir}/model")
+    classifier = MelanomaClassifier.of(head, threshold, ["embedding:effnet_b", *FEATURE_COLUMNS], best_epoch)
+    PipelineModel([MetadataFeatures(state, NUMERIC, CATEGORY_COLUMNS), classifier]).save(f"{out_dir}/model")
 
     preds = models.score_head(head, test, "x").select(
         "photo_id",
@@ -213,9 +208,10 @@ def train_fusion_classifier(
 ) -> DataFrame:
     """Train, stop early on validation AUC, pick a validation threshold, score test.
 
-    Saves the head with its threshold, classes, feature columns and width and
-    the fitted feature state; writes one history row per epoch, the test
-    predictions and a metric report. Returns the test predictions.
+    Saves the fitted features and the classifier, with its threshold, classes,
+    feature columns and width, as one Spark ML pipeline; writes one history row per
+    epoch, the test predictions and a metric report. Returns the test predictions.
+    ``out_dir`` must not hold a saved model yet.
     """
     out_dir = out_dir or work_dir(spark, "fusion_classifier")
     checkpoint_root(spark)
@@ -336,22 +332,14 @@ def train_affine_fusion(
 
 
 def score_saved(spark: SparkSession, model_dir: str, latest: DataFrame, embeddings: DataFrame) -> DataFrame:
-    """Score photos with a saved head and its saved feature state.
+    """Score photos with a saved pipeline of metadata features and classifier.
 
     Photos without a usable embedding keep their row and score 0.5.
     """
-    head, meta, state_table = models.load_head(spark, model_dir)
-    state = feats.FittedFeatures.from_state_table(state_table)
-    vec = feats.ordinal_vector(preparation.feature_frame(latest), state, NUMERIC, CATEGORY_COLUMNS)
-    emb = models.usable_embeddings(embeddings, "effnet_b")
-    rows = vec.join(emb, "photo_id", "left").withColumn(
-        "x", F.when(F.col("embedding").isNotNull(), F.concat(models.as_doubles("embedding"), F.col("features")))
-    )
-    scored = models.score_head(head, rows, "x").drop("label", "split")
+    photos = preparation.feature_frame(latest).join(models.usable_embeddings(embeddings, "effnet_b"), "photo_id", "left")
+    scored = PipelineModel.load(model_dir).transform(photos)
     carried = latest.select("photo_id", *[c for c in ("label", "split") if c in latest.columns])
-    return scored.join(carried, "photo_id").withColumn("threshold", F.lit(meta["threshold"])).withColumn(
-        "pred", (F.col("score") >= F.col("threshold")).cast("int")
-    )
+    return scored.join(carried, "photo_id")
 
 
 def score_with_saved_model(

@@ -369,6 +369,24 @@ def test_masks_and_edges_keep_photos_in_their_task(spark, sf001):
     assert "Python" not in plan and "InArrow" not in plan
 
 
+def test_views_of_a_large_store_are_rendered_where_photos_are_read(spark, tmp_path):
+    pixels = np.arange(27, dtype=np.uint8).tobytes()
+    rows = [(f"p{i}", 3, 3, 3, pixels) for i in range(16)]
+    df = spark.createDataFrame(rows, "path string, height int, width int, channels int, data binary")
+    seen = {}
+    for files in (1, 8):
+        out = str(tmp_path / str(files))
+        df.repartition(files).write.parquet(out)
+        cost = spark.conf.get("spark.sql.files.openCostInBytes")
+        spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 28))
+        views = augment.augment_views(spark.read.parquet(out), 2, "tta8", 4)
+        plan = views._jdf.queryExecution().executedPlan().toString()
+        seen[files] = ("Exchange" in plan, {(r["path"], r["view"]): r["tensor"] for r in views.collect()})
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
+    assert (seen[1][0], seen[8][0]) == (True, False)
+    assert seen[1][1] == seen[8][1] and len(seen[1][1]) == 32
+
+
 def test_spark_planned_threshold_equals_direct_otsu(spark, sf01):
     px_rows = read_table(spark, sf01, "photo_pixels")
     got = {r["path"]: r for r in images.foreground_masks(px_rows).collect()}

@@ -6,10 +6,12 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from lesionkit.operators import metrics, mixing, models
+from lesionkit.operators import features, metrics, mixing, models
 from lesionkit.operators.affine import AffineHead
+from lesionkit.operators.stages import MelanomaClassifier, MetadataFeatures
 from lesionkit.plans import preparation, training
 from lesionkit.session import work_dir
 from lesionkit.sources.tables import read_table, table_path
@@ -57,7 +59,7 @@ def test_training_on_mixed_examples(spark, sf01):
     assert metrics.roc_auc(got.withColumn("run_id", F.lit("t")), label="label").first()["auc"] >= 0.60
     history = [r["val_auc"] for r in spark.read.parquet(f"{out}/history").orderBy("epoch").collect()]
     assert len(history) == history.index(max(history)) + 1 + 12
-    assert models.load_head(spark, f"{out}/model")[1]["best_epoch"] == history.index(max(history)) + 1
+    assert PipelineModel.load(f"{out}/model").stages[1].getOrDefault("epoch") == history.index(max(history)) + 1
 
 
 def made_up_head(dims: int = 3, inputs: int = 2) -> AffineHead:
@@ -76,6 +78,25 @@ def test_affine_head_starts_without_effect_and_saves_whole(spark):
     assert np.allclose(AffineHead.from_json(made_up_head().to_json()).scores(x), made_up_head().scores(x))
 
 
+@pytest.mark.parametrize("head", [models.LinearHead([0.5, -1.0, 0.25, 2.0], 0.1), made_up_head(2, 2)])
+def test_features_and_classifier_reload_as_one_model(spark, head):
+    names = "photo_id long, age double, site string, embedding array<double>"
+    rows = [(1, 30.0, "arm", [1.0, 2.0]), (2, None, None, [0.5, -1.0]), (3, 50.0, "leg", None), (4, 60.0, "arm", [float("nan"), 1.0])]
+    df = spark.createDataFrame(rows, names)
+    fitted = features.fit_features(df.where("photo_id < 4"), ["age"], ["site"])
+    stages = [MetadataFeatures(fitted, ["age"], ["site"]), MelanomaClassifier.of(head, 0.3, ["image", "site", "age"], 5)]
+    path = work_dir(spark, "pipeline")
+    PipelineModel(stages).save(path)
+    again = PipelineModel.load(path)
+    later = df.union(spark.createDataFrame([(5, 41.0, "never seen", [0.0, 1.0])], names))
+    columns = ("photo_id", "features", "score", "threshold", "pred")
+    before, after = (m.transform(later).select(*columns).orderBy("photo_id").collect() for m in (PipelineModel(stages), again))
+    assert before == after and [r["score"] == 0.5 for r in after] == [False, False, True, True, False]
+    example = np.array([[*rows[0][3], *after[0]["features"]]])
+    assert after[0]["score"] == pytest.approx(1 / (1 + np.exp(-head.scores(example)[0])))
+    assert again.stages[1].getOrDefault("inputs") == ["image", "site", "age"] and again.stages[1].getOrDefault("width") == 4
+
+
 def test_affine_derivatives_equal_small_differences():
     head, x = made_up_head(), np.random.default_rng(3).normal(size=(20, 5))
     start, by = head.logits(x)
@@ -107,7 +128,7 @@ def test_affine_training_keeps_its_laws(spark, sf01):
     assert len({r["threshold"] for r in rows}) == 1
     assert all(0.5 <= f <= 1.5 for r in rows for f in r["factor"]) and all(0 <= r["score"] <= 1 for r in rows)
     assert any(f != 1.0 for r in rows for f in r["factor"])
-    head = models.load_head(spark, f"{out}/model")[0]
+    head = PipelineModel.load(f"{out}/model").stages[1].head
     assert isinstance(head, AffineHead) and head.dims == 32
     assert metrics.roc_auc(got.withColumn("run_id", F.lit("t")), label="label").first()["auc"] >= 0.60
 
