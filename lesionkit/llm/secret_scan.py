@@ -1,10 +1,10 @@
 """Finding secrets in texts.
 
-Each rule is a regular expression. From its literal parts follows a Boolean
-query over trigrams: every match must contain all trigrams of one of its
-literals. The index entry of a document is the set of those trigrams that it
-holds; intersecting it with the rules' queries leaves the candidates, and only
-these are searched with the expression. Rules without a mandatory trigram are
+Each rule is a regular expression. From its parsed form follow strings of which
+every match must contain one, and from these a Boolean query over trigrams. The
+index entry of a document is the set of the queries' trigrams that it holds;
+intersecting it with the rules' queries leaves the candidates, and only these
+are searched with the expression. Rules without a mandatory trigram are
 searched for everywhere.
 """
 
@@ -12,41 +12,97 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
+from re import _constants as parts
+from re import _parser
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# An expression that can stand for more strings than this is not spelled out.
+SPELLED_OUT = 64
+
+
+def _spell(tokens) -> tuple[set[str] | None, list[set[str]]]:
+    """What a parsed expression stands for, in lower case.
+
+    First all strings that it matches, or None where they are too many; then
+    sets of strings, of each of which every match contains one.
+    """
+    whole, run, needed = True, {""}, []
+    for kind, value in tokens:
+        strings, inside = _spell_part(kind, value)
+        needed += inside
+        if strings is not None and len(run) * len(strings) <= SPELLED_OUT:
+            run = {a + b for a, b in product(run, strings)}
+        else:
+            needed.append(run)
+            whole, run = False, strings or {""}
+    return (run, needed) if whole else (None, [*needed, run])
+
+
+def _spell_part(kind, value) -> tuple[set[str] | None, list[set[str]]]:
+    """As ``_spell``, for one part of an expression."""
+    if kind is parts.LITERAL:
+        return {chr(value).lower()}, []
+    if kind in (parts.AT, parts.ASSERT, parts.ASSERT_NOT):
+        return {""}, []
+    if kind is parts.SUBPATTERN:
+        return _spell(value[-1])
+    if kind is parts.ATOMIC_GROUP:
+        return _spell(value)
+    if kind is parts.BRANCH:
+        choices = [_spell(choice) for choice in value[1]]
+        if all(strings is not None for strings, _ in choices):
+            return set().union(*(strings for strings, _ in choices)), []
+        return None, [set().union(*(_longest(strings, needed) for strings, needed in choices))]
+    if kind in (parts.MAX_REPEAT, parts.MIN_REPEAT, parts.POSSESSIVE_REPEAT):
+        least, most, repeated = value
+        strings, needed = _spell(repeated)
+        if most == 1 and strings is not None:
+            return strings | ({""} if least == 0 else set()), []
+        return None, [_longest(strings, needed)] if least else []
+    return None, []
+
+
+def _longest(strings: set[str] | None, needed: list[set[str]]) -> set[str]:
+    """The set whose shortest string is longest."""
+    return max([*needed, strings or {""}], key=lambda found: min(map(len, found)))
+
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A kind of secret: its expression, and literals of which every match contains one.
+    """A kind of secret and its expression.
 
-    Literals are in lower case, and looked for in any case. If ``group`` is set,
-    a match counts only when that group has at least ``least`` characters.
+    If ``group`` is set, a match counts only when that group has at least
+    ``least`` characters.
     """
 
     kind: str
     pattern: str
-    literals: tuple[str, ...] = ()
     group: int = 0
     least: int = 0
 
+    def literals(self) -> list[str]:
+        """Strings in lower case of which every match contains one, in any case."""
+        return sorted(_longest(*_spell(_parser.parse(self.pattern))))
+
     def trigram_query(self) -> list[list[str]]:
         """Alternatives, each a list of trigrams that must all be present; empty: no requirement."""
-        if any(len(x) < 3 for x in self.literals):
+        literals = self.literals()
+        if any(len(x) < 3 for x in literals):
             return []
-        return [[x[i : i + 3] for i in range(len(x) - 2)] for x in self.literals]
+        return [[x[i : i + 3] for i in range(len(x) - 2)] for x in literals]
 
 
 BASE_RULES = (
     SecretRule(
         "assign",
         r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        ("password", "passwd", "secret", "token", "apikey", "api_key"),
         group=2,
         least=6,
     ),
-    SecretRule("access", r"AKIA[A-Z0-9]{16,}", ("akia",)),
+    SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
 # What may stand between the lines of a key: white space, or the marks of a quoted, escaped or commented text.
@@ -60,15 +116,11 @@ PRIVATE_KEY = (
     rf"(?:{_BREAK}++[A-Za-z0-9+/]++(?:={{1,2}}+|(?=[\x20\t]*+(?:[\r\n\"'\\]|$))))?+)?+)"
 )
 MORE_RULES = (
-    SecretRule("private_key", PRIVATE_KEY, ("private key-----",)),
-    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", ("eyj",)),
-    SecretRule("bearer", r"(?i:bearer) [A-Za-z0-9+/_.~-]{20,}", ("bearer ",)),
-    SecretRule(
-        "service_key",
-        r"\b(?:ghp|gho|ghs|xoxb|xoxp|sk_live|rk_live)[_-][A-Za-z0-9-]{16,}",
-        ("ghp", "gho", "ghs", "xoxb", "xoxp", "sk_live", "rk_live"),
-    ),
-    SecretRule("url_login", r"[a-z][a-z0-9+]{1,15}://[^\s:/@]{1,64}:[^\s:/@]{3,64}@", ("://",)),
+    SecretRule("private_key", PRIVATE_KEY),
+    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    SecretRule("bearer", r"(?i:bearer) [A-Za-z0-9+/_.~-]{20,}"),
+    SecretRule("service_key", r"\b(?:ghp|gho|ghs|xoxb|xoxp|sk_live|rk_live)[_-][A-Za-z0-9-]{16,}"),
+    SecretRule("url_login", r"[a-z][a-z0-9+]{1,15}://[^\s:/@]{1,64}:[^\s:/@]{3,64}@"),
 )
 RULES = BASE_RULES + MORE_RULES
 
