@@ -142,6 +142,22 @@ def is_candidate(entry: Column, rule: SecretRule) -> Column:
     return reduce(lambda a, b: a | b, every)
 
 
+def bind(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def blocks(items: Column) -> Column:
+    """An array cut into about as many blocks as each is long.
+
+    A fold that appends to an array or a text copies it at every step. Folding
+    each block on its own keeps the copies short in texts with very many matches.
+    """
+    size = F.greatest(F.ceil(F.sqrt(F.size(items))).cast("int"), F.lit(1))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), size)
+    return F.transform(starts, lambda start: F.slice(items, start, size))
+
+
 def locate(text: Column, rule: SecretRule, number: int, found: Column) -> Column:
     """The spans of the matches ``found``, in code points.
 
@@ -150,17 +166,23 @@ def locate(text: Column, rule: SecretRule, number: int, found: Column) -> Column
     """
     groups = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
     steps = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), found.alias("match"), groups.alias("group"))
+    lengths = lambda s: F.struct(*[F.length(s[c]).alias(c) for c in ("gap", "match", "group")])
 
     def advance(state: Column, step: Column) -> Column:
-        start = state["at"] + F.length(step["gap"])
-        end = start + F.length(step["match"])
+        start = state["at"] + step["gap"]
+        end = start + step["match"]
         span = F.struct(start.alias("start"), F.lit(number).alias("number"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        counts = F.length(step["group"]) >= rule.least
-        spans = F.when(counts, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        spans = F.when(step["group"] >= rule.least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.cast("int").alias("at"), spans.cast(SPANS).alias("spans"))
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(F.slice(steps, 1, F.size(found)), first, advance, lambda state: state["spans"])
+    def advance_block(state: Column, block: Column) -> Column:
+        first = F.struct(state["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+        joined = lambda s: F.struct(s["at"].alias("at"), F.concat(state["blocks"], F.array(s["spans"])).alias("blocks"))
+        return F.aggregate(block, first, advance, joined)
+
+    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+    matches = F.transform(F.slice(steps, 1, F.size(found)), lengths)
+    return F.aggregate(bind(matches, blocks), first, advance_block, lambda state: F.flatten(state["blocks"]))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, text: str = "text") -> DataFrame:
@@ -197,16 +219,27 @@ def spans_text(spans: Column) -> Column:
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """``text`` with each span replaced by ``mark``; spans that overlap share one."""
 
-    def cut(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(state["out"], between, F.lit(mark))).otherwise(state["out"]).alias("out"),
-        )
+    def cut_block(state: Column, block: Column) -> Column:
+        """Cuts the stretch of text up to the block's last end."""
+        end = F.greatest(state["at"], F.array_max(F.transform(block, lambda s: s["end"])))
+
+        def cut(stretch: Column) -> Column:
+            def cut_span(inner: Column, span: Column) -> Column:
+                between = F.substring(stretch, inner["at"] - state["at"] + 1, span["start"] - inner["at"])
+                fresh = span["start"] >= inner["at"]
+                return F.struct(
+                    F.greatest(inner["at"], span["end"]).alias("at"),
+                    F.when(fresh, F.concat(inner["out"], between, F.lit(mark))).otherwise(inner["out"]).alias("out"),
+                )
+
+            first = F.struct(state["at"].alias("at"), F.lit("").alias("out"))
+            joined = lambda s: F.struct(s["at"].alias("at"), F.concat(state["out"], F.array(s["out"])).alias("out"))
+            return F.aggregate(block, first, cut_span, joined)
+
+        return bind(F.substring(text, state["at"] + 1, end - state["at"]), cut)
 
     def rest(state: Column) -> Column:
-        return F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+        return F.concat(F.array_join(state["out"], ""), F.substring(text, state["at"] + 1, F.length(text)))
 
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, first, cut, rest)).otherwise(text)
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    return F.when(F.size(spans) > 0, F.aggregate(bind(spans, blocks), first, cut_block, rest)).otherwise(text)
