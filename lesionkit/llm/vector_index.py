@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from lesionkit.session import checkpoint_root, ship_package
 
-SHARD_ROWS = 8192
+# Vectors are dealt to this many shards, unless these would be smaller or larger than the limits. A
+# large shard holds as many vectors as fit this many components, so that a task has room for it.
+SHARDS, SMALL_SHARD, SHARD_COMPONENTS = 16, 8192, 2**21
 QUERY_BLOCK = 4096
 # Links per vector, candidates kept while building and while searching, and searches per batch.
 LINKS, BUILD_WIDTH, SEARCH_WIDTH, BATCH = 32, 48, 128, 256
@@ -182,6 +184,15 @@ def index_shard(table: pa.Table, copies: int) -> pa.Table:
     )
 
 
+def shard_count(rows: int, dim: int) -> int:
+    """How many shards ``rows`` vectors of up to ``dim`` components need.
+
+    Each query visits every shard, so shards grow with the data before their number does.
+    """
+    most = max(SMALL_SHARD, SHARD_COMPONENTS // max(dim, 1))
+    return max(1, math.ceil(rows / min(most, max(SMALL_SHARD, math.ceil(rows / SHARDS)))))
+
+
 def build_index(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", copies: int = 6) -> DataFrame:
     """One row per shard: (dim, shard, members, vectors, layers), arrays in binary columns.
 
@@ -193,7 +204,8 @@ def build_index(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddin
     rows = vectors.where(usable(vector)).select(
         F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.size(vector).alias("dim")
     )
-    shards = max(1, math.ceil(rows.count() / SHARD_ROWS))
+    size = rows.agg(F.count(F.lit(1)).alias("rows"), F.max("dim").alias("dim")).first()
+    shards = shard_count(size["rows"], size["dim"] or 0)
     return (
         rows.distinct()
         .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))

@@ -88,3 +88,9 @@ def test_neighbours_equal_brute_force(spark):
     assert [r["vec_id"] for r in found if r["query_id"] == 50] == [100, 101, 102, 103, 104]
     empty = table.limit(0)
     assert vector_index.search_index(vector_index.build_index(empty), empty).count() == 0
+
+
+def test_shards_grow_before_their_number_does():
+    count = vector_index.shard_count
+    assert [count(n, 64) for n in (0, 8000, 100_000, 400_000)] == [1, 1, 13, 16]
+    assert count(1_200_000, 64) == 37 and count(1_200_000, 1024) == 147
