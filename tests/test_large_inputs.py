@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lesionkit.operators import features, images, metrics, resolve, sampling, thresholds
+from lesionkit.operators import features, images, metrics, pixels, resolve, sampling, thresholds
 from lesionkit.plans import preparation
 
 
@@ -132,3 +133,16 @@ def test_threshold_transfer_keeps_runs_with_one_side(spark):
     assert all(got["val only", m][c] == 0 for m in ("frozen", "fallback", "retune") for c in ("tp", "fp", "fn", "tn"))
     assert got["val only", "retune"]["threshold"] == got["test only", "frozen"]["threshold"] == 0.5
     assert got["test only", "frozen"]["tp"] + got["test only", "frozen"]["fn"] == 5
+
+
+def test_photo_is_cleaned_of_hair_once_for_all_recipes(monkeypatch):
+    """Also holds chains to plain definitions of their steps, window by window."""
+    calls, found = [], pixels.hair_mask
+    monkeypatch.setattr(pixels, "hair_mask", lambda img: calls.append(1) or found(img))
+    img = np.random.default_rng(2).integers(0, 256, (40, 31, 3)).astype(np.uint8)
+    assert [x.shape for x in images.prepare_recipes(img, images.RECIPES, 64)] == [(64, 64, 4)] * 3
+    assert len(calls) == 1
+    windows = np.lib.stride_tricks.sliding_window_view(np.pad(img[:, :, 0], 3, mode="reflect"), (7, 7))
+    for se in (pixels.ellipse(7), np.ones((7, 7), bool)):
+        assert np.array_equal(pixels.erode(img[:, :, 0], se), np.where(se, windows, 255).min(axis=(2, 3)))
+        assert np.array_equal(pixels.dilate(img[:, :, 0], se), np.where(se, windows, 0).max(axis=(2, 3)))
