@@ -146,3 +146,10 @@ def test_photo_is_cleaned_of_hair_once_for_all_recipes(monkeypatch):
     for se in (pixels.ellipse(7), np.ones((7, 7), bool)):
         assert np.array_equal(pixels.erode(img[:, :, 0], se), np.where(se, windows, 255).min(axis=(2, 3)))
         assert np.array_equal(pixels.dilate(img[:, :, 0], se), np.where(se, windows, 0).max(axis=(2, 3)))
+
+
+def test_large_vocabulary_has_no_step_for_each_value(spark):
+    codes = spark.createDataFrame([(0,), (2,), (3,), (7,)], "c int")
+    block = codes.select(features.one_hot_block(F.col("c"), 3).alias("v"))
+    assert [r["v"] for r in block.collect()] == [[1.0, 0.0, 0.0], [0.0, 0.0, 1.0], [0.0] * 3, [0.0] * 3]
+    assert "transform" not in block._jdf.queryExecution().optimizedPlan().toString()
