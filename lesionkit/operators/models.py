@@ -3,7 +3,7 @@
 Image networks stay outside: their pooled embeddings are an input column.
 On top of them a class-weighted logistic head is fitted by Newton steps: each
 step is one distributed pass in which every partition sums its gradient and
-Hessian (numpy inside ``mapInPandas``) and a JVM vector aggregate adds the
+Hessian (numpy inside ``mapInArrow``) and a JVM vector aggregate adds the
 partials, so only one small vector per step reaches the driver. Other
 classifiers whose logits have derivatives take the same steps, such as the
 affine fusion of ``lesionkit.operators.affine``. Late fusion of image and
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -83,6 +84,20 @@ def soft_rows(df: DataFrame, label: str = "label", weight: str = "weight", smoot
     return rows.drop("_part").filter(F.col(weight) > 0)
 
 
+def soft_targets(
+    df: DataFrame, sizes: dict[int, int], label: str = "label", weight: str = "weight", smoothing: float = 0.0
+) -> DataFrame:
+    """The rows of ``soft_rows`` at their classes' weights, with the two of an example as one.
+
+    ``_y`` is the part of an example's weight that label 1 has. Derivatives and loss are
+    the same as those of the two rows, for half the work.
+    """
+    t = F.col(label).cast("double") * F.lit(1.0 - smoothing) + F.lit(smoothing / 2.0)
+    one, zero = (F.coalesce(part * class_weight(sizes, F.lit(y)), F.lit(0.0)) for y, part in ((1, t), (0, F.lit(1.0) - t)))
+    rows = df.withColumns({"_y": F.try_divide(one, one + zero), weight: F.col(weight) * (one + zero)})
+    return rows.filter(F.col(weight) > 0)
+
+
 def solver_rows(
     train: DataFrame,
     features: str = "features",
@@ -162,7 +177,7 @@ def _newton_partials(logits: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray
 
     ``logits`` gives each row's logit and its derivatives by the ``size``
     parameters. For logits that aren't linear in them the Hessian leaves out
-    second derivatives, which keeps it positive. Runs inside ``mapInPandas``: each
+    second derivatives, which keeps it positive. Runs inside ``mapInArrow``: each
     partition emits one row holding its sums flattened into one vector.
     """
 
@@ -171,18 +186,22 @@ def _newton_partials(logits: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray
         h = np.zeros((size, size))
         loss = 0.0
         wsum = 0.0
-        for pdf in batches:
-            for low in range(0, len(pdf), DERIVED_ROWS):
-                part = pdf.iloc[low : low + DERIVED_ROWS]
-                z, by = logits(np.stack(part[features].to_numpy()).astype(np.float64))
-                y = part[label].to_numpy(dtype=np.float64)
-                w = part[weight].to_numpy(dtype=np.float64)
+        for batch in batches:
+            for low in range(0, batch.num_rows, DERIVED_ROWS):
+                part = batch.slice(low, DERIVED_ROWS)
+                column = lambda name: part.column(name).to_numpy(zero_copy_only=False).astype(np.float64)
+                x = part.column(features).flatten().to_numpy(zero_copy_only=False)
+                z, by = logits(x.reshape(part.num_rows, -1).astype(np.float64))
+                y, w = column(label), column(weight)
                 p = np.clip(0.5 * (1.0 + np.tanh(0.5 * z)), 1e-12, 1 - 1e-12)
                 g += by.T @ (w * (p - y))
-                h += (by * (w * p * (1 - p))[:, None]).T @ by
+                # A product of a matrix with itself takes half the work of one with another.
+                by *= np.sqrt(w * p * (1 - p))[:, None]
+                h += by.T @ by
                 loss -= float(np.sum(w * (y * np.log(p) + (1 - y) * np.log(1 - p))))
                 wsum += float(w.sum())
-        yield pd.DataFrame({"sums": [np.concatenate([[loss, wsum], g, h.ravel()]).tolist()]})
+        sums = pa.array(np.concatenate([[loss, wsum], g, h.ravel()]))
+        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(sums)], sums)], names=["sums"])
 
     return run
 
@@ -192,7 +211,7 @@ def _sum_partials(df: DataFrame, fn) -> np.ndarray:
     from pyspark.ml.stat import Summarizer
 
     added = lambda v: Summarizer.metrics("sum").summary(v)
-    partial = df.mapInPandas(fn, "sums array<double>").select(array_to_vector("sums").alias("v"), (F.spark_partition_id() % SUM_GROUPS).alias("g"))
+    partial = df.mapInArrow(fn, "sums array<double>").select(array_to_vector("sums").alias("v"), (F.spark_partition_id() % SUM_GROUPS).alias("g"))
     grouped = partial.groupBy("g").agg(added(F.col("v")).alias("s")).select(F.col("s.sum").alias("v"))
     return grouped.select(added(grouped.v).alias("s")).first()["s"]["sum"].toArray()
 

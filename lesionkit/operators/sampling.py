@@ -23,6 +23,10 @@ from lesionkit.operators.ranking import (
 )
 
 
+# Rows that a task gathers in one place, to draw examples from them.
+POOL_ROWS = 8192
+
+
 def split_cutoffs(groups: DataFrame, group: str, holdout: float, test_share: float, seed: int):
     """Cutoff keys of a group split over distinct groups.
 
@@ -205,28 +209,63 @@ def number_by_label(rows: DataFrame, key: str = "photo_id", label: str = "label"
     return placed, {r[label]: r["n"] for r in placed.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def pool_count(sizes: dict[int, int]) -> int:
+    """How many pools hold the rows of ``number_by_label``."""
+    return max(1, math.ceil(sum(sizes.values()) / POOL_ROWS))
+
+
+def deal_to_pools(placed: DataFrame, sizes: dict[int, int], label: str = "label") -> DataFrame:
+    """``placed`` with the ``pool`` of each row and its ``slot`` there, for ``gather_batches`` by pool.
+
+    Every pool gets an equal part of each label, to one row. A label with fewer rows
+    than there are pools lends each row to several of them, so that none is without.
+    """
+    pools = pool_count(sizes)
+    step = F.lit(pools)
+    for c, n in sizes.items():
+        step = F.when(F.col(label) == c, F.lit(min(n, pools))).otherwise(step)
+    first = F.col("place") % F.lit(pools)
+    dealt = placed.withColumn("pool", F.explode(F.sequence(first, F.lit(pools - 1).cast("long"), step.cast("long"))))
+    return dealt.withColumn("slot", F.struct(F.col(label).alias("label"), "place"))
+
+
 def draw_examples(
-    placed: DataFrame, sizes: dict[int, int], first_epoch: int, epochs: int, strength: float = 0.7, seed: int = 42, label: str = "label"
+    pools: DataFrame, sizes: dict[int, int], epoch: int, batch_rows: int, strength: float = 0.7, seed: int = 42
 ) -> DataFrame:
-    """For each epoch, as many draws with replacement as ``placed`` has rows: the drawn rows with ``epoch`` and ``draw``.
+    """An epoch's batches (epoch, batch, members): as many draws with replacement as ``sizes`` has rows.
 
     The chances are those of ``sample_weights``. As these only depend on the label, a
-    draw picks a label first and then one of its places, which leads to the row by an
-    equi-join. ``placed`` and ``sizes`` come from ``number_by_label``. A filter on
-    ``epoch`` spares all the work of the other epochs.
+    draw picks a label first and then one of its rows. ``pools`` has the rows of
+    ``deal_to_pools``, gathered by pool. The batches take turns at the pools and draw
+    all their members there, so that rows move once, not in every epoch.
     """
-    total, labels = sum(sizes.values()), sorted(sizes)
+    total, labels, count = sum(sizes.values()), sorted(sizes), pool_count(sizes)
     share = {c: (strength + (1.0 - strength) * sizes[c] / total) / (strength * len(labels) + 1.0 - strength) for c in labels}
-    u = uniform(seed, "draw:label", "epoch", "draw")
-    picked, size = F.lit(labels[-1]), F.lit(sizes[labels[-1]])
-    for c in reversed(labels[:-1]):
-        below = sum(share[k] for k in labels if k <= c)
-        picked, size = F.when(u < below, c).otherwise(picked), F.when(u < below, sizes[c]).otherwise(size)
-    ids = placed.sparkSession.range(total * epochs)
-    draws = ids.selectExpr(f"CAST(id DIV {total} AS INT) + {first_epoch} AS epoch", f"id % {total} AS draw").withColumns({
-        label: picked.cast(placed.schema[label].dataType), "place": uniform_int(seed, "draw:place", size, "epoch", "draw")
+    # Rows of each label in a pool, and where they start among its members.
+    here = [F.greatest(F.lit(1), F.ceil((F.lit(sizes[c]) - F.col("pool")) / count)) for c in labels]
+    starts = [sum(here[:k], F.lit(0)) for k in range(len(labels))]
+    drawn = pools.withColumns({
+        "epoch": F.lit(epoch), "_sizes": F.array(*[n.cast("long") for n in here]), "_starts": F.array(*[n.cast("long") for n in starts])
     })
-    return draws.join(placed, [label, "place"]).drop("place")
+    carry = [f for f in pools.schema["members"].dataType.elementType.names if f != "slot"]
+
+    def member(draw: Column, slot: Column) -> Column:
+        u, picked = uniform(seed, "draw:label", "epoch", draw), F.lit(len(labels) - 1)
+        for k in reversed(range(len(labels) - 1)):
+            picked = F.when(u < sum(share[c] for c in labels[: k + 1]), k).otherwise(picked)
+        place = uniform_int(seed, "draw:place", F.get("_sizes", picked), "epoch", draw)
+        row = F.get("members", (F.get("_starts", picked) + place).cast("int"))
+        return F.struct(slot.cast("int").alias("slot"), row.alias("row"))
+
+    def batch(number: Column) -> Column:
+        slots = F.sequence(F.lit(0), F.least(F.lit(batch_rows), F.lit(total) - number * batch_rows).cast("int") - 1)
+        return F.struct(number.alias("batch"), F.transform(slots, lambda s: member(number * batch_rows + s, s)).alias("drawn"))
+
+    last = math.ceil(total / batch_rows) - 1
+    numbers = F.when(F.col("pool") <= last, F.sequence("pool", F.lit(last).cast("long"), F.lit(count).cast("long")))
+    batches = drawn.select("epoch", F.inline(F.transform(numbers, batch)))
+    members = F.transform("drawn", lambda d: F.struct(d["slot"].alias("slot"), *[d["row"][c].alias(c) for c in carry]))
+    return batches.select("epoch", "batch", members.alias("members"))
 
 
 def epoch_batches(

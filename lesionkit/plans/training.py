@@ -111,8 +111,7 @@ def fuse_affine(spark: SparkSession, data_dir: str, patience: int = 3, seed: int
             "x", F.col("label").cast("double").alias("_y"), F.col("class_weight").alias("weight")
         )
         start = affine_start(examples, "weight")
-        epochs = lambda first: examples.withColumn("epoch", F.explode(F.sequence(F.lit(first), F.lit(first + EPOCH_BLOCK - 1))))
-        head = fit_epochs(epochs, rows.filter("split = 'val'"), start, patience)[0]
+        head = fit_epochs(lambda epoch: examples, rows.filter("split = 'val'"), start, patience)[0]
         fused.append(head.rescale(rows).select("photo_id", F.lit(backbone).alias("backbone"), "split", "factor", "offset", "fused"))
     return fused[0].unionByName(fused[1])
 
@@ -124,22 +123,22 @@ def affine_start(train: DataFrame, weight: str) -> AffineHead:
     return AffineHead.start(len(scale) - inputs, inputs, scale[:-inputs])
 
 
-def fit_epochs(draw_epochs: Callable[[int], DataFrame], val: DataFrame, start, patience: int) -> tuple:
+def fit_epochs(draw_epoch: Callable[[int], DataFrame], val: DataFrame, start, patience: int) -> tuple:
     """The head of the epoch with the best validation AUC, that epoch, and one history row per epoch.
 
-    ``draw_epochs`` gives the weighted rows of a block of epochs from the given one
-    on. Each epoch's are made once: in the pass that takes the head one step
-    on. Validation rows are scored for a block of epochs at a time.
+    ``draw_epoch`` gives the weighted rows of an epoch. They are made once: in the
+    pass that takes the head one step on. Validation rows are scored for a block of
+    epochs at a time.
     """
     history, heads = [], {}
     best_value, best_epoch, since = METRIC_START["val_auc"], None, 0
     head = start
     while since < patience:
         block = range(len(heads) + 1, len(heads) + EPOCH_BLOCK + 1)
-        drawn, losses = draw_epochs(block[0]), {}
+        losses = {}
         for e in block:
             # Shrinking steps average over the epochs' draws instead of following the last ones.
-            head, losses[e] = head.step(drawn.filter(F.col("epoch") == e), rate=max(1.0 / e, 0.1))
+            head, losses[e] = head.step(draw_epoch(e), rate=max(1.0 / e, 0.1))
             heads[e] = head
         scores = models.probabilities([heads[e] for e in block], "x")
         scored = val.select("label", F.posexplode(scores).alias("place", "score")).withColumn("epoch", F.col("place") + block[0])
@@ -229,14 +228,15 @@ def train_fusion_classifier(
     )
     placed, sizes = sampling.number_by_label(rows.filter(F.col("split") == "train"))
     weight = models.class_weight(sizes, F.col("label"))
+    pools = mixing.gather_batches(sampling.deal_to_pools(placed, sizes), "label", "x", by=("pool",)).checkpoint()
 
-    def draw_epochs(first: int) -> DataFrame:
-        drawn = sampling.draw_examples(placed, sizes, first, EPOCH_BLOCK, strength, seed)
-        return drawn.select("epoch", F.col("label").cast("double").alias("_y"), "x", weight.alias("weight"))
+    def draw_epoch(epoch: int) -> DataFrame:
+        drawn = sampling.draw_examples(pools, sizes, epoch, BATCH_ROWS, strength, seed).select(F.inline("members"))
+        return drawn.select(F.col("label").cast("double").alias("_y"), "x", weight.alias("weight"))
 
     start = models.NewtonHead.start(*models.feature_scaling(placed.withColumn("weight", weight), "x", "weight"))
     val, test = (rows.filter(F.col("split") == s) for s in ("val", "test"))
-    return save_run(spark, out_dir, fit_epochs(draw_epochs, val, start, patience), state, val, test, floor)
+    return save_run(spark, out_dir, fit_epochs(draw_epoch, val, start, patience), state, val, test, floor)
 
 
 @dataclass
@@ -246,7 +246,7 @@ class MixedTraining:
     rows: DataFrame
     state: feats.FittedFeatures
     train: DataFrame
-    draw_epochs: Callable[[int], DataFrame]
+    draw_epoch: Callable[[int], DataFrame]
 
     def held(self, split: str) -> DataFrame:
         return self.rows.filter(F.col("split") == split)
@@ -270,20 +270,19 @@ def mixed_training(
     rows = _with_embedding(vectors, _embeddings(spark, data_dir)).checkpoint()
     placed, sizes = sampling.number_by_label(rows.filter(F.col("split") == "train").drop("x"))
 
-    def draw_epochs(first: int) -> DataFrame:
-        drawn = sampling.draw_examples(placed, sizes, first, EPOCH_BLOCK, strength, seed).withColumns({
-            "batch": F.floor(F.col("draw") / BATCH_ROWS), "slot": (F.col("draw") % BATCH_ROWS).cast("int")
-        })
-        batches = mixing.gather_batches(drawn, "photo_id", "label", "embedding", "features", by=("epoch", "batch"))
+    dealt = sampling.deal_to_pools(placed, sizes)
+    pools = mixing.gather_batches(dealt, "photo_id", "label", "embedding", "features", by=("pool",)).checkpoint()
+
+    def draw_epoch(epoch: int) -> DataFrame:
+        batches = sampling.draw_examples(pools, sizes, epoch, BATCH_ROWS, strength, seed)
         mixed = mixing.blend_members(mixing.pair_members(batches, seed=seed), mixing.mix_weight(seed=seed), "features")
         examples = mixed.select(
-            "epoch", "soft_label", F.concat(models.as_doubles("embedding"), F.col("features")).alias("x"), F.lit(1.0).alias("weight")
+            "soft_label", F.concat(models.as_doubles("embedding"), F.col("features")).alias("x"), F.lit(1.0).alias("weight")
         )
-        shares = models.soft_rows(examples, "soft_label", smoothing=smoothing)
-        return shares.select("epoch", "_y", "x", (F.col("weight") * models.class_weight(sizes, F.col("_y"))).alias("weight"))
+        return models.soft_targets(examples, sizes, "soft_label", smoothing=smoothing).select("_y", "x", "weight")
 
     train = rows.filter(F.col("split") == "train").withColumn("weight", models.class_weight(sizes, F.col("label")))
-    return MixedTraining(rows, state, train, draw_epochs)
+    return MixedTraining(rows, state, train, draw_epoch)
 
 
 def train_on_mixed_examples(
@@ -304,7 +303,7 @@ def train_on_mixed_examples(
     out_dir = out_dir or work_dir(spark, "mixed_training")
     data = mixed_training(spark, data_dir, split_set, out_dir, strength, smoothing, seed)
     start = models.NewtonHead.start(*models.feature_scaling(data.train, "x", "weight"))
-    fitted = fit_epochs(data.draw_epochs, data.held("val"), start, patience)
+    fitted = fit_epochs(data.draw_epoch, data.held("val"), start, patience)
     return save_run(spark, out_dir, fitted, data.state, data.held("val"), data.held("test"), floor)
 
 
@@ -326,7 +325,7 @@ def train_affine_fusion(
     """
     out_dir = out_dir or work_dir(spark, "affine_training")
     data = mixed_training(spark, data_dir, split_set, out_dir, strength, smoothing, seed)
-    fitted = fit_epochs(data.draw_epochs, data.held("val"), affine_start(data.train, "weight"), patience)
+    fitted = fit_epochs(data.draw_epoch, data.held("val"), affine_start(data.train, "weight"), patience)
     test = fitted[0].rescale(data.held("test"))
     return save_run(spark, out_dir, fitted, data.state, data.held("val"), test, floor, "factor", "offset")
 

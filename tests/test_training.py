@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from lesionkit.operators import features, metrics, mixing, models
+from lesionkit.operators import features, metrics, mixing, models, sampling
 from lesionkit.operators.affine import AffineHead
 from lesionkit.operators.stages import MelanomaClassifier, MetadataFeatures
 from lesionkit.plans import preparation, training
@@ -162,3 +162,36 @@ def test_prepared_splits_and_their_reports_agree(spark, sf001):
     report = spark.read.parquet(os.path.join(out, "unresolved")).collect()
     assert sum(r["total"] for r in report) == stages["labelled", "all"]
     assert sum(r["missing"] for r in report) == stages["labelled", "all"] - stages["located", "all"]
+
+
+def test_epochs_draw_from_pools_without_moving_rows(spark, monkeypatch):
+    """Every pool has both labels, though one label has fewer rows than there are pools."""
+    monkeypatch.setattr(sampling, "POOL_ROWS", 100)
+    rows = spark.range(0, 1000).selectExpr("id AS photo_id", "int(id % 200 = 0) AS label")
+    placed, sizes = sampling.number_by_label(rows)
+    dealt = sampling.deal_to_pools(placed, sizes)
+    assert dealt.groupBy("pool").agg(F.countDistinct("label").alias("n")).filter("n = 2").count() == 10
+    pools = mixing.gather_batches(dealt, "photo_id", "label", by=("pool",)).checkpoint()
+    ones, seen = 0, set()
+    for epoch in range(1, 9):
+        drawn = sampling.draw_examples(pools, sizes, epoch, 16)
+        assert "Exchange" not in drawn._jdf.queryExecution().executedPlan().toString()
+        batches = drawn.collect()
+        assert sorted(b["batch"] for b in batches) == list(range(63))
+        assert sorted(len(b["members"]) for b in batches) == [8] + [16] * 62
+        members = [m for b in batches for m in b["members"]]
+        assert all(m["label"] == (m["photo_id"] % 200 == 0) for m in members)
+        ones += sum(m["label"] for m in members)
+        seen |= {m["photo_id"] for m in members}
+    share = (0.7 + 0.3 * 5 / 1000) / 1.7
+    assert abs(ones / 8000 - share) < 0.03 and len(seen) > 900
+
+
+def test_soft_targets_weigh_like_two_rows(spark):
+    rows = spark.createDataFrame([([1.0, 2.0], 0.25, 1.0), ([0.5, -1.0], 1.0, 1.0)], "x array<double>, soft double, weight double")
+    sizes, start = {0: 30, 1: 10}, np.array([0.3, -0.2])
+    two = models.soft_rows(rows, "soft", smoothing=0.05)
+    two = two.withColumn("weight", F.col("weight") * models.class_weight(sizes, F.col("_y")))
+    step = lambda df: models.descend(df, lambda x: (x @ start, x.copy()), start, np.full(2, 0.01))
+    (a, loss_a), (b, loss_b) = step(two), step(models.soft_targets(rows, sizes, "soft", smoothing=0.05))
+    assert np.allclose(a, b) and loss_a == pytest.approx(loss_b)
