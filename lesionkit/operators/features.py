@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from lesionkit.functions.text import fill_token
 from lesionkit.operators.ranking import range_runs, rank_in_buckets
-from lesionkit.session import checkpoint_root
 
 NUMERIC = ["age", "length_mm", "width_mm"]
 # A value is common when at least one in so many rows has it.
@@ -85,8 +84,9 @@ def scaled(col: str, mean: float | None, std: float | None) -> Column:
 class Vocabulary:
     """Codes of the values of categorical columns, numbered from 0 in code-point order.
 
-    ``table`` has (column, value, code). ``frequent`` has the codes of a column's
-    common values, of which there are few whatever the data.
+    ``table`` has (column, value, code), and after a fit the number ``n`` of rows with
+    the value. ``frequent`` has the codes of a column's common values, of which there
+    are few whatever the data.
     """
 
     table: DataFrame
@@ -114,7 +114,19 @@ def vocabularies(fit: DataFrame, cols: list[str], token: str = "missing") -> Voc
         least = F.filter(common, lambda t: t["column"] == F.col("column"))[0]["least"]
         for r in ranked.filter(F.col("n") >= least).select("column", "value", "code").collect():
             frequent[r["column"]][r["value"]] = r["code"]
-    return Vocabulary(ranked.select("column", "value", "code"), {c: r["size"] for c, r in totals.items()}, frequent)
+    return Vocabulary(ranked.select("column", "value", "code", "n"), {c: r["size"] for c, r in totals.items()}, frequent)
+
+
+def code_moments(vocab: Vocabulary, cols: list[str]) -> dict[str, tuple[float | None, float | None]]:
+    """Mean and population standard deviation of the codes of the fitted rows, from how many rows have each value."""
+    total = lambda value: F.sum(F.col("n") * value) / F.sum("n")
+    means = {r["column"]: r["m"] for r in vocab.table.groupBy("column").agg(total(F.col("code")).alias("m")).collect()}
+    mean = F.lit(None).cast("double")
+    for c, m in means.items():
+        mean = F.when(F.col("column") == c, F.lit(m)).otherwise(mean)
+    spread = F.sqrt(total((F.col("code") - mean) ** 2)).alias("s")
+    spreads = {r["column"]: r["s"] for r in vocab.table.groupBy("column").agg(spread).collect()}
+    return {c: (means.get(c), spreads.get(c)) for c in cols}
 
 
 def ordinal_codes(df: DataFrame, vocab: Vocabulary, cols: list[str], token: str = "missing") -> DataFrame:
@@ -215,20 +227,19 @@ class FittedFeatures:
 
 
 def fit_features(fit: DataFrame, numeric=tuple(NUMERIC), categories=None, token: str = "missing") -> FittedFeatures:
-    """Fit medians, moments of imputed values and vocabularies on training rows."""
+    """Fit medians, moments of imputed values and vocabularies on training rows.
+
+    ``fit`` is read several times, a few columns at a time, so it should come from files or a checkpoint.
+    """
     from lesionkit.sources.schemas import CATEGORY_COLUMNS
 
     numeric = list(numeric)
     categories = list(categories or CATEGORY_COLUMNS)
-    checkpoint_root(fit.sparkSession)
-    fit = fit.select(*numeric, *categories).checkpoint()
     medians = exact_medians(fit, numeric)
     imputed = impute(fit, medians)
     means = moments(imputed, numeric)
     vocab = vocabularies(fit, categories, token)
-    coded = ordinal_codes(fit.select(*categories), vocab, categories, token)
-    code_moments = moments(coded, categories)
-    return FittedFeatures(medians, means, vocab, code_moments)
+    return FittedFeatures(medians, means, vocab, code_moments(vocab, categories))
 
 
 def ordinal_vector(df: DataFrame, state: FittedFeatures, numeric=tuple(NUMERIC), categories=None, token: str = "missing") -> DataFrame:

@@ -24,15 +24,18 @@ def distinct_versions(manifest: DataFrame, key: str = "photo_id", version: str =
     return manifest.dropDuplicates([key, version])
 
 
-def latest_rows(manifest: DataFrame, key: str = "photo_id", version: str = "exported_at") -> DataFrame:
+def latest_rows(manifest: DataFrame, key: str = "photo_id", version: str = "exported_at", whole: bool = False) -> DataFrame:
     """One row per key: the row with the greatest version.
 
     A single keyed aggregate with map-side partial aggregation; repeated and
     stale rows collapse before the shuffle. Each column is picked on its own, so
     that the scan reads only those used later; rows equal in key and version
-    are copies, so their values can't mix.
+    are copies, so their values can't mix. Where all columns are used, ``whole`` picks
+    them together, which moves the version once instead of once per column.
     """
     others = [c for c in manifest.columns if c != key]
+    if whole:
+        return manifest.groupBy(key).agg(F.max_by(F.struct(*others), version).alias("_row")).select(key, "_row.*")
     return manifest.groupBy(key).agg(*[F.max_by(c, version).alias(c) for c in others])
 
 

@@ -32,11 +32,19 @@ NEUTRAL_SCORE = 0.5
 DERIVED_ROWS, SUM_GROUPS = 2048, 32
 
 
+def photo_embeddings(embeddings: DataFrame, backbone: str) -> DataFrame:
+    """One row per photo that has an embedding of a backbone, null where a NaN makes it useless.
+
+    Rows are already dealt out by photo, so that a join with photos needn't move them again.
+    """
+    emb = embeddings.filter(F.col("backbone") == backbone).dropDuplicates(["photo_id"])
+    has_nan = F.exists("embedding", lambda x: F.isnan(x))
+    return emb.select("photo_id", F.when(~has_nan, F.col("embedding")).alias("embedding"))
+
+
 def usable_embeddings(embeddings: DataFrame, backbone: str) -> DataFrame:
     """One embedding per photo of a backbone, dropping null or NaN-holding vectors."""
-    emb = embeddings.filter(F.col("backbone") == backbone).dropDuplicates(["photo_id", "backbone"])
-    has_nan = F.exists("embedding", lambda x: F.isnan(x))
-    return emb.filter(F.col("embedding").isNotNull() & ~has_nan).select("photo_id", "embedding")
+    return photo_embeddings(embeddings, backbone).filter(F.col("embedding").isNotNull())
 
 
 def assemble_examples(labelled: DataFrame, embeddings: DataFrame, backbone: str = "effnet_b") -> DataFrame:

@@ -163,18 +163,22 @@ def prepare_training_splits(spark: SparkSession, data_dir: str, out_dir: str | N
     out_dir = out_dir or work_dir(spark, "training_splits")
     checkpoint_root(spark)
     manifest = _manifest(spark, data_dir)
-    latest = mf.with_label(mf.latest_rows(manifest)).checkpoint()
+    versions = mf.with_label(manifest)
+    # Files and splits are settled on the few columns that decide them; whole rows move once, to be written.
+    deciding = versions.select("photo_id", "exported_at", "record_id", "label", "folder", "file_name")
+    latest = mf.latest_rows(deciding, whole=True).drop("exported_at").checkpoint()
     labelled = latest.filter(F.col("record_id").isNotNull() & F.col("label").isNotNull())
-    resolved = resolve.resolve_candidate_paths(labelled, _listing(spark, data_dir)).select("photo_id", "image_path")
-    located = labelled.join(resolved, "photo_id").checkpoint()
+    resolved = resolve.resolve_candidate_paths(labelled, _listing(spark, data_dir), keep=("record_id", "label"))
+    located = resolved.filter(F.col("photo_id").isNotNull()).drop("candidate").checkpoint()
     kept = located.filter(F.col("image_path").isNotNull())
     assign = sampling.split_assigner(kept, seed=seed)
     split = assign(kept)
-    write_splits(split, f"{out_dir}/splits")
+    whole = mf.with_label(mf.latest_rows(manifest, whole=True))
+    write_splits(whole.join(split.select("photo_id", "image_path", "split"), "photo_id"), f"{out_dir}/splits")
 
     stages = (
-        _stage_counts(mf.with_label(manifest), "raw")
-        .unionByName(_stage_counts(mf.with_label(mf.distinct_versions(manifest)), "distinct"))
+        _stage_counts(versions, "raw")
+        .unionByName(_stage_counts(mf.distinct_versions(versions.select("photo_id", "exported_at", "label")), "distinct"))
         .unionByName(_stage_counts(latest, "latest"))
         .unionByName(_stage_counts(labelled, "labelled"))
         .unionByName(_stage_counts(kept, "located"))
@@ -250,7 +254,8 @@ def one_hot_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_feature_state(latest: DataFrame) -> feats.FittedFeatures:
     """Fit medians, moments and vocabularies on the fit rows of current photos."""
-    return feats.fit_features(feature_frame(fit_rows(latest)), NUMERIC, CATEGORY_COLUMNS)
+    checkpoint_root(latest.sparkSession)
+    return feats.fit_features(feature_frame(fit_rows(latest)).checkpoint(), NUMERIC, CATEGORY_COLUMNS)
 
 
 def feature_frame(latest: DataFrame, *keep: str) -> DataFrame:

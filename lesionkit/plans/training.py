@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lesionkit.operators import features as feats
@@ -40,6 +40,11 @@ EPOCH_BLOCK = 6
 BATCH_ROWS = 16
 
 
+def _example() -> Column:
+    """What classifiers read: embedding and metadata features end to end."""
+    return F.concat(models.as_doubles("embedding"), F.col("features"))
+
+
 def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "photo_embeddings")
 
@@ -84,7 +89,29 @@ def _split_metadata(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
 def _with_embedding(photos: DataFrame, embeddings: DataFrame, backbone: str = "effnet_b") -> DataFrame:
     """Photos that have a usable embedding, with ``x``: embedding and metadata features end to end."""
     rows = photos.join(models.usable_embeddings(embeddings, backbone), "photo_id")
-    return rows.withColumn("x", F.concat(models.as_doubles("embedding"), F.col("features")))
+    return rows.withColumn("x", _example())
+
+
+def training_rows(photos: DataFrame, state: feats.FittedFeatures) -> DataFrame:
+    """``photos`` that have an ``embedding``, with their features, ``x`` and a ``row`` number of their own.
+
+    Only these photos are looked up in vocabularies. ``x`` is put together when it is read, not stored.
+    """
+    rows = feats.ordinal_vector(photos.filter(F.col("embedding").isNotNull()), state, NUMERIC, CATEGORY_COLUMNS).select(
+        F.monotonically_increasing_id().alias("row"), "photo_id", "split", F.col("label").cast("int").alias("label"), "embedding", "features"
+    )
+    return rows.checkpoint().withColumn("x", _example())
+
+
+def deal_training_rows(train: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """Pools of ``training_rows`` for ``draw_examples``, and the number of rows per label.
+
+    Rows get their places by key and label alone; embeddings and features follow once these are settled.
+    """
+    placed, sizes = sampling.number_by_label(train.select("row", "photo_id", "label"))
+    places = sampling.deal_to_pools(placed, sizes).select("row", "pool", "slot")
+    dealt = places.join(train.select("row", "photo_id", "label", "embedding", "features"), "row")
+    return mixing.gather_batches(dealt, "photo_id", "label", "embedding", "features", by=("pool",)).checkpoint(), sizes
 
 
 def fit_embedding_head(spark: SparkSession, data_dir: str, smoothing: float = 0.0, seed: int = 42) -> DataFrame:
@@ -214,27 +241,20 @@ def train_fusion_classifier(
     """
     out_dir = out_dir or work_dir(spark, "fusion_classifier")
     checkpoint_root(spark)
-    splits = preparation.prepare_training_splits(spark, data_dir, f"{out_dir}/splits", seed=seed)
-    latest = _latest(spark, data_dir)
-    frame = preparation.feature_frame(latest).join(splits.select("photo_id", "label", "split"), "photo_id")
-    emb = models.usable_embeddings(_embeddings(spark, data_dir), "effnet_b")
+    preparation.prepare_training_splits(spark, data_dir, f"{out_dir}/splits", seed=seed)
+    # The stored splits have the photos' metadata, so the exports are not read again.
+    frame = preparation.feature_frame(spark.read.parquet(f"{out_dir}/splits/splits"), "label", "split").drop("record_id", "is_control")
     state = feats.fit_features(frame.filter(F.col("split") == "train"), NUMERIC, CATEGORY_COLUMNS)
-    vec = feats.ordinal_vector(frame, state, NUMERIC, CATEGORY_COLUMNS)
-    rows = (
-        vec.join(emb, "photo_id")
-        .withColumn("x", F.concat(models.as_doubles("embedding"), F.col("features")))
-        .select("photo_id", F.col("label").cast("int").alias("label"), "split", "x")
-        .checkpoint()
-    )
-    placed, sizes = sampling.number_by_label(rows.filter(F.col("split") == "train"))
+    rows = training_rows(frame.join(models.usable_embeddings(_embeddings(spark, data_dir), "effnet_b"), "photo_id"), state)
+    train = rows.filter(F.col("split") == "train")
+    pools, sizes = deal_training_rows(train)
     weight = models.class_weight(sizes, F.col("label"))
-    pools = mixing.gather_batches(sampling.deal_to_pools(placed, sizes), "label", "x", by=("pool",)).checkpoint()
 
     def draw_epoch(epoch: int) -> DataFrame:
         drawn = sampling.draw_examples(pools, sizes, epoch, BATCH_ROWS, strength, seed).select(F.inline("members"))
-        return drawn.select(F.col("label").cast("double").alias("_y"), "x", weight.alias("weight"))
+        return drawn.select(F.col("label").cast("double").alias("_y"), _example().alias("x"), weight.alias("weight"))
 
-    start = models.NewtonHead.start(*models.feature_scaling(placed.withColumn("weight", weight), "x", "weight"))
+    start = models.NewtonHead.start(*models.feature_scaling(train.withColumn("weight", weight), "x", "weight"))
     val, test = (rows.filter(F.col("split") == s) for s in ("val", "test"))
     return save_run(spark, out_dir, fit_epochs(draw_epoch, val, start, patience), state, val, test, floor)
 
@@ -263,26 +283,23 @@ def mixed_training(
     """
     checkpoint_root(spark)
     photos = preparation.import_stored_splits(spark, data_dir, f"{out_dir}/splits").filter(F.col("split_set") == split_set)
-    metadata = preparation.feature_frame(_latest(spark, data_dir)).drop("record_id")
-    frame = photos.select("photo_id", "split", "label").join(metadata, "photo_id", "left").checkpoint()
+    manifest = preparation.feature_frame(read_table(spark, data_dir, "photo_manifest"), "exported_at")
+    metadata = mf.latest_rows(manifest.select("photo_id", "exported_at", *FEATURE_COLUMNS), whole=True).drop("exported_at")
+    # All three meet by photo, so that photos move once.
+    frame = photos.select("photo_id", "split", "label").join(metadata, "photo_id", "left")
+    frame = frame.join(models.usable_embeddings(_embeddings(spark, data_dir), "effnet_b"), "photo_id", "left").checkpoint()
     state = feats.fit_features(frame.filter("split = 'train'"), NUMERIC, CATEGORY_COLUMNS)
-    vectors = feats.ordinal_vector(frame, state, NUMERIC, CATEGORY_COLUMNS).select("photo_id", "split", "label", "features")
-    rows = _with_embedding(vectors, _embeddings(spark, data_dir)).checkpoint()
-    placed, sizes = sampling.number_by_label(rows.filter(F.col("split") == "train").drop("x"))
-
-    dealt = sampling.deal_to_pools(placed, sizes)
-    pools = mixing.gather_batches(dealt, "photo_id", "label", "embedding", "features", by=("pool",)).checkpoint()
+    rows = training_rows(frame, state)
+    train = rows.filter(F.col("split") == "train")
+    pools, sizes = deal_training_rows(train)
 
     def draw_epoch(epoch: int) -> DataFrame:
         batches = sampling.draw_examples(pools, sizes, epoch, BATCH_ROWS, strength, seed)
         mixed = mixing.blend_members(mixing.pair_members(batches, seed=seed), mixing.mix_weight(seed=seed), "features")
-        examples = mixed.select(
-            "soft_label", F.concat(models.as_doubles("embedding"), F.col("features")).alias("x"), F.lit(1.0).alias("weight")
-        )
+        examples = mixed.select("soft_label", _example().alias("x"), F.lit(1.0).alias("weight"))
         return models.soft_targets(examples, sizes, "soft_label", smoothing=smoothing).select("_y", "x", "weight")
 
-    train = rows.filter(F.col("split") == "train").withColumn("weight", models.class_weight(sizes, F.col("label")))
-    return MixedTraining(rows, state, train, draw_epoch)
+    return MixedTraining(rows, state, train.withColumn("weight", models.class_weight(sizes, F.col("label"))), draw_epoch)
 
 
 def train_on_mixed_examples(

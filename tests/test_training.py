@@ -195,3 +195,13 @@ def test_soft_targets_weigh_like_two_rows(spark):
     step = lambda df: models.descend(df, lambda x: (x @ start, x.copy()), start, np.full(2, 0.01))
     (a, loss_a), (b, loss_b) = step(two), step(models.soft_targets(rows, sizes, "soft", smoothing=0.05))
     assert np.allclose(a, b) and loss_a == pytest.approx(loss_b)
+
+
+def test_embeddings_and_photos_move_once_to_meet(spark):
+    photos = spark.createDataFrame([(1, "a"), (2, "b")], "photo_id long, site string").hint("merge")
+    # Made-up embeddings, one of them stored twice.
+    rows = [(1, "effnet_b", [1.0, 2.0]), (1, "effnet_b", [1.0, 2.0]), (2, "effnet_b", [float("nan"), 1.0]), (2, "densenet_a", [3.0, 4.0])]
+    stored = spark.createDataFrame(rows, "photo_id long, backbone string, embedding array<float>")
+    met = photos.join(models.usable_embeddings(stored, "effnet_b"), "photo_id")
+    assert met._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert [tuple(r) for r in met.collect()] == [(1, "a", [1.0, 2.0])]
