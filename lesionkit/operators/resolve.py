@@ -7,7 +7,7 @@ lower-cased names and stems for repair by name. A photo is one row in each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lesionkit.functions.paths import (
@@ -87,28 +87,22 @@ def repair_paths_by_name(photos: DataFrame, listing: DataFrame, key: str = "phot
 
     Returns (key, image_path, tier), with nulls where nothing matches.
     """
-    f = strip("folder")
-    n = strip("file_name")
-    has_n = n.isNotNull() & (n != "")
-    wanted = photos.select(
-        key,
-        F.when(has_n & f.isNotNull() & (f != ""), F.concat(F.lit(root + "/"), f, F.lit("/"), n)).alias("_exact"),
-        F.when(has_n, F.concat(F.lit(root + "/"), n)).alias("_in_root"),
-        F.when(has_n, F.lower(n)).alias("_name"),
-        F.when(has_n, stem(F.lower(n))).alias("_stem"),
-    )
-    return match_files(wanted, listing, key)
+    folder, name = (F.when(strip(c) != "", strip(c)) for c in ("folder", "file_name"))
+    exact = F.concat(F.lit(root + "/"), folder, F.lit("/"), name)
+    return match_files(photos.select(key, "folder", "file_name"), listing, key, exact, name, root).select(key, "image_path", "tier")
 
 
-def match_files(wanted: DataFrame, listing: DataFrame, key: str) -> DataFrame:
-    """The image file each row asks for, by the first of four columns that leads to one.
+def match_files(wanted: DataFrame, listing: DataFrame, key: str, exact: Column, name: Column, root: str = STORE_ROOT) -> DataFrame:
+    """The image file each row asks for, by the first of four lookups that leads to one.
 
-    ``_exact`` and ``_in_root`` hold paths, ``_name`` and ``_stem`` a lower-cased name and
-    stem; of several files with one name or stem, the smallest path is taken. The
-    other columns are kept, with ``image_path`` and ``tier`` (1 to 4) added, null without
-    a match. Each lookup has at most one match per row. Rows without a value look
-    for one of their own that no file has, which spreads them over all tasks.
+    These are the ``exact`` path, ``name`` in the root of the store, and the name and its stem
+    anywhere, ignoring case; of several files with one name or stem, the smallest path is
+    taken. ``image_path`` and ``tier`` (1 to 4) are added, null without a match. Each lookup
+    has at most one match per row, and is worked out just before its join, so that rows don't
+    carry all four. Rows without a value look for one of their own that no file has,
+    which spreads them over all tasks.
     """
+    values = {"_exact": exact, "_in_root": F.concat(F.lit(f"{root}/"), name), "_name": F.lower(name), "_stem": stem(F.lower(name))}
     catalog = file_catalog(listing).select("path", "name_lc", "stem_lc")
     lookups = {
         "_exact": catalog.groupBy(F.col("path").alias("_exact")).agg(F.min("path").alias("_t1")),
@@ -117,13 +111,12 @@ def match_files(wanted: DataFrame, listing: DataFrame, key: str) -> DataFrame:
         "_stem": catalog.groupBy(F.col("stem_lc").alias("_stem")).agg(F.min("path").alias("_t4")),
     }
     nowhere = F.concat(F.lit("\n/"), F.col(key).cast("string"))
-    rows = wanted.withColumns({c: F.coalesce(F.col(c), nowhere) for c in lookups})
+    rows = wanted
     for column, files in lookups.items():
-        rows = rows.join(files, column, "left")
+        rows = rows.withColumn(column, F.coalesce(values[column], nowhere)).join(files, column, "left").drop(column)
     found = [F.col(f"_t{i}") for i in range(1, 5)]
     tier = F.coalesce(*[F.when(c.isNotNull(), i) for i, c in enumerate(found, 1)])
-    kept = [c for c in wanted.columns if c not in lookups]
-    return rows.select(*kept, F.coalesce(*found).alias("image_path"), tier.cast("int").alias("tier"))
+    return rows.select(*wanted.columns, F.coalesce(*found).alias("image_path"), tier.cast("int").alias("tier"))
 
 
 def unresolved_report(

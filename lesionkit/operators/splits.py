@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lesionkit.functions.paths import STORE_ROOT, stem
+from lesionkit.functions.paths import STORE_ROOT
 from lesionkit.functions.text import strip
 from lesionkit.operators.resolve import match_files
 from lesionkit.operators.sampling import split_assigner
@@ -38,7 +38,8 @@ def settle_columns(rows: DataFrame) -> DataFrame:
     def any_used(choices: tuple[str, ...]) -> Column:
         return F.greatest(*[F.col(f"_has_{c}") for c in choices])
 
-    settled = rows.join(filled, "split_set").withColumns({
+    # There are few sets; rows stay where they are instead of meeting by set.
+    settled = rows.join(F.broadcast(filled), "split_set").withColumns({
         "is_positive": first_used(LABEL_COLUMNS),
         "stored_path": first_used(PATH_COLUMNS),
         "has_label": any_used(LABEL_COLUMNS),
@@ -57,14 +58,8 @@ def locate_rows(rows: DataFrame, listing: DataFrame, root: str = STORE_ROOT) ->
     usable = settle_columns(rows.distinct()).filter("has_label AND has_path AND is_positive IS NOT NULL")
     name = F.regexp_extract("stored_path", r"[^/\\]*$", 0)
     name = F.when(name != "", name)
-    wanted = usable.select(
-        "split_set", "split", "photo_id", "record_id", F.col("is_positive").alias("label"), "stored_path",
-        F.when(name.isNotNull(), F.col("stored_path")).alias("_exact"),
-        F.concat(F.lit(f"{root}/"), name).alias("_in_root"),
-        F.lower(name).alias("_name"),
-        stem(F.lower(name)).alias("_stem"),
-    )
-    return match_files(wanted, listing, "photo_id")
+    wanted = usable.select("split_set", "split", "photo_id", "record_id", F.col("is_positive").alias("label"), "stored_path")
+    return match_files(wanted, listing, "photo_id", F.when(name.isNotNull(), F.col("stored_path")), name, root)
 
 
 def import_report(rows: DataFrame, located: DataFrame, listing: DataFrame, samples: int = 3) -> DataFrame:
@@ -73,7 +68,7 @@ def import_report(rows: DataFrame, located: DataFrame, listing: DataFrame, sampl
     A set that lacks a label or path column is marked rejected.
     """
     by = ["split_set", "split"]
-    sets = settle_columns(rows.distinct()).groupBy(by).agg(
+    sets = settle_columns(rows).groupBy(by).agg(
         (~F.min(F.col("has_label") & F.col("has_path"))).alias("rejected")
     )
     counts = located.groupBy(by).agg(

@@ -350,12 +350,13 @@ def train_affine_fusion(
 def score_saved(spark: SparkSession, model_dir: str, latest: DataFrame, embeddings: DataFrame) -> DataFrame:
     """Score photos with a saved pipeline of metadata features and classifier.
 
-    Photos without a usable embedding keep their row and score 0.5.
+    Photos without a usable embedding keep their row and score 0.5; ``present`` is
+    null for those that have none at all.
     """
-    photos = preparation.feature_frame(latest).join(models.usable_embeddings(embeddings, "effnet_b"), "photo_id", "left")
-    scored = PipelineModel.load(model_dir).transform(photos)
-    carried = latest.select("photo_id", *[c for c in ("label", "split") if c in latest.columns])
-    return scored.join(carried, "photo_id")
+    carried = [c for c in ("label", "split") if c in latest.columns]
+    found = models.photo_embeddings(embeddings, "effnet_b").withColumn("present", F.lit(True))
+    photos = preparation.feature_frame(latest, *carried).join(found, "photo_id", "left")
+    return PipelineModel.load(model_dir).transform(photos)
 
 
 def score_with_saved_model(
@@ -389,13 +390,12 @@ def screen_new_photos(
     if not trained:
         train_on_mixed_examples(spark, data_dir, split_set, out_dir)
     stored = read_table(spark, data_dir, "split_files").filter(F.col("split_set") == split_set).select("photo_id")
-    photos = _latest(spark, data_dir).join(stored, "photo_id", "left_anti")
-    embeddings = _embeddings(spark, data_dir)
-    scored = score_saved(spark, f"{out_dir}/model", photos, embeddings)
-    present = embeddings.filter("backbone = 'effnet_b'").select("photo_id", F.lit(True).alias("present")).distinct()
-    found = scored.join(present, "photo_id", "left")
+    manifest = read_table(spark, data_dir, "photo_manifest").select("photo_id", "exported_at", "record_id", "is_control", *FEATURE_COLUMNS)
+    # Stored photos go first, so that only the others' exports are compared, where they already are.
+    photos = mf.latest_rows(manifest.join(stored, "photo_id", "left_anti"), whole=True)
+    scored = score_saved(spark, f"{out_dir}/model", photos, _embeddings(spark, data_dir))
     shown = lambda c: F.when(F.col("present"), F.col(c)).alias(c)
-    return found.select("photo_id", "record_id", shown("score"), "threshold", shown("pred"))
+    return scored.select("photo_id", "record_id", shown("score"), "threshold", shown("pred"))
 
 
 def train_metadata_baseline(spark: SparkSession, data_dir: str, split_set: str = "s1", reg: float = 0.01) -> DataFrame:

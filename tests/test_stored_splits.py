@@ -109,3 +109,11 @@ def test_auc_intervals_match_drawing_groups_with_replacement(spark):
     assert got["b"]["auc"] == pytest.approx(auc(better, np.ones(600)), abs=1e-12)
     assert (got["a"]["delta"], got["a"]["delta_low"], got["a"]["delta_high"]) == (0, 0, 0)
     assert got["one class"]["auc"] is None and got["one class"]["delta_low"] is None
+
+
+def test_rows_do_not_gather_by_set(spark):
+    """Sets are few and large, so rows dealt out by set would pile up in a few tasks."""
+    columns = {c: "string" for c in ("split_set", "split", "label", "melanoma", "image_path", "abs_path", "path")} | {"label_encoded": "int"}
+    rows = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in columns.items()))
+    plan = splits.settle_columns(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(split_set") == 1
