@@ -371,9 +371,11 @@ def score_with_saved_model(
     out_dir = trained or work_dir(spark, "saved_model_scoring")
     if not trained:
         train_fusion_classifier(spark, data_dir, out_dir)
-    splits = spark.read.parquet(f"{out_dir}/splits/splits").filter(F.col("split") == split)
-    latest = _latest(spark, data_dir).join(splits.select("photo_id", "label", "split"), "photo_id")
-    scored = score_saved(spark, f"{out_dir}/model", latest, _embeddings(spark, data_dir))
+    photos = spark.read.parquet(f"{out_dir}/splits/splits").filter(F.col("split") == split)
+    if trained:
+        # The stored metadata may have been corrected since.
+        photos = _latest(spark, data_dir).join(photos.select("photo_id", "label", "split"), "photo_id")
+    scored = score_saved(spark, f"{out_dir}/model", photos, _embeddings(spark, data_dir))
     return scored.select("photo_id", "split", F.col("label").cast("int"), "score", "threshold", "pred")
 
 

@@ -205,3 +205,9 @@ def test_embeddings_and_photos_move_once_to_meet(spark):
     met = photos.join(models.usable_embeddings(stored, "effnet_b"), "photo_id")
     assert met._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
     assert [tuple(r) for r in met.collect()] == [(1, "a", [1.0, 2.0])]
+
+
+def test_scoring_reads_a_fresh_split_without_the_exports(spark, sf001):
+    got = training.score_with_saved_model(spark, sf001)
+    assert got.count() == got.select("photo_id").distinct().count() > 0
+    assert not any("photo_manifest" in f for f in got.inputFiles())
