@@ -79,18 +79,37 @@ class AffineHead:
 
     def logits(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's logit, and its derivatives by all parameters."""
+        z, terms = self.terms(rows)
+        return z, terms @ self.mixture()
+
+    def mixture(self) -> np.ndarray:
+        """How the derivatives by all parameters, one per column, are made of ``terms``, one per row.
+
+        Those by the weights and biases of an offset are the hidden layer and 1, times a
+        number that is the same for all examples, so they need no terms of their own.
+        """
+        sizes = {name: int(np.prod(shape)) for name, shape in self.shapes().items()}
+        by_shift = self.spread * self.parts()["image"]
+        before = sum(sizes[k] for k in PARTS[:4])
+        after = sizes["image"] + sizes["metadata"]
+        found = np.zeros((before + self.units + after + 1, len(self.values)))
+        found[:before, :before] = np.eye(before)
+        shift, bias = before + sizes["shift"], before + sizes["shift"] + sizes["shift_bias"]
+        found[before : before + self.units, before:shift] = np.kron(by_shift[None, :], np.eye(self.units))
+        found[-1, shift:bias] = by_shift
+        found[before + self.units :, bias:] = np.eye(after + 1)
+        return found
+
+    def terms(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's logit, and what its derivatives are made of."""
         p, x, t = self.parts(), rows[:, : self.dims], rows[:, self.dims :]
         before, h, bend, offset = self.rescaling(t)
         fused = (1.0 + 0.5 * bend) * x + offset
         z = fused @ p["image"] + t @ p["metadata"] + p["intercept"]
         by_gain = 0.5 * (1.0 - bend**2) * x * p["image"]
-        by_shift = np.broadcast_to(self.spread * p["image"], x.shape)
-        by_hidden = (by_gain @ p["gain"] + by_shift @ p["shift"]) * (before > 0)
+        by_hidden = (by_gain @ p["gain"] + (self.spread * p["image"]) @ p["shift"]) * (before > 0)
         outer = lambda a, b: (a[:, :, None] * b[:, None, :]).reshape(len(a), -1)
-        derived = [
-            outer(by_hidden, t), by_hidden, outer(by_gain, h), by_gain, outer(by_shift, h), by_shift, fused, t, np.ones((len(x), 1))
-        ]
-        return z, np.hstack(derived)
+        return z, np.hstack([outer(by_hidden, t), by_hidden, outer(by_gain, h), by_gain, h, fused, t, np.ones((len(x), 1))])
 
     def step(self, rows: DataFrame, rate: float = 1.0, ridge: float = 0.005, damping: float = 0.01) -> tuple["AffineHead", float]:
         """The head after ``rate`` of a Newton step on (x, _y, weight) rows, and the loss before it.
@@ -99,7 +118,7 @@ class AffineHead:
         """
         held = {"image": ridge * self.spread**2, "metadata": ridge, "intercept": 0.0}
         penalty = np.concatenate([np.broadcast_to(held.get(k, damping), s).ravel() for k, s in self.shapes().items()])
-        values, loss = descend(rows, self.logits, self.values, penalty, rate)
+        values, loss = descend(rows, self.terms, self.values, penalty, rate, self.mixture())
         return AffineHead(self.dims, self.inputs, self.units, self.spread, values), loss
 
     def rescale(self, df: DataFrame, features: str = "x") -> DataFrame:

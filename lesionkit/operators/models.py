@@ -235,17 +235,23 @@ def feature_scaling(rows: DataFrame, features: str, weight: str) -> tuple[np.nda
     return mean, np.where(sd > 0, sd, 1.0)
 
 
-def descend(rows: DataFrame, logits: Callable, values: np.ndarray, penalty: np.ndarray, rate: float = 1.0) -> tuple[np.ndarray, float]:
+def descend(
+    rows: DataFrame, logits: Callable, values: np.ndarray, penalty: np.ndarray, rate: float = 1.0, mixture: np.ndarray | None = None
+) -> tuple[np.ndarray, float]:
     """Parameters after ``rate`` of a Newton step on (x, _y, weight) rows, and the mean loss before it.
 
     The step lowers the mean loss plus ``penalty`` times half the squares of the parameters.
+    With a ``mixture``, ``logits`` gives fewer terms than there are parameters, and the
+    derivatives are ``terms @ mixture``. Only the terms are multiplied row by row.
     """
     ship_package(rows.sparkSession)
-    d = len(values)
+    d = len(values) if mixture is None else len(mixture)
     sums = _sum_partials(rows, _newton_partials(logits, d, "x", "_y", "weight"))
     loss, wsum = sums[0], max(sums[1], 1.0)
-    g = sums[2 : 2 + d] + wsum * penalty * values
-    h = sums[2 + d :].reshape(d, d) + wsum * np.diag(penalty)
+    g, h = sums[2 : 2 + d], sums[2 + d :].reshape(d, d)
+    if mixture is not None:
+        g, h = g @ mixture, mixture.T @ h @ mixture
+    g, h = g + wsum * penalty * values, h + wsum * np.diag(penalty)
     return values - rate * np.linalg.lstsq(h, g, rcond=None)[0], loss / max(sums[1], 1e-12)
 
 

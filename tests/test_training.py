@@ -211,3 +211,13 @@ def test_scoring_reads_a_fresh_split_without_the_exports(spark, sf001):
     got = training.score_with_saved_model(spark, sf001)
     assert got.count() == got.select("photo_id").distinct().count() > 0
     assert not any("photo_manifest" in f for f in got.inputFiles())
+
+
+def test_affine_steps_from_fewer_terms_are_the_same(spark):
+    head, draw = made_up_head(), np.random.default_rng(6)
+    rows = [(x.tolist(), float(x[0] > 0), 1.0) for x in draw.normal(size=(200, 5))]
+    df = spark.createDataFrame(rows, "x array<double>, _y double, weight double")
+    penalty = np.full(len(head.values), 0.01)
+    whole, loss = models.descend(df, head.logits, head.values, penalty)
+    fewer, same_loss = models.descend(df, head.terms, head.values, penalty, mixture=head.mixture())
+    assert len(head.mixture()) < len(head.values) and np.allclose(whole, fewer) and loss == pytest.approx(same_loss)
