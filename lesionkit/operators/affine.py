@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lesionkit.operators.models import descend
+from lesionkit.operators.models import Examples, descend
 from lesionkit.session import ship_package
 
 # Parts of the flat parameter vector, in order: hidden layer, outputs for factors and offsets, classifier.
@@ -111,7 +111,7 @@ class AffineHead:
         outer = lambda a, b: (a[:, :, None] * b[:, None, :]).reshape(len(a), -1)
         return z, np.hstack([outer(by_hidden, t), by_hidden, outer(by_gain, h), by_gain, h, fused, t, np.ones((len(x), 1))])
 
-    def step(self, rows: DataFrame, rate: float = 1.0, ridge: float = 0.005, damping: float = 0.01) -> tuple["AffineHead", float]:
+    def step(self, rows: DataFrame | Examples, rate: float = 1.0, ridge: float = 0.005, damping: float = 0.01) -> tuple["AffineHead", float]:
         """The head after ``rate`` of a Newton step on (x, _y, weight) rows, and the loss before it.
 
         ``ridge`` holds back the classifier and ``damping`` the network, by the squares of their weights.

@@ -9,6 +9,8 @@ draws of (seed, epoch, batch), so they do not depend on partitioning.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def gather_batches(rows: DataFrame, *carry: str, by: tuple[str, ...] = ("batch",
     return rows.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("slot", *carry))).alias("members"))
 
 
-def pair_members(
+def pair_places(
     batches: DataFrame,
     start_epoch: int = 6,
     p_cutmix: float = 0.5,
@@ -28,7 +30,7 @@ def pair_members(
     seed: int = 42,
     label: str = "label",
 ) -> DataFrame:
-    """Gathered batches with their ``mode`` and, in step with ``members``, their ``partners``.
+    """Gathered batches with their ``mode`` and, in step with ``members``, the ``places`` of their partners there.
 
     A batch is eligible from ``start_epoch`` on when it holds a label 1; an
     eligible batch draws cutmix with p_cutmix, mixup with p_mixup, else clean.
@@ -44,8 +46,13 @@ def pair_members(
         .otherwise(F.lit("clean"))
     )
     places = F.transform("members", lambda m, i: F.struct(uniform(seed, "mix:perm", "epoch", "batch", m["slot"]).alias("u"), i.alias("i")))
-    partners = F.transform(F.array_sort(places), lambda p: F.get("members", p["i"]))
-    return batches.withColumns({"mode": mode, "partners": partners})
+    return batches.withColumns({"mode": mode, "places": F.transform(F.sort_array(places), lambda p: p["i"])})
+
+
+def pair_members(batches: DataFrame, *args, **kwargs) -> DataFrame:
+    """``pair_places`` with the ``partners`` themselves instead of their places."""
+    paired = pair_places(batches, *args, **kwargs)
+    return paired.withColumn("partners", F.transform("places", lambda i: F.get("members", i))).drop("places")
 
 
 def mix_plan(
@@ -153,3 +160,25 @@ def blend_members(
         F.col("epoch").cast("int"), F.col("batch").cast("long"), "mix", F.inline(F.zip_with("members", "partners", blended))
     )
     return rows.select("epoch", "batch", "slot", key, f"partner_{key}", "mix", "soft_label", vector, *carry)
+
+
+def blend_arrays(batch: pa.RecordBatch, *carry: str, label: str = "label", vector: str = "embedding") -> tuple[np.ndarray, np.ndarray]:
+    """The soft labels of ``blend_members``, and its vectors with the ``carry`` ones behind them, one row per example.
+
+    For use inside a task, on rows of ``pair_places`` with their ``mix``: blending whole
+    columns at a time costs far less than an expression for every element.
+    """
+    lists = batch.column("members")
+    lengths = lists.value_lengths().to_numpy()
+    rows = lists.flatten()
+    fields = dict(zip([f.name for f in rows.type], rows.flatten()))
+    numbers = lambda column: column.to_numpy(zero_copy_only=False).astype(np.float64)
+    matrix = lambda name: numbers(fields[name].flatten()).reshape(len(rows), -1)
+    partner = np.repeat(np.cumsum(lengths) - lengths, lengths) + batch.column("places").flatten().to_numpy()
+    mix = np.repeat(numbers(batch.column("mix")), lengths)
+
+    def blended(own: np.ndarray, kept: np.ndarray) -> np.ndarray:
+        return kept * own + (1.0 - kept) * own[partner]
+
+    vectors = blended(matrix(vector), mix[:, None]).astype(np.float32)
+    return blended(numbers(fields[label]), mix), np.hstack([vectors, *[matrix(c) for c in carry]])

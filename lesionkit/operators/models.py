@@ -106,6 +106,15 @@ def soft_targets(
     return rows.filter(F.col(weight) > 0)
 
 
+def soft_weights(label: np.ndarray, sizes: dict[int, int], smoothing: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """``_y`` and weight of ``soft_targets`` for an array of labels."""
+    t = label * (1.0 - smoothing) + smoothing / 2.0
+    inverse = sum(1.0 / n for n in sizes.values())
+    zero, one = (part * (2.0 / sizes[c] / inverse if c in sizes else 0.0) for c, part in ((0, 1.0 - t), (1, t)))
+    weight = one + zero
+    return np.divide(one, weight, out=np.zeros_like(weight), where=weight > 0), weight
+
+
 def solver_rows(
     train: DataFrame,
     features: str = "features",
@@ -180,13 +189,21 @@ class LinearHead:
         return cls(d["coef"], d["intercept"])
 
 
-def _newton_partials(logits: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], size: int, features: str, label: str, weight: str):
+def read_examples(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, label and weight of (x, _y, weight) rows."""
+    column = lambda name: batch.column(name).to_numpy(zero_copy_only=False).astype(np.float64)
+    x = batch.column("x").flatten().to_numpy(zero_copy_only=False)
+    return x.reshape(batch.num_rows, -1).astype(np.float64), column("_y"), column("weight")
+
+
+def _newton_partials(logits: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], size: int, read: Callable, step: int):
     """Per-partition loss, weight, gradient and Hessian sums of the weighted log-loss.
 
     ``logits`` gives each row's logit and its derivatives by the ``size``
     parameters. For logits that aren't linear in them the Hessian leaves out
-    second derivatives, which keeps it positive. Runs inside ``mapInArrow``: each
-    partition emits one row holding its sums flattened into one vector.
+    second derivatives, which keeps it positive. Runs inside ``mapInArrow``: ``read``
+    gives the examples of ``step`` rows at a time, and each partition emits one row
+    holding its sums flattened into one vector.
     """
 
     def run(batches):
@@ -195,12 +212,9 @@ def _newton_partials(logits: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray
         loss = 0.0
         wsum = 0.0
         for batch in batches:
-            for low in range(0, batch.num_rows, DERIVED_ROWS):
-                part = batch.slice(low, DERIVED_ROWS)
-                column = lambda name: part.column(name).to_numpy(zero_copy_only=False).astype(np.float64)
-                x = part.column(features).flatten().to_numpy(zero_copy_only=False)
-                z, by = logits(x.reshape(part.num_rows, -1).astype(np.float64))
-                y, w = column(label), column(weight)
+            for low in range(0, batch.num_rows, step):
+                x, y, w = read(batch.slice(low, step))
+                z, by = logits(x)
                 p = np.clip(0.5 * (1.0 + np.tanh(0.5 * z)), 1e-12, 1 - 1e-12)
                 g += by.T @ (w * (p - y))
                 # A product of a matrix with itself takes half the work of one with another.
@@ -235,18 +249,30 @@ def feature_scaling(rows: DataFrame, features: str, weight: str) -> tuple[np.nda
     return mean, np.where(sd > 0, sd, 1.0)
 
 
+@dataclass
+class Examples:
+    """Rows that hold up to ``each`` training examples, and what reads features, labels and weights from them in a task."""
+
+    rows: DataFrame
+    read: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]] = read_examples
+    each: int = 1
+
+
 def descend(
-    rows: DataFrame, logits: Callable, values: np.ndarray, penalty: np.ndarray, rate: float = 1.0, mixture: np.ndarray | None = None
+    examples: DataFrame | Examples, logits: Callable, values: np.ndarray, penalty: np.ndarray, rate: float = 1.0, mixture: np.ndarray | None = None
 ) -> tuple[np.ndarray, float]:
-    """Parameters after ``rate`` of a Newton step on (x, _y, weight) rows, and the mean loss before it.
+    """Parameters after ``rate`` of a Newton step on ``Examples`` or (x, _y, weight) rows, and the mean loss before it.
 
     The step lowers the mean loss plus ``penalty`` times half the squares of the parameters.
     With a ``mixture``, ``logits`` gives fewer terms than there are parameters, and the
     derivatives are ``terms @ mixture``. Only the terms are multiplied row by row.
     """
-    ship_package(rows.sparkSession)
+    if isinstance(examples, DataFrame):
+        examples = Examples(examples)
+    ship_package(examples.rows.sparkSession)
     d = len(values) if mixture is None else len(mixture)
-    sums = _sum_partials(rows, _newton_partials(logits, d, "x", "_y", "weight"))
+    step = max(1, DERIVED_ROWS // examples.each)
+    sums = _sum_partials(examples.rows, _newton_partials(logits, d, examples.read, step))
     loss, wsum = sums[0], max(sums[1], 1.0)
     g, h = sums[2 : 2 + d], sums[2 + d :].reshape(d, d)
     if mixture is not None:
@@ -271,7 +297,7 @@ class NewtonHead:
         by = np.hstack([np.ones((len(x), 1)), (x - self.mean) / self.scale])
         return by @ self.beta, by
 
-    def step(self, rows: DataFrame, rate: float = 1.0, ridge: float = 0.005) -> tuple["NewtonHead", float]:
+    def step(self, rows: DataFrame | Examples, rate: float = 1.0, ridge: float = 0.005) -> tuple["NewtonHead", float]:
         """The head after ``rate`` of a Newton step on (x, _y, weight) rows, and the loss before it."""
         penalty = ridge * np.r_[0.0, np.ones(len(self.mean))]
         beta, loss = descend(rows, self.logits, self.beta, penalty, rate)

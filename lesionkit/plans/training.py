@@ -14,6 +14,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -150,10 +152,10 @@ def affine_start(train: DataFrame, weight: str) -> AffineHead:
     return AffineHead.start(len(scale) - inputs, inputs, scale[:-inputs])
 
 
-def fit_epochs(draw_epoch: Callable[[int], DataFrame], val: DataFrame, start, patience: int) -> tuple:
+def fit_epochs(draw_epoch: Callable[[int], DataFrame | models.Examples], val: DataFrame, start, patience: int) -> tuple:
     """The head of the epoch with the best validation AUC, that epoch, and one history row per epoch.
 
-    ``draw_epoch`` gives the weighted rows of an epoch. They are made once: in the
+    ``draw_epoch`` gives the weighted examples of an epoch. They are made once: in the
     pass that takes the head one step on. Validation rows are scored for a block of
     epochs at a time.
     """
@@ -266,7 +268,7 @@ class MixedTraining:
     rows: DataFrame
     state: feats.FittedFeatures
     train: DataFrame
-    draw_epoch: Callable[[int], DataFrame]
+    draw_epoch: Callable[[int], models.Examples]
 
     def held(self, split: str) -> DataFrame:
         return self.rows.filter(F.col("split") == split)
@@ -293,11 +295,14 @@ def mixed_training(
     train = rows.filter(F.col("split") == "train")
     pools, sizes = deal_training_rows(train)
 
-    def draw_epoch(epoch: int) -> DataFrame:
+    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        soft_label, x = mixing.blend_arrays(batch, "features")
+        return x, *models.soft_weights(soft_label, sizes, smoothing)
+
+    def draw_epoch(epoch: int) -> models.Examples:
         batches = sampling.draw_examples(pools, sizes, epoch, BATCH_ROWS, strength, seed)
-        mixed = mixing.blend_members(mixing.pair_members(batches, seed=seed), mixing.mix_weight(seed=seed), "features")
-        examples = mixed.select("soft_label", _example().alias("x"), F.lit(1.0).alias("weight"))
-        return models.soft_targets(examples, sizes, "soft_label", smoothing=smoothing).select("_y", "x", "weight")
+        paired = mixing.pair_places(batches, seed=seed).select("members", "places", mixing.mix_weight(seed=seed).alias("mix"))
+        return models.Examples(paired, read, BATCH_ROWS)
 
     return MixedTraining(rows, state, train.withColumn("weight", models.class_weight(sizes, F.col("label"))), draw_epoch)
 

@@ -221,3 +221,23 @@ def test_affine_steps_from_fewer_terms_are_the_same(spark):
     whole, loss = models.descend(df, head.logits, head.values, penalty)
     fewer, same_loss = models.descend(df, head.terms, head.values, penalty, mixture=head.mixture())
     assert len(head.mixture()) < len(head.values) and np.allclose(whole, fewer) and loss == pytest.approx(same_loss)
+
+
+def test_examples_blended_in_a_task_equal_blended_rows(spark):
+    draw, sizes = np.random.default_rng(7), {0: 30, 1: 10}
+    rows = [(8, b, s, 10 * b + s, int(s == 0), draw.normal(size=3).tolist(), draw.normal(size=2).tolist()) for b in range(40) for s in range(4 - b % 2)]
+    names = "epoch int, batch long, slot int, photo_id long, label int, embedding array<float>, features array<double>"
+    batches = mixing.gather_batches(spark.createDataFrame(rows, names), "photo_id", "label", "embedding", "features", by=("epoch", "batch"))
+    blended = mixing.blend_members(mixing.pair_members(batches), mixing.mix_weight(), "features")
+    x = F.concat(models.as_doubles("embedding"), "features").alias("x")
+    single = models.soft_targets(blended.select(x, "soft_label", F.lit(1.0).alias("weight")), sizes, "soft_label", smoothing=0.05)
+
+    def read(batch):
+        label, vectors = mixing.blend_arrays(batch, "features")
+        return vectors, *models.soft_weights(label, sizes, 0.05)
+
+    paired = mixing.pair_places(batches).select("members", "places", mixing.mix_weight().alias("mix"))
+    start = np.linspace(-0.4, 0.4, 5)
+    step = lambda examples: models.descend(examples, lambda x: (x @ start, x.copy()), start, np.full(5, 0.01))
+    (a, loss_a), (b, loss_b) = step(single), step(models.Examples(paired, read, 4))
+    assert np.allclose(a, b, rtol=1e-9) and loss_a == pytest.approx(loss_b, rel=1e-12)
